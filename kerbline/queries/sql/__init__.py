@@ -1,17 +1,19 @@
 """Plain DuckDB statements of what the queries return, against which the tests compare them.
 
 They favour being obviously right over being fast: all pairs, whole-table windows, recursion. Each
-file is one ``SELECT`` over the dataset's tables. A line ``-- uses: a, b`` makes other files of this
-folder available to it as tables.
+file is one ``SELECT`` over the dataset's tables, and may start with these comments:
+
+* ``-- uses: a, b`` makes other files of this folder available as tables.
+* ``-- replaces: table by a`` lets the file ``a`` stand in for a table of the dataset.
 """
 
 from __future__ import annotations
 
 import re
-from graphlib import TopologicalSorter
 from importlib import resources
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_REPLACES = re.compile(r"^-- replaces: (\w+) by (\w+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -21,12 +23,18 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """Assemble one self-contained statement from a file and all that it uses."""
-    texts, uses, waiting = {}, {}, [name]
-    while waiting:
-        part = waiting.pop()
-        texts[part] = resources.files(__name__).joinpath(f"{part}.sql").read_text("utf-8")
-        uses[part] = [used for line in _USES.findall(texts[part]) for used in line.split(", ")]
-        waiting += [used for used in uses[part] if used not in texts]
-    ordered = TopologicalSorter(uses).static_order()
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in ordered)
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    tables: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = resources.files(__name__).joinpath(f"{part}.sql").read_text("utf-8")
+        for table, stand_in in _REPLACES.findall(text):
+            include(stand_in)
+            tables[table] = f"SELECT * FROM {stand_in}\n"
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                include(used)
+        tables.setdefault(part, text)
+
+    include(name)
+    clauses = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

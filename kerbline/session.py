@@ -14,15 +14,20 @@ _COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Most joins here feed an aggregation on the same key. Split their hot keys all the same.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or stream batch compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One machine holds small files, which Spark's defaults would read and write on a single core.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # No checksum file beside every local file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # One machine holds small tables, which Spark's defaults would leave to a single core.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
