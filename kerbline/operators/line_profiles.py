@@ -42,13 +42,12 @@ def line_profile_clusters(positions: DataFrame, clusters: int = 4, restarts: int
     from the mean of its cluster.
     """
     lines, counted = materialize_measuring(period_shares(positions), lines=F.count("*"))
-    if counted["lines"]:
-        features = lines.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
-        search = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-9)
-        fitted = [search.setSeed(seed).fit(features) for seed in range(restarts)]
-        lines = min(fitted, key=lambda model: model.summary.trainingCost).transform(features)
-    else:
-        lines = lines.withColumn("cluster", F.lit(0))
+    if not counted["lines"]:
+        return lines.withColumns({"cluster": F.lit(0).cast("bigint"), "distance": F.lit(0.0)})
+    features = lines.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
+    search = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-9)
+    fitted = [search.setSeed(seed).fit(features) for seed in range(restarts)]
+    lines = min(fitted, key=lambda model: model.summary.trainingCost).transform(features)
     means = lines.groupBy("cluster").agg(*[F.avg(n).alias(f"mean_{n}") for n in SHARE_COLUMNS])
     squares = [(F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARE_COLUMNS]
     # There is one mean per cluster.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,19 @@ log = logging.getLogger(__name__)
 QUARANTINED = ("invalid", "wrong_type", "misplaced")
 
 
-def land_polls(lake: Lake, polls: DataFrame) -> tuple[Report, Touched]:
-    """Append the answers of successful polls to bronze, each poll once however often it comes.
+class Landing(NamedTuple):
+    """What :func:`land_polls` did.
 
-    Also returns the hours of all accepted polls, landed now or before, so that a run which stopped
-    after landing them still knows what is left to refresh.
+    ``hours`` covers all accepted polls, landed now or before, so that a run which stopped after
+    landing them still knows what is left to refresh.
     """
+
+    counts: Report
+    hours: Touched
+
+
+def land_polls(lake: Lake, polls: DataFrame) -> Landing:
+    """Append the answers of successful polls to bronze, each poll once however often it comes."""
     outcomes = (collection.ACCEPTED, *collection.FAILURES)
     judged, counts = materialize_measuring(
         collection.poll_outcomes(polls),
@@ -37,7 +45,8 @@ def land_polls(lake: Lake, polls: DataFrame) -> tuple[Report, Touched]:
         log.warning("%d polls failed and were not landed: %s", sum(failures.values()), failures)
     accepted = collection.poll_documents(judged)
     hours = Touched(accepted, HOUR)
-    return report("land polls", **counts, landed=lake.bronze.add(accepted, hours)), hours
+    landed = lake.bronze.add(accepted, hours)
+    return Landing(report("land polls", **counts, landed=landed), hours)
 
 
 def quarantine_documents(lake: Lake) -> Report:

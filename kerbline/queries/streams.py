@@ -22,9 +22,8 @@ def stream_land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land polls in bronze as they are delivered, each once although some come late or twice."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    inbox = f"{lake.root}/polls"
-    pace = _queue_up(data.polls(), "finished_at", inbox)
-    lake_streams.stream_polls(lake, inbox, pace).awaitTermination()
+    pace = _queue_up(data.polls(), "finished_at", lake.poll_inbox)
+    lake_streams.stream_polls(lake, pace).awaitTermination()
     return landed_polls(lake.bronze.read())
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.errors import MissingInputError
+from kerbline.errors import MissingColumnsError, MissingInputError
 from kerbline.functions.gtfs import DAY_COLUMNS
 from kerbline.sources.filesystem import Location
 from kerbline.toolkit.frames import without_empty_cells
@@ -36,12 +36,14 @@ class GtfsFeed:
         """Tell whether the feed includes a file, such as ``calendar``."""
         return Location(self.spark, self._file(name)).exists()
 
-    def read(self, name: str) -> DataFrame:
-        """Read a file with whatever columns it has. Empty cells become null."""
+    def read(self, name: str, *required: str) -> DataFrame:
+        """Read a file with the ``required`` columns and any others. Empty cells become null."""
         if not self.has(name):
             raise MissingInputError(f"no GTFS file at {self._file(name)}")
         reader = self.spark.read.options(**_DIALECT, enforceSchema=False)
         cells = reader.csv(self._file(name), multiLine=not self._splits_at_line_breaks(name))
+        if missing := [column for column in required if column not in cells.columns]:
+            raise MissingColumnsError(f"{self._file(name)} lacks {', '.join(missing)}")
         integers = [column for column in cells.columns if column in INTEGER_COLUMNS]
         typed = cells.withColumns({column: F.col(column).try_cast("bigint") for column in integers})
         return without_empty_cells(typed)

@@ -36,6 +36,7 @@ class Lake:
         def hourly(path: str, schema: str) -> Table:
             return Table(spark, path, schema, schemas.HOUR, order_by=("cod_linha", "sentido"))
 
+        self.poll_inbox = f"{root}/inbox/{network}/polls"
         self.bronze = Bronze(spark, f"{root}/bronze/{network}/posicao")
         self.archive = Bronze(spark, f"{root}/archive/{network}/posicao")
         self.quarantine = Table(spark, f"{root}/quarantine/{network}/posicao")

@@ -16,10 +16,10 @@ from kerbline.sources.lake import Lake
 from kerbline.streaming.running import Pace, arriving_positions, cached, for_each_batch, start
 
 
-def stream_polls(lake: Lake, polls_path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Land the polls that a collector logs as Parquet files in a folder, each exactly once."""
+def stream_polls(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+    """Land the polls that a collector logs as Parquet files in the lake's inbox, each once."""
     reader = lake.spark.readStream.schema(schemas.POLLS)
-    polls = reader.options(**stream_options(pace.max_files_per_batch)).parquet(polls_path)
+    polls = reader.options(**stream_options(pace.max_files_per_batch)).parquet(lake.poll_inbox)
     return for_each_batch(polls, lambda batch, _: land_polls(lake, batch), lake, "polls", pace)
 
 

@@ -18,7 +18,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """Make a table that the optimiser knows to have no rows."""
-    return conform(spark.range(0).drop("id"), schema).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def without_empty_cells(rows: DataFrame) -> DataFrame:

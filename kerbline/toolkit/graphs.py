@@ -25,38 +25,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = write_and_reread(downhill.filter("node != root").distinct(), f"{folder}/0")
     for step in itertools.count(1):
-        large, small = Observation(), Observation()
-        rewired = _small_star(_large_star(links, large), small)
-        links = write_and_reread(rewired, f"{folder}/{step}")
-        if not large.get["moved"] and not small.get["moved"]:
+        links, moved = _save_step(_small_star(_large_star(links)), "moved", f"{folder}/{step}")
+        if not moved:
             break
-    return links
-
-
-def _large_star(links: DataFrame, progress: Observation) -> DataFrame:
-    """Point every link at the smallest neighbour of the node that it points at now."""
-    onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-    return (
-        links.join(onward, "root", "left")
-        .observe(progress, F.count("onward").alias("moved"))
-        .select("node", F.coalesce("onward", "root").alias("root"))
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame, progress: Observation) -> DataFrame:
-    """Attach each node, and all its smaller neighbours, to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moves = F.col("root") != F.col("smallest")
-    return (
-        links.join(smallest, "node")
-        .observe(progress, F.count_if(moves).alias("moved"))
-        .select(
-            F.when(moves, F.col("root")).otherwise(F.col("node")).alias("node"),
-            F.col("smallest").alias("root"),
-        )
-        .distinct()
-    )
+    return links.drop("moved")
 
 
 def settle_labels(seeds: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -69,17 +41,15 @@ def settle_labels(seeds: DataFrame, propose: Callable[[DataFrame], DataFrame]) -
     state = write_and_reread(seeds.withColumn("improved", F.lit(True)), f"{folder}/0")
     best, best_before = F.min("label"), F.min(F.when(F.col("known"), F.col("label")))
     for step in itertools.count(1):
-        progress = Observation()
         offered = propose(state.filter("improved").drop("improved"))
         merged = (
             state.select("node", "label", F.lit(True).alias("known"))
             .unionByName(offered, allowMissingColumns=True)
             .groupBy("node")
             .agg(best.alias("label"), (~best.eqNullSafe(best_before)).alias("improved"))
-            .observe(progress, F.count_if("improved").alias("improved"))
         )
-        state = write_and_reread(merged, f"{folder}/{step}")
-        if not progress.get["improved"]:
+        state, improved = _save_step(merged, "improved", f"{folder}/{step}")
+        if not improved:
             break
     return state.drop("improved")
 
@@ -116,3 +86,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         )
         stranded = measured["stranded"] or 0.0
     return scores
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every link at the smallest neighbour of the node that it points at now."""
+    onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
+    return (
+        links.join(onward, "root", "left")
+        .groupBy("node", F.coalesce("onward", "root").alias("root"))
+        .agg((F.count("onward") > 0).alias("moved"))
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Attach each node, and all its smaller neighbours, to the smallest of them."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    moves = F.col("root") != F.col("smallest")
+    attached = F.when(moves, F.col("root")).otherwise(F.col("node"))
+    return (
+        links.join(smallest, "node")
+        .groupBy(attached.alias("node"), F.col("smallest").alias("root"))
+        .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
+    )
+
+
+def _save_step(state: DataFrame, flag: str, path: str) -> tuple[DataFrame, int]:
+    """Store a loop's state, counting in the same pass the rows that have ``flag`` set."""
+    progress = Observation()
+    saved = write_and_reread(state.observe(progress, F.count_if(flag).alias(flag)), path)
+    return saved, progress.get[flag]

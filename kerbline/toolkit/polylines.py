@@ -19,8 +19,6 @@ from kerbline.functions.geo import METRES_PER_DEGREE
 # This module travels with its UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The cone of possible directions is drawn on a slightly different plane than the exact test.
-_CONE_SLACK = 1.05
 _FLOAT_NOISE_M = 1e-6
 
 
@@ -73,32 +71,44 @@ def _take_shortcuts(
     """Set ``parent`` for the new vertices that one shortcut from ``starts`` reaches; return them.
 
     Each vertex passed narrows the cone of directions in which a longer shortcut could still lead,
-    and the walk from a start ends when its cone is empty.
+    and the walk from a start ends when its cone is empty. Directions are taken on the plane of
+    degrees, which all vertices share, as angles from ``left`` to ``right`` of a cone's ``axis``.
     """
     reached = []
     ends = starts + 1
-    axis = np.full(starts.size, np.nan)
+    axis = np.ones(starts.size, dtype=complex)
     left, right = np.full(starts.size, -np.inf), np.full(starts.size, np.inf)
     while starts.size:
-        offset = _offset_m(lat, lon, starts, ends)
-        constrains = np.abs(offset) > tolerance_m * _CONE_SLACK
-        axis = np.where(np.isnan(axis) & constrains, np.angle(offset), axis)
-        turn = (np.angle(offset) - np.nan_to_num(axis) + np.pi) % (2 * np.pi) - np.pi
+        heading = lon[ends] - lon[starts] + 1j * (lat[ends] - lat[starts])
+        axis = np.where(np.isinf(left), heading, axis)
+        turn = np.angle(heading * axis.conj())
 
         tried = np.flatnonzero((left <= turn) & (turn <= right) & (parent[ends] < 0))
         taken = tried[_fits(lat, lon, starts[tried], ends[tried], tolerance_m)]
         parent[ends[taken]] = starts[taken]
         reached.append(ends[taken])
 
-        spread = np.full(starts.size, np.inf)
-        spread[constrains] = np.arcsin(tolerance_m * _CONE_SLACK / np.abs(offset[constrains]))
-        left, right = np.maximum(left, turn - spread), np.minimum(right, turn + spread)
+        to_left, to_right = _leeway(heading, lat[ends], tolerance_m)
+        left, right = np.maximum(left, turn + to_left), np.minimum(right, turn + to_right)
         going = (left <= right) & (ends < last_of[starts]) & (parent[last_of[starts]] < 0)
         starts, ends = starts[going], ends[going] + 1
         axis, left, right = axis[going], left[going], right[going]
     return np.concatenate(reached)
 
 
+def _leeway(heading: np.ndarray, lat: np.ndarray, tolerance_m: float) -> list[np.ndarray]:
+    """Give how far a ray can turn either way from ``heading`` and still pass the vertex there."""
+    east = np.cos(np.radians(lat))
+    flat = METRES_PER_DEGREE * (heading.real * east + 1j * heading.imag)
+    opening = np.arcsin(tolerance_m / np.maximum(np.abs(flat), tolerance_m))
+    limits = []
+    for side in (-1, 1):
+        tangent = flat * np.exp(1j * side * opening)
+        turn = np.angle((tangent.real / east + 1j * tangent.imag) * heading.conj())
+        limits.append(np.where(np.abs(flat) > tolerance_m, turn, side * np.inf))
+    return limits
+
+
 def _fits(
     lat: np.ndarray, lon: np.ndarray, starts: np.ndarray, ends: np.ndarray, tolerance_m: float
 ) -> np.ndarray:

@@ -105,6 +105,32 @@ def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6_371_000 * math.asin(math.sqrt(north + math.cos(lat_a) * math.cos(lat_b) * east))
 
 
+def segment_distance_m(at: tuple[float, float], *ends: tuple[float, float]) -> float:
+    """Measure from a point to a segment, on a flat plane centred on the point."""
+    east = 111_195 * math.cos(math.radians(at[0]))
+    (x1, y1), (x2, y2) = (((lon - at[1]) * east, (lat - at[0]) * 111_195) for lat, lon in ends)
+    dx, dy = x2 - x1, y2 - y1
+    if x1 * dx + y1 * dy < 0 < x2 * dx + y2 * dy:
+        return abs(x1 * y2 - x2 * y1) / math.hypot(dx, dy)
+    return min(math.hypot(x1, y1), math.hypot(x2, y2))
+
+
+def fewest_vertices_by_search(track: list[tuple[float, float]], tolerance_m: float) -> int:
+    """Count the vertices of the best simplification by trying every shortcut."""
+    fewest = [1]
+    for end in range(1, len(track)):
+        fewest.append(fewest[-1] + 1)
+        for start in range(end - 1):
+            errors = (segment_distance_m(at, track[start], track[end]) for at in track[start:end])
+            if fewest[start] + 1 < fewest[end] and all(error <= tolerance_m for error in errors):
+                fewest[end] = fewest[start] + 1
+    return fewest[-1]
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str) -> dict[str, int]:
     """Map the Parquet files under a folder to their modification times."""
     files = Path(folder).rglob("*.parquet")
