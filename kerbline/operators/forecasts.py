@@ -30,7 +30,9 @@ MAX_HOP_S = 1_800
 
 # How many observations a prior is worth.
 _PRIOR_WEIGHT = 1.0
+
 _DISTANCE_BAND_M = 100
+_MEDIAN_ACCURACY = 1_000
 
 
 def predict_fleet(history: DataFrame, hours: DataFrame) -> DataFrame:
@@ -127,14 +129,16 @@ def predict_travel_time(history: DataFrame, hops: DataFrame) -> DataFrame:
     }
     history = history.withColumns(features)
     overall = history.agg(F.avg("actual_s")).first()[0] or 0.0
-    slowness = (
-        history.join(history.groupBy("band").agg(F.avg("actual_s").alias("band_mean")), "band")
+    # There are 72 slots, and the size of the globe bounds the number of bands.
+    band_means = F.broadcast(history.groupBy("band").agg(F.avg("actual_s").alias("band_mean")))
+    slowness = F.broadcast(
+        history.join(band_means, "band")
         .groupBy(*slot)
         .agg(ratio(F.sum("actual_s"), F.sum("band_mean")).alias("slowness"))
     )
     levelled = history.join(slowness, slot)
-    median = F.percentile_approx(F.col("actual_s") / F.col("slowness"), 0.5, 1_000)
-    bands = levelled.groupBy("band").agg(median.alias("band_median"))
+    median = F.percentile_approx(F.col("actual_s") / F.col("slowness"), 0.5, _MEDIAN_ACCURACY)
+    bands = F.broadcast(levelled.groupBy("band").agg(median.alias("band_median")))
     own = levelled.groupBy(*pair).agg(median.alias("own"), F.count("*").alias("n_own"))
     usual = _blend(F.coalesce("band_median", F.lit(overall)))
     return (

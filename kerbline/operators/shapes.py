@@ -20,6 +20,9 @@ _MAX_GUIDE_POINTS = 64
 _MAX_SHAPE_POINTS = 1_000
 _TYPICAL_LENGTH_QUANTILE = 0.8
 
+# Ground that a line passes less often than this, relative to its typical ground, is not its own.
+_MIN_RELATIVE_USE = 0.25
+
 
 def simplify_tracks(
     fixes: DataFrame, tolerance_m: float = 100, max_piece_fixes: int = MAX_PIECE_FIXES
@@ -57,7 +60,7 @@ def infer_line_shapes(
     }
     # Snapping to about 20 m bounds a line's rows by the area it covers, not by its history.
     spots = materialize(tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count())
-    shape = _numbered(_guide_runs(tracks))
+    shape = _numbered(_guide_runs(_on_usual_ground(tracks)))
     for _ in range(refinements):
         shape = _numbered(_refine(materialize(shape), spots, spacing_m, corridor_m))
     return shape.select(*LINE_DIRECTION, "point_no", "lat", "lon", "distance_m", "n_fixes")
@@ -68,6 +71,23 @@ def _tracks(fixes: DataFrame) -> DataFrame:
     return materialize(on_line.select("prefixo", "ts_local", *LINE_DIRECTION, "lat", "lon"))
 
 
+def _on_usual_ground(tracks: DataFrame) -> DataFrame:
+    """Leave out fixes in map cells that their line seldom passes: diversions and jumps."""
+    cell = geo.map_cell(point())
+    placed = tracks.withColumns(cell)
+    hour = F.floor(clock.epoch_seconds(F.col("ts_local")) / clock.HOUR_S)
+    cells = placed.groupBy(*LINE_DIRECTION, *cell).agg(F.count_distinct("prefixo", hour).alias("use"))
+    typical = cells.groupBy(*LINE_DIRECTION).agg(
+        F.percentile("use", 0.5, F.col("use")).alias("typical_use")
+    )
+    usual = materialize(
+        cells.join(typical, list(LINE_DIRECTION)).filter(
+            F.col("use") >= _MIN_RELATIVE_USE * F.col("typical_use")
+        )
+    )
+    return placed.join(usual, [*LINE_DIRECTION, *cell], "left_semi").drop(*cell)
+
+
 def _guide_runs(tracks: DataFrame) -> DataFrame:
     """Pick the points of one run per line and direction that is likely to be complete."""
     runs = movement.vehicle_runs(tracks).filter(F.col("distance_m") > 0)
@@ -105,20 +125,26 @@ def _numbered(points: DataFrame) -> DataFrame:
 
 
 def _refine(shape: DataFrame, spots: DataFrame, spacing_m: float, corridor_m: float) -> DataFrame:
-    """Replace a shape by the median positions of the spots along it."""
+    """Replace a shape by the median positions of the spots along it, and of those past its ends."""
     segments = shape.withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
     fraction, away_m = geo.project_on_segment(point(), point("from_"), point("to_"))
-    along_m = F.col("distance_m") - (1 - fraction) * F.col("step_m")
-    order = F.rint(along_m / F.greatest(F.lit(spacing_m), F.col("length_m") / _MAX_SHAPE_POINTS))
     reach = (F.col("step_m") + corridor_m) / geo.METRES_PER_DEGREE
+    along, away, length = F.col("along_m"), F.col("away_m"), F.col("length_m")
+    extended = along + F.when(along <= 0, -away).when(along >= length, away).otherwise(0)
+    order = F.rint(extended / F.greatest(F.lit(spacing_m), length / _MAX_SHAPE_POINTS))
     return (
         spots.join(segments, list(LINE_DIRECTION))
-        .filter((F.abs(F.col("lat") - F.col("to_lat")) <= reach) & (away_m <= corridor_m))
+        .filter(F.abs(F.col("lat") - F.col("to_lat")) <= reach)
+        .withColumn("along_m", F.col("distance_m") - (1 - fraction) * F.col("step_m"))
+        .withColumn("away_m", away_m)
         .groupBy(*spots.columns)
-        .agg(F.min(F.struct(away_m, order.alias("order")))["order"].alias("order"))
+        .agg(F.min_by(order, away).alias("order"), F.min(away).alias("away_m"))
+        .filter(away <= corridor_m)
         .groupBy(*LINE_DIRECTION, "order")
         .agg(
             *[F.percentile(name, 0.5, F.col("count")).alias(name) for name in ("lat", "lon")],
             F.sum("count").alias("n_fixes"),
         )
+        .withColumn("typical_use", F.median("n_fixes").over(Window.partitionBy(*LINE_DIRECTION)))
+        .filter(F.col("n_fixes") >= _MIN_RELATIVE_USE * F.col("typical_use"))
     )

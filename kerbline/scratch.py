@@ -1,12 +1,15 @@
 """Intermediate results that survive the loss of an executor.
 
-They all live under ``spark.checkpoint.dir``, the folder that a cluster shares between its machines.
+Whatever cuts lineage is stored under ``spark.checkpoint.dir``, the folder that a cluster shares
+between its machines.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +38,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while several actions use them. Lost parts are recomputed from lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)

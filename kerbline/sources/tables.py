@@ -86,6 +86,12 @@ class Table:
         folders = [f"{self.path}/{folder}" for folder in touched.folders]
         return self._load([folder for folder in folders if Location(self.spark, folder).exists()])
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Distribute and sort rows as every write does: few files, yet large partitions split."""
+        if self.order_by:
+            return rows.orderBy(*self.partition_by, *map(F.asc_nulls_last, self.order_by))
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -143,13 +149,7 @@ class Table:
         return rows.fillna("", subset=list(self.partition_by)).select(*schema.names)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        if self.order_by:
-            ascending = [F.asc_nulls_last(name) for name in self.order_by]
-            rows = rows.orderBy(*self.partition_by, *ascending)
-        elif self.partition_by:
-            # Few files per folder, while a very large partition is still split across tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = self.arrange(rows).observe(written, F.count("*").alias("rows")).write
         writer.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         return written.get["rows"]

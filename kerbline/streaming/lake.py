@@ -11,9 +11,10 @@ from kerbline.operators.summary import vehicle_sightings
 from kerbline.plans.landing import land_polls
 from kerbline.plans.merges import merge_sightings
 from kerbline.plans.refresh import offer_latest, publish_indicators
+from kerbline.scratch import cached
 from kerbline.sources.bronze import stream_options
 from kerbline.sources.lake import Lake
-from kerbline.streaming.running import Pace, arriving_positions, cached, for_each_batch, start
+from kerbline.streaming.running import Pace, arriving_positions, for_each_batch, start
 
 
 def stream_polls(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:

@@ -13,10 +13,10 @@ from kerbline.operators.dimensions import terminal_points
 from kerbline.operators.fleet import LINE_DIRECTION
 from kerbline.operators.timetable import Timetable
 from kerbline.schemas import HOUR
-from kerbline.scratch import materialize
+from kerbline.scratch import cached, materialize
 from kerbline.sources.lake import Lake
 from kerbline.sources.tables import Table, Touched
-from kerbline.streaming.running import Pace, arriving_positions, cached, for_each_batch
+from kerbline.streaming.running import Pace, arriving_positions, for_each_batch
 
 _DAY = ("day",)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +55,10 @@ def search_cell_m(radius_m: float) -> float:
 
 
 def spread_sites(sites: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
-    """Copy each site into every ``cell``, at most eight, from which it can be in range."""
+    """Copy each site into every ``cell``, at most eight, from which it can be in range.
+
+    A ``cell_m`` above :func:`search_cell_m` makes fewer copies but more distances to measure.
+    """
     reach = radius_m + SLACK_M
     axes = cartesian(point("site_"))
     lows = [F.floor((axis - reach) / cell_m) for axis in axes]
@@ -89,22 +91,12 @@ def site_in_range(radius_m: float) -> Column:
     return worth_measuring & (millimetres(site_distance_m()) <= radius_m * 1000)
 
 
-def join_within(
-    points: DataFrame,
-    sites: DataFrame,
-    radius_m: float,
-    on: Sequence[str] = (),
-    cell_m: float = 0.0,
-) -> DataFrame:
-    """Pair each point with every site in range that agrees with it ``on`` the given columns.
-
-    Sites are the side that gets copied. A ``cell_m`` above the least possible size makes fewer
-    copies at the price of more distances to measure. The result has a column ``distance_m``.
-    """
-    cell_m = max(cell_m, search_cell_m(radius_m))
+def join_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pair each point with every site in range, and add their ``distance_m``."""
+    cell_m = search_cell_m(radius_m)
     return (
         points.withColumn("cell", cell_of(point(), cell_m))
-        .join(spread_sites(sites, radius_m, cell_m), [*on, "cell"])
+        .join(spread_sites(sites, radius_m, cell_m), "cell")
         .filter(site_in_range(radius_m))
         .withColumn("distance_m", site_distance_m())
         .drop("cell")

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.scratch import materialize
 from kerbline.toolkit.joins import join_null_safe
 
 # With seconds as positions, a block is a calendar day.
@@ -137,6 +138,14 @@ def with_running(
     return _add_carry(local, keys, folds, _direction("block", backwards)).drop("block")
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Add a ``row_number`` from 1 within each key, for any order. The rows are materialized."""
+    # A range sort spreads a hot key over many tasks, and its row ids then serve as positions.
+    placed = rows.orderBy(*keys, *order).withColumn("position", F.monotonically_increasing_id())
+    counted = with_running(materialize(placed), keys, "position", {"row_number": total(F.lit(1))})
+    return counted.withColumn("row_number", F.coalesce("row_number", F.lit(0)) + 1).drop("position")
+
+
 def _add_carry(
     rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], block_order: Column
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from tests.support import (
     position,
     snapshot,
     snapshot_path,
+    tuples,
 )
 
 MIDNIGHT = datetime(2025, 9, 10)
@@ -87,7 +88,7 @@ LATE = [
     document(7, ("1", "L1"), feed="copy"),
     (snapshot_path(MIDNIGHT), MIDNIGHT, '{"l": ['),
 ]
-POLLS = [(number, "f1", time, time, 200, text) for number, (_, time, text) in enumerate(ON_TIME + LATE)]
+POLLS = [(n, "f1", time, time, 200, text) for n, (_, time, text) in enumerate(ON_TIME + LATE)]
 
 
 @pytest.fixture(scope="module")
@@ -124,8 +125,8 @@ def run_with_mishaps(name: str, lake: Lake, dataset: Dataset) -> pa.Table:
     start(lake, dataset).awaitTermination()
 
     # As if the application had died after writing the batch, but before recording that.
-    (commit,) = Path(lake.root).glob("checkpoints/*/*/commits/1")
-    commit.unlink()
+    for record in Path(lake.root).glob("checkpoints/*/*/commits/*1*"):
+        record.unlink()
     repeat = start(lake, dataset)
     repeat.awaitTermination()
     assert repeat.recentProgress[0].batchId == 1
