@@ -6,6 +6,8 @@ a list ``vs`` of vehicles. A document is used whole or not at all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ from kerbline.functions.rows import evaluated_once
 
 STATUSES = ("not_json", "blank", "invalid", "wrong_type", "misplaced", "no_vehicles", "ok")
 
-# Text fields are declared as variants, because Spark would read any JSON value into a string.
 _SNAPSHOT_FIELDS = """
-    hr variant,
+    hr {text},
     l array<struct<
-        c variant, sl bigint, lt0 variant, lt1 variant,
-        vs array<struct<p variant, a boolean, ta variant, py double, px double>>
+        c {text}, sl bigint, lt0 {text}, lt1 {text},
+        vs array<struct<p {text}, a boolean, ta {text}, py double, px double>>
     >>
 """
 
+# How an array, object, boolean or fraction begins once Spark has read it into a string.
+_LOOKS_LIKE_OTHER_JSON = r'^(?:[\[{"]|true|false|-?\d++[.eE])'
+
 # A text field may hold text, null or an integer. Integers beyond bigint are typed as decimals.
 _TEXT_TYPES = ["STRING", "VOID", "BIGINT", *[f"DECIMAL({digits},0)" for digits in range(19, 39)]]
 
@@ -53,26 +57,21 @@ def valid_snapshots(documents: DataFrame) -> DataFrame:
 
 def flatten_positions(snapshots: DataFrame) -> DataFrame:
     """Make one row per vehicle entry. Nothing is trimmed, checked or deduplicated."""
-    lines = snapshots.select(
-        *schemas.HOUR, F.col("snapshot.hr").cast("string").alias("hr"), F.inline("snapshot.l")
-    )
-    vehicles = lines.select(
+    lines = snapshots.select(*schemas.HOUR, "snapshot.hr", F.inline("snapshot.l"))
+    vehicles = lines.withColumn("vehicle", F.explode("vs")).filter(F.col("vehicle").isNotNull())
+    return vehicles.select(
         *schemas.HOUR,
         "hr",
-        F.col("c").cast("string").alias("cod_linha"),
-        F.col("lt0").cast("string").alias("letreiro_origem"),
-        F.col("lt1").cast("string").alias("letreiro_destino"),
+        F.col("c").alias("cod_linha"),
+        F.col("lt0").alias("letreiro_origem"),
+        F.col("lt1").alias("letreiro_destino"),
         F.col("sl").alias("sentido"),
-        F.explode("vs").alias("vehicle"),
+        F.col("vehicle.p").alias("prefixo"),
+        F.col("vehicle.a").alias("acessivel"),
+        F.col("vehicle.ta").alias("ts_posicao"),
+        F.col("vehicle.py").alias("lat"),
+        F.col("vehicle.px").alias("lon"),
     )
-    fields = {
-        "prefixo": F.col("vehicle.p").cast("string"),
-        "acessivel": F.col("vehicle.a"),
-        "ts_posicao": F.col("vehicle.ta").cast("string"),
-        "lat": F.col("vehicle.py"),
-        "lon": F.col("vehicle.px"),
-    }
-    return vehicles.filter(F.col("vehicle").isNotNull()).withColumns(fields).drop("vehicle")
 
 
 def document_positions(documents: DataFrame) -> DataFrame:
@@ -155,20 +154,30 @@ def latest_snapshot(documents: DataFrame) -> DataFrame:
 
 
 def _parse_snapshot(payload: Column) -> Column:
-    def not_text(value: Column) -> Column:
-        return ~F.schema_of_variant(value).isin(_TEXT_TYPES)
+    """Parse a document, giving null unless all its fields have their types.
+
+    Spark reads any JSON value into a string, so ``1.5`` and ``"1.5"`` come out alike. The rare
+    document with such a text is parsed again into variants, which remember what they were.
+    """
+    as_variants = F.array(parse_object(payload, _SNAPSHOT_FIELDS.format(text="variant")))
+
+    def has_other_type(snapshot: Column) -> Column:
+        return _any_text_field(snapshot, lambda v: ~F.schema_of_variant(v).isin(_TEXT_TYPES))
+
+    def is_well_typed(snapshot: Column) -> Column:
+        in_doubt = _any_text_field(snapshot, lambda text: text.rlike(_LOOKS_LIKE_OTHER_JSON))
+        return ~(in_doubt & F.exists(as_variants, has_other_type))
 
-    def bad_vehicle(vehicle: Column) -> Column:
-        return not_text(vehicle["p"]) | not_text(vehicle["ta"])
+    as_strings = F.array(parse_object(payload, _SNAPSHOT_FIELDS.format(text="string")))
+    return F.get(F.filter(as_strings, is_well_typed), 0)
 
-    def bad_line(line: Column) -> Column:
-        bad_label = not_text(line["c"]) | not_text(line["lt0"]) | not_text(line["lt1"])
-        return bad_label | F.exists(line["vs"], bad_vehicle)
 
-    def well_typed(snapshot: Column) -> Column:
-        return ~(not_text(snapshot["hr"]) | F.exists(snapshot["l"], bad_line)).eqNullSafe(True)
+def _any_text_field(snapshot: Column, test: Callable[[Column], Column]) -> Column:
+    def in_line(line: Column) -> Column:
+        in_vehicles = F.exists(line["vs"], lambda vehicle: test(vehicle["p"]) | test(vehicle["ta"]))
+        return test(line["c"]) | test(line["lt0"]) | test(line["lt1"]) | in_vehicles
 
-    return F.get(F.filter(F.array(parse_object(payload, _SNAPSHOT_FIELDS)), well_typed), 0)
+    return (test(snapshot["hr"]) | F.exists(snapshot["l"], in_line)).eqNullSafe(True)
 
 
 def _vehicle_count(snapshot: Column) -> Column:

@@ -31,10 +31,15 @@ def test_each_kind_of_payload_gets_its_status(spark):
             '{"l": [{"sl": "1"}]}',
             '{"l": [{"lt1": ["x"]}]}',
             *map(with_vehicle, ['"p": 1.0', '"p": 1e2', '"ta": {}', '"a": "true"', '"a": 1']),
-            *map(with_vehicle, ['"py": "1.5"', '"py": "NaN"', '"px": ""']),
+            *map(with_vehicle, ['"py": "1.5"', '"py": "NaN"', '"px": ""', '"p": -1e999']),
         ],
         "no_vehicles": ["{}", '{"l": null}', '{"l": [null, {}, {"vs": []}, {"vs": [null]}]}'],
-        "ok": [with_vehicle(""), with_vehicle('"p": null, "other": [1.5], "py": 1, "py": 2')],
+        "ok": [
+            with_vehicle(""),
+            with_vehicle('"p": "1.5", "ta": "{}"'),
+            with_vehicle('"p": 123456789012345678901, "ta": "true"'),
+            with_vehicle('"p": null, "other": [1.5], "py": 1, "py": 2'),
+        ],
     }
     expected = {payload: status for status, own in payloads.items() for payload in own}
 
@@ -69,7 +74,7 @@ def test_values_are_flattened_as_they_are(spark):
     ]
 
 
-def test_a_usable_document_is_parsed_once(spark):
+def test_filters_do_not_repeat_the_parse(spark):
     plan = physical_plan(documents.document_positions(files(spark, ["{}"])))
 
-    assert plan.count("from_json") == 1
+    assert sum("from_json" in operator for operator in plan.splitlines()) == 1
