@@ -30,6 +30,7 @@ _JOBS = {
     "latest": refresh.publish_latest,
     "triage": landing.quarantine_documents,
     "compact": landing.compact_bronze,
+    "restore": landing.restore_bronze,
     "routes": timetable.load_routes,
     "stops": timetable.load_stops,
     "planned-service": timetable.build_planned_service,

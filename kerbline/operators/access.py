@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.address import NEIGHBOURHOOD
 from kerbline.functions.geo import millimetres, on_globe, point
 from kerbline.operators.dimensions import stop_points
-from kerbline.operators.geocoding import with_neighbourhood
+from kerbline.operators.geocoding import reverse_geocode
 from kerbline.operators.schedule import departures_on
 from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
@@ -106,7 +106,8 @@ def neighbourhood_service(
     timetable: Timetable, gazetteer: DataFrame, date: datetime.date
 ) -> DataFrame:
     """Total the stops, departures, trips and routes that each neighbourhood gets on a date."""
-    stops = materialize(with_neighbourhood(stop_points(timetable.stops), gazetteer).drop(*_POINT))
+    stops = reverse_geocode(stop_points(timetable.stops), gazetteer, fields=NEIGHBOURHOOD)
+    stops = materialize(stops.drop(*_POINT))
     measures = {
         "n_served_stops": F.count_distinct("stop_id"),
         "n_departures": F.count("*"),

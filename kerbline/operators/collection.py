@@ -29,7 +29,7 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
         .when(is_json_value(F.col("payload")), ACCEPTED)
         .otherwise("not_json")
     )
-    # Judging before the shuffle lets a caller that needs no payload leave it behind.
+    # Checking before the shuffle lets a caller that needs no payload leave it behind.
     return polls.withColumn("outcome", outcome).dropDuplicates(["poll_id"])
 
 

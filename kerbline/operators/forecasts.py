@@ -165,8 +165,8 @@ def travel_time_forecast(
 
 def _blend(prior: Column) -> Column:
     """Weigh a group's ``own`` average of ``n_own`` observations against the prior."""
-    n_own = F.col("n_own")
-    return F.coalesce((n_own * F.col("own") + _PRIOR_WEIGHT * prior) / (n_own + _PRIOR_WEIGHT), prior)
+    trust = F.col("n_own") / (F.col("n_own") + _PRIOR_WEIGHT)
+    return F.coalesce(trust * F.col("own") + (1 - trust) * prior, prior)
 
 
 def _split(rows: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:

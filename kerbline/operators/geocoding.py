@@ -5,11 +5,14 @@ The gazetteer has a unique ``place_id``, ``lat``, ``lon`` and the geocoder's JSO
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.address import ADDRESS_KEYS, NEIGHBOURHOOD, address_fields, parse_address
 from kerbline.functions.geo import is_located, on_globe, point
+from kerbline.functions.rows import fields_of
 from kerbline.operators.dimensions import COORDINATES
 from kerbline.schemas import HOUR
 from kerbline.toolkit.grid import as_sites
@@ -19,22 +22,24 @@ MAX_ADDRESS_DISTANCE_M = 150
 
 
 def reverse_geocode(
-    coordinates: DataFrame, gazetteer: DataFrame, max_m: float = MAX_ADDRESS_DISTANCE_M
+    points: DataFrame,
+    gazetteer: DataFrame,
+    max_m: float = MAX_ADDRESS_DISTANCE_M,
+    fields: Sequence[str] = tuple(ADDRESS_KEYS),
 ) -> DataFrame:
-    """Give distinct ``lat`` and ``lon`` the address of the nearest place within ``max_m``.
+    """Add the address ``fields`` of the nearest place within ``max_m`` of each ``lat`` and ``lon``.
 
-    Coordinates with no place in range give no row. If the nearest place has no usable response,
-    the address is null: a farther place would name the wrong street.
+    They are null if no place is in range, and also if the nearest has no usable response, because a
+    farther place would name the wrong street. Points that are not on the globe give no row.
     """
-    places = gazetteer.filter(on_globe(point()))
-    points = coordinates.select("lat", "lon").filter(on_globe(point()))
-    addresses = (
-        places.select("place_id", parse_address(F.col("response")).alias("address"))
+    places = (
+        gazetteer.filter(on_globe(point()))
+        .withColumn("address", parse_address(F.col("response")))
         .withColumns(address_fields(F.col("address")))
-        .drop("address")
+        .withColumn("place", F.struct("place_id", *fields))
     )
-    nearest = nearest_site(points, as_sites(places), "place_id", max_m)
-    return nearest.join(addresses, "place_id").drop("place_id")
+    nearest = nearest_site(points.filter(on_globe(point())), as_sites(places), "place", max_m)
+    return nearest.select(*points.columns, *fields_of("place", *fields))
 
 
 def attach_address(stops: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -43,16 +48,10 @@ def attach_address(stops: DataFrame, addresses: DataFrame) -> DataFrame:
     return stops.join(by_stop, list(COORDINATES), "left").select(*stops.columns, *ADDRESS_KEYS)
 
 
-def with_neighbourhood(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add state, city and neighbourhood to located rows, looking each coordinate up once."""
-    addresses = reverse_geocode(points.select("lat", "lon").distinct(), gazetteer)
-    return points.join(addresses.select("lat", "lon", *NEIGHBOURHOOD), ["lat", "lon"], "left")
-
-
 def neighbourhood_fleet(positions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Count the records, buses and lines present in each neighbourhood per collection hour."""
     return (
-        with_neighbourhood(positions.filter(is_located(point())), gazetteer)
+        reverse_geocode(positions.filter(is_located(point())), gazetteer, fields=NEIGHBOURHOOD)
         .groupBy(*HOUR, *NEIGHBOURHOOD, "prefixo", "cod_linha")
         .count()
         .groupBy(*HOUR, *NEIGHBOURHOOD)

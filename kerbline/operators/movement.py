@@ -29,6 +29,8 @@ MAX_GAP_S = 600
 # A faster move is a jump of the tracker rather than of the bus.
 MAX_SPEED_KMH = 120
 
+TRACK = ("prefixo", "ts_local", *LINE_DIRECTION, "lat", "lon")
+
 _BUS = ("prefixo",)
 _FIX_DETAILS = (*HOUR, "hr", *LINE_DIRECTION, "lat", "lon")
 _SPEED_BIN_KMH = 1 / 32
@@ -61,11 +63,17 @@ def same_as_previous(*columns: str) -> Column:
 
 
 def bus_stretches(
-    linked: DataFrame, continues: Column, folds: Mapping[str, Fold], constant: Sequence[str] = ()
+    linked: DataFrame,
+    continues: Column,
+    folds: Mapping[str, Fold],
+    constant: Sequence[str] = (),
+    min_duration_s: int = 0,
 ) -> DataFrame:
     """Collapse chains of fixes from :func:`with_previous_fix`, with their times and ``n_fixes``."""
     folds = {"n_fixes": total(F.lit(1)), **folds}
-    chains = sequences.stretches(linked, _BUS, "second", MAX_GAP_S, continues, folds, constant)
+    chains = sequences.stretches(
+        linked, _BUS, "second", MAX_GAP_S, continues, folds, constant, min_duration_s
+    )
     return chains.withColumns(
         {
             "start_local": clock.from_epoch_seconds(F.col("start")),
@@ -158,17 +166,14 @@ def vehicle_standstills(
     """Find buses that kept reporting while no move of theirs was longer than ``still_m``."""
     place = ("cod_linha", "lat", "lon")
     folds = {"last_fix": highest(F.struct("second", *place))}
-    return (
-        bus_stretches(with_move(fixes), F.col("distance_m") <= still_m, folds)
-        .filter(F.col("duration_s") >= min_duration_s)
-        .select(
-            "prefixo",
-            "start_local",
-            "end_local",
-            "duration_s",
-            (F.col("n_fixes") - 1).alias("n_moves"),
-            *fields_of("last_fix", *place),
-        )
+    is_still = F.col("distance_m") <= still_m
+    return bus_stretches(with_move(fixes), is_still, folds, min_duration_s=min_duration_s).select(
+        "prefixo",
+        "start_local",
+        "end_local",
+        "duration_s",
+        (F.col("n_fixes") - 1).alias("n_moves"),
+        *fields_of("last_fix", *place),
     )
 
 

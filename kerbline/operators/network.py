@@ -36,7 +36,7 @@ def network_components(timetable: Timetable) -> DataFrame:
 
 
 def stop_importance(timetable: Timetable, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score stops by PageRank, each trip adding weight to the links between its consecutive stops."""
+    """Score stops by PageRank, each trip adding weight to the links between its stops."""
     previous = {"previous": highest(F.struct("stop_sequence", "stop_id"))}
     steps = materialize(
         timetable.along_trips(timetable.listed_calls, previous)
@@ -151,7 +151,7 @@ def _terminal_bays(stops: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _calls_of_unlike_trips(timetable: Timetable) -> DataFrame:
-    """Keep one of the trips that call at the same stops in the same order, and all very long ones."""
+    """Keep one of the trips that call at the same stops in the same order, and all long ones."""
     calls = timetable.calls.select("trip_id", "call_no", "stop_sequence", "stop_id")
     in_order = F.sort_array(F.collect_list(F.struct("call_no", "stop_id")))["stop_id"]
     stands_alone = F.when(F.size("stop_ids") > _MAX_COMPARED_CALLS, F.col("trip_id"))

@@ -47,7 +47,7 @@ def service_day_types(calendar: DataFrame) -> DataFrame:
 
 
 def attach_day_type(trips: DataFrame, calendar: DataFrame | None) -> DataFrame:
-    """Add ``tipo_dia``: null for a service that the calendar lacks, ``Outro`` without a calendar."""
+    """Add ``tipo_dia``: null for an unknown service, and ``Outro`` if there is no calendar."""
     if calendar is None:
         return trips.withColumn("tipo_dia", F.lit(OTHER_DAYS))
     return join_null_safe(trips, service_day_types(calendar), ["service_id"], "left")

@@ -15,6 +15,7 @@ from kerbline.toolkit.polylines import kept_vertices
 # A run of more fixes, or of more than a day, is thinned in pieces that each keep their two ends.
 MAX_PIECE_FIXES = 2_048
 
+_AXES = ("lat", "lon")
 _SPOTS_PER_DEGREE = 5_000
 _MAX_GUIDE_POINTS = 64
 _MAX_SHAPE_POINTS = 1_000
@@ -33,7 +34,7 @@ def simplify_tracks(
     number = F.row_number().over(Window.partitionBy(*run, "day").orderBy("ts_local"))
     kept = kept_vertices(F.col("track.lat"), F.col("track.lon"), tolerance_m)
     return (
-        movement.run_fixes(_tracks(fixes))
+        movement.run_fixes(fixes.select(*movement.TRACK))
         .withColumn("day", day_of_run)
         .withColumn("piece", F.floor((number - 1) / max_piece_fixes))
         .groupBy(*run, "day", "piece")
@@ -54,10 +55,8 @@ def infer_line_shapes(
     runs that lie within ``corridor_m`` onto the guess, and replaces it by their median position in
     every ``spacing_m`` along it. Medians let diversions and tracker noise fall away.
     """
-    tracks = _tracks(fixes)
-    snapped = {
-        name: F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in ("lat", "lon")
-    }
+    tracks = materialize(fixes.select(*movement.TRACK).dropna(subset=list(LINE_DIRECTION)))
+    snapped = {name: F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in _AXES}
     # Snapping to about 20 m bounds a line's rows by the area it covers, not by its history.
     spots = materialize(tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count())
     shape = _numbered(_guide_runs(_on_usual_ground(tracks)))
@@ -66,17 +65,13 @@ def infer_line_shapes(
     return shape.select(*LINE_DIRECTION, "point_no", "lat", "lon", "distance_m", "n_fixes")
 
 
-def _tracks(fixes: DataFrame) -> DataFrame:
-    on_line = fixes.dropna(subset=list(LINE_DIRECTION))
-    return materialize(on_line.select("prefixo", "ts_local", *LINE_DIRECTION, "lat", "lon"))
-
-
 def _on_usual_ground(tracks: DataFrame) -> DataFrame:
     """Leave out fixes in map cells that their line seldom passes: diversions and jumps."""
     cell = geo.map_cell(point())
     placed = tracks.withColumns(cell)
     hour = F.floor(clock.epoch_seconds(F.col("ts_local")) / clock.HOUR_S)
-    cells = placed.groupBy(*LINE_DIRECTION, *cell).agg(F.count_distinct("prefixo", hour).alias("use"))
+    bus_hours = F.count_distinct("prefixo", hour)
+    cells = placed.groupBy(*LINE_DIRECTION, *cell).agg(bus_hours.alias("use"))
     typical = cells.groupBy(*LINE_DIRECTION).agg(
         F.percentile("use", 0.5, F.col("use")).alias("typical_use")
     )
@@ -115,7 +110,7 @@ def _numbered(points: DataFrame) -> DataFrame:
     """Number a shape's points by ``order`` and add the segment and distance that lead to each."""
     line = Window.partitionBy(*LINE_DIRECTION)
     along = line.orderBy("order")
-    previous = {f"from_{name}": F.coalesce(F.lag(name).over(along), name) for name in ("lat", "lon")}
+    previous = {f"from_{name}": F.coalesce(F.lag(name).over(along), name) for name in _AXES}
     return (
         points.withColumns({"point_no": F.row_number().over(along).cast("bigint"), **previous})
         .withColumn("step_m", geo.haversine_m(point("from_"), point()))
@@ -142,7 +137,7 @@ def _refine(shape: DataFrame, spots: DataFrame, spacing_m: float, corridor_m: fl
         .filter(away <= corridor_m)
         .groupBy(*LINE_DIRECTION, "order")
         .agg(
-            *[F.percentile(name, 0.5, F.col("count")).alias(name) for name in ("lat", "lon")],
+            *[F.percentile(name, 0.5, F.col("count")).alias(name) for name in _AXES],
             F.sum("count").alias("n_fixes"),
         )
         .withColumn("typical_use", F.median("n_fixes").over(Window.partitionBy(*LINE_DIRECTION)))

@@ -36,7 +36,7 @@ def daily_fleet_sketches(positions: DataFrame) -> DataFrame:
 
 
 def trailing_fleet(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Estimate each line's distinct buses and reports in the ``days`` ending on each of its days."""
+    """Estimate each line's distinct buses and reports in the ``days`` up to each of its days."""
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("date", F.col("age")).cast("string").alias("dt"), "cod_linha")

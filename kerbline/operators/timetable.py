@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.gtfs import DAY_COLUMNS, gtfs_date, service_seconds
 from kerbline.functions.rows import fields_of, first_row
+from kerbline.scratch import materialize
 from kerbline.toolkit import sequences
 from kerbline.toolkit.frames import without_empty_cells
 from kerbline.toolkit.sequences import Fold, highest, lowest, total
@@ -133,6 +134,8 @@ class Timetable:
         self, calls: DataFrame, folds: Mapping[str, Fold], backwards: bool = False
     ) -> DataFrame:
         """Add each fold over the earlier calls of the same trip, or over the later ones."""
+        if not self.has_short_trips:
+            calls = materialize(calls)
         return sequences.with_running(
             calls, ["trip_id"], "stop_sequence", folds, backwards, self.has_short_trips
         )

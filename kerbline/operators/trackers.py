@@ -1,4 +1,4 @@
-"""Which buses' trackers need repair, judged against how the rest of the fleet reports."""
+"""Which buses' trackers need repair, measured against how the rest of the fleet reports."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def tracker_symptoms(positions: DataFrame, interval_s: int = POLL_INTERVAL_S) ->
     * ``silent_share``: polls that it missed between its first and last appearance in an hour.
     * ``jump_share``: moves that are too fast for a bus.
     * ``garbled_share``: reports without a readable time or usable coordinates.
-    * ``clock_offset_s``: how far its clock is ahead of the feed's, judged by the freshest report of
+    * ``clock_offset_s``: how far its clock is ahead of the feed's, going by the freshest report of
       each hour so that frozen reports do not count twice.
     """
     polled = clock.epoch_seconds(clock.poll_time(F.col("dt"), F.col("hh"), F.col("hr")))
@@ -100,11 +100,12 @@ def faulty_tracker_scores(positions: DataFrame, repair_score: float = 6.0) -> Da
         for fault, chances in _SHARE_FAULTS.items()
     }
     usual_offset, spread = norm("clock_offset_s")
-    excess["clock"] = F.abs(F.col("clock_offset_s") - usual_offset) / max(spread, _CLOCK_RESOLUTION_S)
+    clock_error = F.abs(F.col("clock_offset_s") - usual_offset)
+    excess["clock"] = clock_error / max(spread, _CLOCK_RESOLUTION_S)
     excess = {fault: F.greatest(value, F.lit(0.0)) for fault, value in excess.items()}
 
     worst = F.greatest(
-        *[F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in excess.items()]
+        *[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()]
     )
     score = F.sqrt(sum(value**2 for value in excess.values()))
     scored = buses.withColumns(

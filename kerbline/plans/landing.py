@@ -36,26 +36,26 @@ class Landing(NamedTuple):
 def land_polls(lake: Lake, polls: DataFrame) -> Landing:
     """Append the answers of successful polls to bronze, each poll once however often it comes."""
     outcomes = (collection.ACCEPTED, *collection.FAILURES)
-    judged, counts = materialize_measuring(
+    attempts, counts = materialize_measuring(
         collection.poll_outcomes(polls),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes},
     )
     failures = {reason: counts[reason] for reason in collection.FAILURES if counts[reason]}
     if failures:
         log.warning("%d polls failed and were not landed: %s", sum(failures.values()), failures)
-    accepted = collection.poll_documents(judged)
+    accepted = collection.poll_documents(attempts)
     hours = Touched(accepted, HOUR)
     landed = lake.bronze.add(accepted, hours)
     return Landing(report("land polls", **counts, landed=landed), hours)
 
 
 def quarantine_documents(lake: Lake) -> Report:
-    """Store a verdict on every bronze file, and copy the unusable ones to the quarantine table."""
+    """Store the status of every bronze file, and copy the unusable ones to the quarantine table."""
     raw = lake.bronze.read()
-    verdicts = documents.triage(raw).select("file_path", *HOUR, "status", "n_positions")
-    verdicts, counted = counting(verdicts, **documents.status_counts())
-    lake.triage.replace(verdicts)
-    # Only the few files named in the verdicts are parsed a second time.
+    statuses = documents.triage(raw).select("file_path", *HOUR, "status", "n_positions")
+    statuses, counted = counting(statuses, **documents.status_counts())
+    lake.triage.replace(statuses)
+    # Only the few unusable files are parsed a second time.
     is_unusable = F.col("status").isin(*QUARANTINED)
     suspects = raw.join(lake.triage.read().filter(is_unusable), "file_path", "left_semi")
     unusable = documents.triage(suspects).filter(is_unusable)
@@ -77,5 +77,10 @@ def compact_bronze(lake: Lake) -> Report:
     return report("compact bronze", archived=added)
 
 
+def restore_bronze(lake: Lake) -> Report:
+    """Rebuild a lost bronze folder from the archive, one file per document as it was collected."""
+    return report("restore bronze", restored=lake.bronze.unpack(lake.archive.read()))
+
+
 def _fingerprints(raw: DataFrame) -> DataFrame:
     return raw.select("file_path", "poll_id", "modified_at", F.sha2("payload", 256))

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators import fleet, forecasts, geocoding, indicators, line_profiles, sketches, summary
+from kerbline.operators import (
+    fleet,
+    forecasts,
+    geocoding,
+    indicators,
+    line_profiles,
+    sketches,
+    summary,
+)
 from kerbline.plans import merges
 from kerbline.queries.dataset import Dataset
 
@@ -71,7 +79,7 @@ def neighbourhood_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each line's distinct buses and reports over seven days from stored daily sketches."""
+    """Estimate each line's distinct buses and reports over seven days from daily sketches."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
     merges.store_fleet_sketches(lake, data.positions())

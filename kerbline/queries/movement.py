@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators import adherence, comparison, forecasts, matching, movement, shapes, sketches
+from kerbline.operators import (
+    adherence,
+    bunching,
+    comparison,
+    diversions,
+    forecasts,
+    matching,
+    movement,
+    shapes,
+    sketches,
+)
 from kerbline.queries.dataset import Dataset
 
 
@@ -60,7 +70,7 @@ def infer_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often buses of one line and direction run right behind each other."""
-    return adherence.bus_bunching(Dataset(spark, data_dir).fixes())
+    return bunching.bus_bunching(Dataset(spark, data_dir).fixes())
 
 
 def planned_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +98,15 @@ def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.schedule_deviation(adherence.stop_visits(data.fixes(), timetable), timetable)
 
 
+def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the share of each line's departures that were punctual, per direction and date."""
+    return adherence.line_punctuality(schedule_deviation(spark, data_dir))
+
+
 def off_route_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fixes far from their line's planned path."""
     data = Dataset(spark, data_dir)
-    return adherence.off_route_fixes(data.fixes(), data.timetable("routes", "stops"))
+    return diversions.off_route_fixes(data.fixes(), data.timetable("routes", "stops"))
 
 
 def match_runs_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH places AS (
     FROM gazetteer WHERE abs(lat) <= 90 AND abs(lon) <= 180
 ), served AS (
-    SELECT DISTINCT stop_id, route_id, lat, lon FROM timetable_calls JOIN stop_points USING (stop_id)
+    SELECT DISTINCT stop_id, route_id, lat, lon
+    FROM timetable_calls JOIN stop_points USING (stop_id)
 ), in_reach AS (
     SELECT
         place_id, stop_id, route_id,

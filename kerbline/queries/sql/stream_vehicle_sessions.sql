@@ -6,7 +6,8 @@ WITH steps AS (
     WHERE prefixo IS NOT NULL AND ts_local IS NOT NULL
     WINDOW bus AS (PARTITION BY prefixo ORDER BY ts_local)
 ), numbered AS (
-    SELECT *, count(*) FILTER (quiet_s >= 600) OVER (PARTITION BY prefixo ORDER BY ts_local) AS spell
+    SELECT
+        *, count(*) FILTER (quiet_s >= 600) OVER (PARTITION BY prefixo ORDER BY ts_local) AS spell
     FROM steps
 )
 SELECT

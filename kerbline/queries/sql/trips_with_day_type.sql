@@ -19,7 +19,8 @@ SELECT
     nullif(t.route_id, '') AS route_id,
     nullif(t.service_id, '') AS service_id,
     direction_id, departure_time,
-    (try_cast(regexp_extract(departure_time, '^ *([+-]?\d+) *:', 1) AS BIGINT) % 24 + 24) % 24 AS hh,
+    (try_cast(regexp_extract(departure_time, '^ *([+-]?\d+) *:', 1) AS BIGINT) % 24 + 24) % 24
+        AS hh,
     tipo_dia
 FROM gtfs_trips t
 LEFT JOIN departures d ON t.trip_id = d.trip_id

@@ -88,7 +88,7 @@ def _backlog(spark: SparkSession, data_dir: str) -> tuple[Lake, Pace]:
     """Make a lake in whose bronze folder all documents wait to be streamed."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    return lake, _queue_up(data.documents(), "modified_at", lake.bronze.path)
+    return lake, _queue_up(data.documents(), "modified_at", lake.bronze.mixed_path)
 
 
 def _queue_up(rows: DataFrame, arrival: str, folder: str) -> Pace:

@@ -4,16 +4,21 @@ Two kinds of file can lie side by side in it, and both are read as the same tabl
 
 * *loose* files hold one document each. A collector drops them into ``dt=/hh=`` folders.
 * *packs* are Parquet files of many documents, each with its path, arrival time and UTF-8 text.
-  Spark writes only these, because millions of tiny files are slow to list and to open.
+  Jobs write these, because millions of tiny files are slow to list and to open. A pack lies in the
+  folder of its hour, or in ``mixed/`` if it spans several.
 
 Spark's file sources pass over loose files that have no bytes; a pack keeps such documents.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -56,6 +61,11 @@ class Bronze:
         schema = f"{schemas.PACKED_DOCUMENTS}, dt string, hh string"
         return Table(self.spark, self.path, schema, schemas.HOUR)
 
+    @property
+    def mixed_path(self) -> str:
+        """The folder for packs with documents of any hours."""
+        return f"{self.path}/mixed"
+
     def exists(self) -> bool:
         """Tell whether the folder is there."""
         return Location(self.spark, self.path).exists()
@@ -89,6 +99,29 @@ class Bronze:
             rows = join_null_safe(rows, stored, _IDENTITY, "left_anti")
         return self.packs.append(rows)
 
+    def unpack(self, documents: DataFrame) -> int:
+        """Write documents as loose files into this new folder, and return how many were written.
+
+        Spark cannot name the files that it writes, so each task writes its share through Arrow's
+        file systems. The files are dated now rather than at their first arrival.
+        """
+        leaves_folder = F.col("file_path").rlike(r"(?:^|/)\.{0,2}(?:/|\z)")
+        if unsafe := documents.filter(leaves_folder).select("file_path").first():
+            raise ValueError(f"not a plain relative path: {unsafe['file_path']}")
+        root_uri = Location(self.spark, self.path).make_folder()
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileSystem.from_uri(root_uri)
+            for batch in batches:
+                for path, content in zip(*batch.to_pydict().values()):
+                    store.create_dir(posixpath.dirname(f"{root}/{path}"))
+                    with store.open_output_stream(f"{root}/{path}", compression=None) as file:
+                        file.write(content)
+                yield pa.record_batch({"files": [batch.num_rows]})
+
+        contents = documents.select("file_path", F.col("payload").cast("binary"))
+        return contents.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+
     def _require(self) -> None:
         if not self.exists():
             raise MissingInputError(f"no bronze folder at {self.path}")
@@ -117,9 +150,9 @@ class Bronze:
     def _packed_hours(self, hours: Touched) -> DataFrame:
         if hours.folders is None:
             return hours.restrict(self._packed_documents(self.spark.read, self.path))
-        folders = [f"{self.path}/{folder}" for folder in hours.folders]
+        folders = [self.mixed_path, *[f"{self.path}/{folder}" for folder in hours.folders]]
         present = [folder for folder in folders if Location(self.spark, folder).exists()]
-        return self._packed_documents(self.spark.read, *present)
+        return hours.restrict(self._packed_documents(self.spark.read, *present))
 
 
 def _with_hour(documents: DataFrame) -> DataFrame:

@@ -36,9 +36,14 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
+    def make_folder(self) -> str:
+        """Create a folder that must not exist yet, and return its full URI."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._store.mkdirs(self._path)
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder that is removed again when the application ends."""
+        self.make_folder()
         self._store.deleteOnExit(self._path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.gtfs import empty_as_null
+from kerbline.scratch import materialize_measuring
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -25,3 +28,10 @@ def without_empty_cells(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column, as a CSV file cannot tell them apart."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: empty_as_null(F.col(f"`{name}`")) for name in texts})
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """List the keys that have more than ``limit`` rows, or give None if there are none."""
+    large = rows.groupBy(*keys).count().filter(F.col("count") > limit).drop("count")
+    large, found = materialize_measuring(large, groups=F.count("*"))
+    return large if found["groups"] else None

@@ -55,7 +55,7 @@ def settle_labels(seeds: DataFrame, propose: Callable[[DataFrame], DataFrame]) -
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Give each distinct ``node`` its ``out_weight`` and its PageRank ``score``, from an even start.
+    """Give each distinct ``node`` its ``out_weight`` and PageRank ``score``, from an even start.
 
     A node passes its score along its edges in proportion to their ``weight``, or evenly to all
     nodes if it has none. ``edges`` is read in every iteration, so it should be materialized.

@@ -79,16 +79,16 @@ def spread_sites(sites: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     )
 
 
-def site_distance_m() -> Column:
-    """Measure from a joined point to its site."""
-    return haversine_m(point(), point("site_"))
+def in_range(one: Point, other: Point, radius_m: float) -> Column:
+    """Test whether two points are within ``radius_m`` of each other, to the millimetre."""
+    degrees = math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
+    worth_measuring = F.abs(one.lat - other.lat) <= degrees
+    return worth_measuring & (millimetres(haversine_m(one, other)) <= radius_m * 1000)
 
 
 def site_in_range(radius_m: float) -> Column:
-    """Test whether a joined point is within ``radius_m`` of its site, to the millimetre."""
-    degrees = math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
-    worth_measuring = F.abs(F.col("lat") - F.col("site_lat")) <= degrees
-    return worth_measuring & (millimetres(site_distance_m()) <= radius_m * 1000)
+    """Test whether a joined point is within ``radius_m`` of its site."""
+    return in_range(point(), point("site_"), radius_m)
 
 
 def join_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
@@ -98,6 +98,6 @@ def join_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFra
         points.withColumn("cell", cell_of(point(), cell_m))
         .join(spread_sites(sites, radius_m, cell_m), "cell")
         .filter(site_in_range(radius_m))
-        .withColumn("distance_m", site_distance_m())
+        .withColumn("distance_m", haversine_m(point(), point("site_")))
         .drop("cell")
     )

@@ -74,11 +74,13 @@ def stretches(
     continues: Column,
     folds: Mapping[str, Fold],
     constant: Sequence[str] = (),
+    min_span: int = 0,
 ) -> DataFrame:
     """Collapse each longest chain of rows into one row with its ``start``, ``end`` and ``folds``.
 
     ``linked`` comes from :func:`with_previous`. A row extends the chain if it has a previous row
-    and ``continues`` holds. The ``constant`` columns must not change within a chain.
+    and ``continues`` holds. The ``constant`` columns must not change within a chain. Chains that
+    end less than ``min_span`` after their start are left out.
 
     Chains are first collapsed inside each block. Only the pieces that touch a border then meet in
     one partition per key, a few for each block.
@@ -92,15 +94,18 @@ def stretches(
         )
     )
     is_whole = F.col("start").isNotNull() & (_block(F.col("end") + max_step) == F.col("block"))
+    is_long = F.col("end") - F.col("start") >= min_span
     lane = [*keys, *constant, "lane"]
     return (
-        pieces.withColumn("lane", F.when(is_whole, F.col("block")))
+        pieces.filter(is_long | ~is_whole)
+        .withColumn("lane", F.when(is_whole, F.col("block")))
         .withColumn("start", F.max("start").over(_up_to(lane, F.col("end"), 0)))
         .groupBy(*lane, "start")
         .agg(
             F.max("end").alias("end"),
             *[fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items()],
         )
+        .filter(is_long)
         .drop("lane")
     )
 
@@ -109,7 +114,7 @@ def with_stretch_start(
     linked: DataFrame, keys: Sequence[str], position: str, continues: Column
 ) -> DataFrame:
     """Label each row with the ``start`` of its chain, as :func:`stretches` defines it."""
-    labelled = linked.withColumn("start", _start_in_block(keys, position, continues))
+    labelled = materialize(linked.withColumn("start", _start_in_block(keys, position, continues)))
     return _add_carry(labelled, keys, {"start": highest(F.col("start"))}, F.col("block"))
 
 
@@ -124,7 +129,7 @@ def with_running(
     """Add each fold over all the key's earlier rows (later ones if ``backwards``); null if none.
 
     A caller that has checked that no key has more than ``BLOCK`` rows can say so with
-    ``short_keys`` and save the second pass that carries results from block to block.
+    ``short_keys``. Otherwise ``rows`` is read a second time, to carry results from block to block.
     """
 
     def folded(partition: Sequence[str]) -> dict[str, Column]:

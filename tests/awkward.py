@@ -7,6 +7,7 @@ midnight and a clock change, and the network has parts on the date line and at t
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -38,29 +39,50 @@ _STARTS = [datetime(2025, 9, day, 23, 40) for day in (1, 2, 3, 4, 6, 9, 10, 13)]
     datetime(2025, 3, 9, 1, 50),
     datetime(1969, 12, 31, 23, 50),
 ]
-_BAD_TIMES = [None, "", "x", "2025-02-30T00:00:00Z", "2025-09-10T10:00:00", "2025-09-10T10:00:00Z\n"]
-_BAD_PLACES = [(None, 1.0), (0.0, -0.0), (999.0, 1.0), (float("nan"), 1.0), (0.0, 5.0), (90.0, 180.0)]
+_BAD_TIMES = [None, "", "2025-02-30T00:00:00Z", "2025-09-10T10:00:00", "2025-09-10T10:00:00Z\n"]
+_BAD_PLACES = [(None, 1.0), (0.0, -0.0), (999.0, 1.0), (math.nan, 1.0), (0.0, 5.0), (90.0, 180.0)]
 _BAD_PAYLOADS = ["", " \n", "NULL", "null", "{}", "[]", '{"l": null}', '{"l": "x"}', '{"hr": 1.5}']
 _BAD_SERVICE_TIMES = [None, None, "", "7:xx", "0730", "-1:00", "06:61:00", " 6:05:00 ", "99:59:59"]
 
 
-def write_awkward_dataset(folder: Path, seed: int = 7) -> None:
+def write_dataset(folder: Path, rows: dict[str, list]) -> str:
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def awkward_rows(seed: int = 7) -> dict[str, list]:
     chance = random.Random(seed)
     positions = _positions(chance)
-    rows = {
+    return {
         "positions": positions,
         "snapshot_files": _files(chance, _positions(chance)),
         "feed_polls": _polls(chance, positions),
         "gazetteer": _places(chance),
         **_timetable(chance),
     }
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, rows[name]), folder / f"{name}.parquet")
 
 
-def write_empty_dataset(folder: Path) -> None:
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+def crowded_rows(seed: int = 8) -> dict[str, list]:
+    """Add a square packed with places, stops and buses, and one endless trip through its stops."""
+    chance, rows = random.Random(seed), awkward_rows(seed)
+
+    def near(metres: float) -> dict[str, float]:
+        return place(400 + chance.gauss(0, metres), 100 + chance.gauss(0, metres))
+
+    rows["gtfs_trips"].append(("endless", "rL1", "ALL", 0))
+    for number in range(1_100):
+        address = json.dumps({"address": {"road": str(number), "suburb": str(number % 9)}})
+        rows["gazetteer"].append({"place_id": 1_000 + number, **near(5), "response": address})
+        stop_id, time = f"bay{number % 700}", f"{7 + number // 60}:{number % 60:02}:00"
+        spot = near(2) if number % 9 else near(60)
+        rows["gtfs_stops"].append((stop_id, *map(repr, spot.values()), 0, None if number else "T"))
+        sequence = number * 9_000
+        rows["gtfs_stop_times"].append(("endless", chance.choice([time, None]), stop_id, sequence))
+    for number in range(400):
+        time = datetime(2025, 9, 10, 7, 0, number % 60)
+        rows["positions"].append(position(f"b{number % 300}", time, **near(number * 4)))
+    return rows
 
 
 def _positions(chance: random.Random) -> list[dict]:
@@ -94,6 +116,10 @@ def _spoil(chance: random.Random, row: dict) -> dict:
     return {**row, **chance.choice(faults)} if chance.random() < 0.25 else row
 
 
+def _writable_as_json(positions: list[dict]) -> list[dict]:
+    return [row for row in positions if not math.isnan(row["lat"] or 0)]
+
+
 def _files(chance: random.Random, positions: list[dict]) -> list[tuple]:
     files = []
     for number in range(70):
@@ -102,7 +128,7 @@ def _files(chance: random.Random, positions: list[dict]) -> list[tuple]:
         name = path.rsplit("/", 1)[1]
         odd_paths = [name, f"x/{path}", f"dt=1/hh=2/{path}", f"{path}.tmp", f"dt=/hh=a b/{name}"]
         odd_paths += [path.replace("_f1", ""), path.replace("_2025", "_2525x"), f"dt=1/{name}"]
-        payload = snapshot(*[row for row in positions[number::70] if row["lat"] == row["lat"]])
+        payload = snapshot(*_writable_as_json(positions[number::70]))
         odd_payloads = [*_BAD_PAYLOADS, payload[:-9], payload + "}]", f"[{payload}]"]
         files.append(
             (
@@ -116,7 +142,7 @@ def _files(chance: random.Random, positions: list[dict]) -> list[tuple]:
 
 def _polls(chance: random.Random, positions: list[dict]) -> list[tuple]:
     polls = []
-    usable = [row for row in positions if row["lat"] == row["lat"]]
+    usable = _writable_as_json(positions)
     for poll_id in range(40):
         started = chance.choice([*_STARTS[-4:-1], datetime(2025, 9, 20, 7, 59, 59, 999_999)])
         finished = started + timedelta(seconds=chance.choice([0.25, 60, 60.000001]))
@@ -186,7 +212,7 @@ def _timetable(chance: random.Random) -> dict[str, list[tuple]]:
     for number in range(70):
         line = chance.choice(list(_AREAS))
         trip_id = chance.choice([f"t{number}"] * 20 + [None, "", "t1"])
-        route = chance.choice([f"r{line}"] * 8 + [None, "007" if line == "L1" else "unknown" + line])
+        route = chance.choice([f"r{line}"] * 8 + [None, "007" if line == "L1" else f"?{line}"])
         service = chance.choice(["WK", "WK", "ALL", "ALL", "SA", "OLD", "wk", None])
         if chance.random() < 0.95:
             trips.append((trip_id, route, service, chance.choice([0, 0, 0, 1, None])))

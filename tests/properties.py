@@ -191,7 +191,7 @@ def check_line_shapes(result: pa.Table, database: DuckDBPyConnection) -> None:
     shapes = database.from_arrow(result).aggregate(
         "cod_linha, sentido, list(point_no ORDER BY point_no), list(distance_m ORDER BY point_no)"
     )
-    driven = database.sql(f"SELECT cod_linha, sentido FROM ({statement('vehicle_runs')})").fetchall()
+    driven = database.sql(statement("vehicle_runs")).select("cod_linha, sentido").fetchall()
     for line, direction, numbers, distances in shapes.fetchall():
         assert (line, direction) in driven
         assert numbers == list(range(1, len(numbers) + 1))

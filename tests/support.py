@@ -66,7 +66,7 @@ def position(bus: str | None, local: datetime, **changes: Any) -> dict[str, Any]
     }
 
 
-def place(east_m: float, north_m: float, lat: float = -20.0, lon: float = -45.0) -> dict[str, float]:
+def place(east_m: float, north_m: float, lat: float = -20, lon: float = -45) -> dict[str, float]:
     """Give the coordinates some metres from a base point."""
     east = east_m / METRES_PER_DEGREE / math.cos(math.radians(lat))
     return {"lat": lat + north_m / METRES_PER_DEGREE, "lon": (lon + east + 180) % 360 - 180}

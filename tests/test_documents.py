@@ -1,4 +1,4 @@
-"""Judging and flattening raw documents. The broken documents are made up."""
+"""Checking and flattening raw documents. The broken documents are made up."""
 
 from __future__ import annotations
 
@@ -43,18 +43,18 @@ def test_each_kind_of_payload_gets_its_status(spark):
     }
     expected = {payload: status for status, own in payloads.items() for payload in own}
 
-    judged = documents.triage(files(spark, expected))
+    triaged = documents.triage(files(spark, expected))
 
-    assert dict(tuples(judged, "payload", "status")) == expected
+    assert dict(tuples(triaged, "payload", "status")) == expected
 
 
 def test_faults_of_the_content_come_before_a_wrong_folder(spark):
     good = with_vehicle("")
     rows = [("a.json", None, "{"), ("b.JSON", None, ""), ("dt=1/c.json", None, good)]
 
-    judged = documents.triage(frame(spark, schemas.DOCUMENTS, rows))
+    triaged = documents.triage(frame(spark, schemas.DOCUMENTS, rows))
 
-    assert tuples(judged, "file_path", "dt", "status", "n_positions") == [
+    assert tuples(triaged, "file_path", "dt", "status", "n_positions") == [
         ("a.json", None, "invalid", 0),
         ("b.JSON", None, "not_json", 0),
         ("dt=1/c.json", "1", "misplaced", 0),

@@ -136,7 +136,9 @@ def test_the_fleet_forecast_learns_rush_hours_and_never_sees_the_test_week(spark
 
 def test_the_travel_time_forecast_learns_slow_hops_and_never_sees_the_test_week(spark):
     stops = [(f"s{n}", *map(str, place(500 * n, 0).values())) for n in range(3)]
-    schema = "prefixo string, arrival_local timestamp_ntz, cod_linha string, sentido long, stop_id string"
+    schema = (
+        "prefixo string, arrival_local timestamp_ntz, cod_linha string, sentido int, stop_id string"
+    )
 
     def predictions(delay_in_test_week):
         visits = [

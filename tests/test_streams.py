@@ -20,7 +20,7 @@ from kerbline.streaming import lake as lake_streams
 from kerbline.streaming import live
 from kerbline.streaming.live import LiveTables
 from kerbline.streaming.running import Pace
-from tests.awkward import TABLES
+from tests.awkward import write_dataset
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -102,15 +102,12 @@ def dataset(spark, tmp_path_factory) -> Dataset:
         "gtfs_stop_times": [("evening", "23:30:00", "s", 1), ("night", "25:00:00", "s", 1)],
         "gtfs_calendar": [("WK", 1, 1, 1, 1, 1, 0, 0)],
     }
-    folder = tmp_path_factory.mktemp("arrivals")
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
-    return Dataset(spark, str(folder))
+    return Dataset(spark, write_dataset(tmp_path_factory.mktemp("arrivals"), tables))
 
 
 def deliver(lake: Lake, wave: str, documents: list[tuple], polls: list[tuple]) -> None:
     for folder, schema, rows in [
-        (lake.bronze.path, schemas.DOCUMENTS, documents),
+        (lake.bronze.mixed_path, schemas.DOCUMENTS, documents),
         (lake.poll_inbox, schemas.POLLS, polls),
     ]:
         Path(folder).mkdir(parents=True, exist_ok=True)

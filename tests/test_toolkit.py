@@ -92,8 +92,9 @@ def test_a_crowd_of_sites_is_searched_exactly_without_pairing_it_all(spark):
         metres, site = min((round(haversine_m(probe, s), 3), n) for n, s in enumerate(spots))
         return site if metres <= 150 else None
 
-    found = nearest_site(points, sites, "site", 150, crowd=16)
-    candidates = shortlist(points, sites, [], site_axes(), crowd=16)
+    found = nearest_site(points, sites, "site", 150)
+    one_group = [rows.withColumn("group", F.lit(1)) for rows in (points, sites)]
+    candidates = shortlist(*one_group, ["group"], site_axes())
 
     assert tuples(found) == sorted((*probe, nearest(probe)) for probe in probes)
     assert candidates.count() < len(probes) * len(spots) / 20
