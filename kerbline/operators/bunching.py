@@ -23,7 +23,7 @@ _POLL = [*HOUR, "hr", *LINE_DIRECTION]
 
 
 def bus_bunching(fixes: DataFrame, max_m: float = 200) -> DataFrame:
-    """Count per line, direction and hour the fixes with another bus within ``max_m`` at that poll."""
+    """Count per line, direction and hour the fixes with another bus in ``max_m`` at that poll."""
     polled = materialize(fixes.dropna(subset=_POLL).select(*_POLL, "prefixo", "lat", "lon"))
     # Polls are sized by hash, which is cheap. A collision only sends a small one the long way.
     hashed = polled.withColumn("poll", F.xxhash64(*_POLL))
