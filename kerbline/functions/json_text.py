@@ -1,13 +1,15 @@
 """Strict JSON parsing.
 
 Spark's parser stops after the first value and so accepts trailing junk, which is exactly what a
-half-overwritten file looks like. Here the text is parsed as the first element of an array whose
-second element is a seal. The seal is reached only if the text is one complete value, and as it is
-the hash of the text, the text cannot bring its own.
+half-overwritten file looks like. Here the text is parsed as the middle of an array, between two
+seals. Both come out in their places only if the text is one complete value, and as they are the
+hash of the text, the text cannot bring its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,23 +20,9 @@ _STANDARD_JSON = {
 }
 
 
-def _parse_sealed(text: Column, seal: Column, element_type: str) -> Column:
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(","), seal, F.lit("]}"))
-    return F.from_json(sealed, f"pair array<{element_type}>, rejected string", _STANDARD_JSON)
-
-
-def _intact(parsed: Column) -> Column:
-    return parsed["rejected"].isNull() & (F.array_size(parsed["pair"]) == 2)
-
-
 def is_json_value(text: Column) -> Column:
     """Test whether ``text`` is exactly one JSON value of any kind. Null text is not."""
-    seal = F.xxhash64(text).cast("string")
-
-    def is_whole(parsed: Column) -> Column:
-        return _intact(parsed) & (F.get(parsed["pair"], 1) == seal)
-
-    return F.exists(F.array(_parse_sealed(text, seal, "string")), is_whole).eqNullSafe(True)
+    return _parse_sealed(text, "string", "%s", lambda element: element).isNotNull()
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -42,12 +30,22 @@ def parse_object(text: Column, fields: str) -> Column:
 
     Fields may be null or absent, and undeclared keys are ignored.
     """
+    element_type = f"struct<{fields}, _seal string>"
+    sealed = _parse_sealed(text, element_type, '{"_seal":%s}', lambda element: element["_seal"])
+    return F.get(sealed, 1)
+
+
+def _parse_sealed(
+    text: Column, element_type: str, seal_template: str, seal_of: Callable[[Column], Column]
+) -> Column:
+    """Give the array of seal, value and seal, or null if it does not come out like that."""
     seal = F.xxhash64(text).cast("string")
-    sealing_object = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    edge = F.format_string(seal_template, seal)
+    sealed = F.concat(F.lit('{"items":['), edge, F.lit(","), text, F.lit(","), edge, F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<{element_type}>, rejected string", _STANDARD_JSON)
 
-    def content(parsed: Column) -> Column:
-        is_whole = _intact(parsed) & (F.get(parsed["pair"], 1)["_seal"] == seal)
-        return F.when(is_whole, F.get(parsed["pair"], 0))
+    def is_intact(result: Column) -> Column:
+        first, last = (seal_of(F.get(result["items"], index)) == seal for index in (0, 2))
+        return result["rejected"].isNull() & (F.array_size(result["items"]) == 3) & first & last
 
-    parsed = _parse_sealed(text, sealing_object, f"struct<{fields}, _seal string>")
-    return F.get(F.transform(F.array(parsed), content), 0)
+    return F.get(F.filter(F.array(parsed), is_intact), 0)["items"]

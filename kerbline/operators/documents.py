@@ -7,6 +7,7 @@ a list ``vs`` of vehicles. A document is used whole or not at all.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def valid_snapshots(documents: DataFrame) -> DataFrame:
     """Keep the ``.json`` documents that are well-typed objects, parsed into ``snapshot``."""
     return (
         documents.filter(paths.is_json_path(F.col("file_path")))
-        .withColumn("snapshot", evaluated_once(_parse_snapshot(F.col("payload"))))
+        .withColumn("snapshot", evaluated_once(_parsed_payload()))
         .filter(F.col("snapshot").isNotNull())
     )
 
@@ -86,6 +87,7 @@ def triage(documents: DataFrame) -> DataFrame:
     is parsed a second time, to tell broken JSON from JSON of the wrong shape.
     """
     payload, snapshot = F.col("payload"), F.col("snapshot")
+    n_vehicles = _vehicle_count(snapshot)
     is_json_file = paths.is_json_path(F.col("file_path"))
     why_unparsed = (
         F.when(payload.isNull() | payload.rlike(_BLANK), "blank")
@@ -96,13 +98,13 @@ def triage(documents: DataFrame) -> DataFrame:
         F.when(~is_json_file, "not_json")
         .when(snapshot.isNull(), why_unparsed)
         .when(F.isnull("dt") | F.isnull("hh"), "misplaced")
-        .when(_vehicle_count(snapshot) > 0, "ok")
+        .when(n_vehicles > 0, "ok")
         .otherwise("no_vehicles")
     )
-    n_positions = F.when(F.col("status") == "ok", _vehicle_count(snapshot)).otherwise(0)
+    n_positions = F.when(F.col("status") == "ok", n_vehicles).otherwise(0)
     return (
         with_path_partitions(documents)
-        .withColumn("snapshot", evaluated_once(F.when(is_json_file, _parse_snapshot(payload))))
+        .withColumn("snapshot", evaluated_once(F.when(is_json_file, _parsed_payload())))
         .withColumn("status", evaluated_once(status))
         .withColumn("n_positions", n_positions)
     )
@@ -153,12 +155,14 @@ def latest_snapshot(documents: DataFrame) -> DataFrame:
     return candidates.orderBy(F.desc("modified_at"), F.desc("file_path")).limit(1)
 
 
-def _parse_snapshot(payload: Column) -> Column:
-    """Parse a document, giving null unless all its fields have their types.
+@cache
+def _parsed_payload() -> Column:
+    """Parse the column ``payload``, giving null unless all its fields have their types.
 
     Spark reads any JSON value into a string, so ``1.5`` and ``"1.5"`` come out alike. The rare
     document with such a text is parsed again into variants, which remember what they were.
     """
+    payload = F.col("payload")
     as_variants = F.array(parse_object(payload, _SNAPSHOT_FIELDS.format(text="variant")))
 
     def has_other_type(snapshot: Column) -> Column:

@@ -39,7 +39,8 @@ def predict_fleet(history: DataFrame, hours: DataFrame) -> DataFrame:
     """Add ``baseline_fleet`` and ``predicted_fleet`` to line-hours, learning only from ``history``.
 
     Both tables have ``date``, ``hh``, line and direction; ``history`` also has ``frota_ativa``. The
-    prior is the line's level times the whole network's shape over day types and hours.
+    prior is the line's level times the whole network's shape over day types and hours. Forecasts
+    are whole buses, as a fraction is sure to be off.
     """
     slot = ["tipo_dia", "hh"]
     history, hours = (
@@ -72,7 +73,8 @@ def predict_fleet(history: DataFrame, hours: DataFrame) -> DataFrame:
         .select(
             *hours.drop("tipo_dia").columns,
             F.coalesce("line_mean", F.lit(overall)).alias("baseline_fleet"),
-            _blend(prior).alias("predicted_fleet"),
+            # Cutting float noise first keeps the order of summation from deciding a tie.
+            F.rint(F.round(_blend(prior), 6)).alias("predicted_fleet"),
         )
     )
 

@@ -6,7 +6,9 @@ Tallies of any batches, in any order, can be put together and finished into exac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import clock
@@ -52,11 +54,13 @@ def slide_tally(positions: DataFrame) -> DataFrame:
 
 def with_windows(tally: DataFrame) -> DataFrame:
     """Copy each row of a slide tally into every window that covers it, as ``window_start``."""
-    starts = [
-        F.col("slide") - F.expr(f"INTERVAL {seconds} SECONDS")
-        for seconds in range(0, WINDOW_S, SLIDE_S)
-    ]
-    return tally.withColumn("window_start", F.explode(F.array(*starts)))
+    return tally.withColumn("window_start", _shifted_slides(range(0, -WINDOW_S, -SLIDE_S)))
+
+
+def slides_in_shared_windows(tally: DataFrame) -> DataFrame:
+    """List each line's slides that share a window with one of its slides in ``tally``."""
+    near = _shifted_slides(range(SLIDE_S - WINDOW_S, WINDOW_S, SLIDE_S))
+    return tally.select("slide", "cod_linha").distinct().withColumn("slide", near).distinct()
 
 
 def sliding_fleet(windowed_tally: DataFrame) -> DataFrame:
@@ -135,3 +139,7 @@ def vehicle_sessions(daily_sessions: DataFrame) -> DataFrame:
             "prefixo", "session.start_local", "end_local", "n_reports", "session.silence_before_s"
         )
     )
+
+
+def _shifted_slides(shifts_s: Iterable[int]) -> Column:
+    return F.explode(F.array(*[F.expr(f"slide + INTERVAL {s} SECONDS") for s in shifts_s]))

@@ -10,9 +10,9 @@ from kerbline.operators.collection import landed_polls
 from kerbline.plans.refresh import read_gold
 from kerbline.queries.dataset import Dataset
 from kerbline.sources.lake import Lake
+from kerbline.sources.live import LiveTables
 from kerbline.streaming import lake as lake_streams
 from kerbline.streaming import live
-from kerbline.streaming.live import LiveTables
 from kerbline.streaming.running import Pace
 
 REPLAY_BATCHES = 3
@@ -66,7 +66,7 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the spells in which each bus reports, and the silences between them."""
     lake, pace = _backlog(spark, data_dir)
     live.stream_vehicle_sessions(lake, pace).awaitTermination()
-    return LiveTables(lake).read_sessions()
+    return live.read_sessions(lake)
 
 
 def stream_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_unserved_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, pace = _backlog(spark, data_dir)
     timetable = Dataset(spark, data_dir).timetable("routes", "calendar")
     live.stream_unserved_alerts(lake, timetable, pace).awaitTermination()
-    return LiveTables(lake).read_alerts()
+    return live.read_alerts(lake)
 
 
 def _backlog(spark: SparkSession, data_dir: str) -> tuple[Lake, Pace]:

@@ -34,6 +34,7 @@ from kerbline.toolkit.joins import join_null_safe
 
 _LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PACK_ENDING = ".parquet"
+_MIXED = "mixed"
 
 # Two polls can be answered within one second and so share a path.
 _IDENTITY = ("file_path", "poll_id")
@@ -64,7 +65,7 @@ class Bronze:
     @property
     def mixed_path(self) -> str:
         """The folder for packs with documents of any hours."""
-        return f"{self.path}/mixed"
+        return f"{self.path}/{_MIXED}"
 
     def exists(self) -> bool:
         """Tell whether the folder is there."""
@@ -150,8 +151,7 @@ class Bronze:
     def _packed_hours(self, hours: Touched) -> DataFrame:
         if hours.folders is None:
             return hours.restrict(self._packed_documents(self.spark.read, self.path))
-        folders = [self.mixed_path, *[f"{self.path}/{folder}" for folder in hours.folders]]
-        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        present = Location(self.spark, self.path).existing([_MIXED, *hours.folders])
         return hours.restrict(self._packed_documents(self.spark.read, *present))
 
 

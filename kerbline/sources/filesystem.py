@@ -5,6 +5,8 @@ They go through Hadoop, so they work on every store that the session can read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -12,13 +14,20 @@ class Location:
     """A file or folder on one of the session's file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._text = path
+        self._path = self._parse(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Tell whether there is a file or folder at this path."""
         return self._store.exists(self._path)
 
+    def existing(self, children: Iterable[str]) -> list[str]:
+        """Give the full paths of those relative paths that exist below this folder."""
+        paths = (f"{self._text}/{child}" for child in children)
+        return [path for path in paths if self._store.exists(self._parse(path))]
+
     def absolute_path(self) -> str:
         """Spell the path out from the root of its file system, without scheme or host."""
         return self._store.makeQualified(self._path).toUri().getPath()
@@ -39,7 +48,7 @@ class Location:
     def make_folder(self) -> str:
         """Create a folder that must not exist yet, and return its full URI."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self._text)
         self._store.mkdirs(self._path)
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 

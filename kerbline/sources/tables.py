@@ -83,8 +83,7 @@ class Table:
         """Read those of the touched partitions that exist."""
         if touched.folders is None:
             return touched.restrict(self.read_or_empty())
-        folders = [f"{self.path}/{folder}" for folder in touched.folders]
-        return self._load([folder for folder in folders if Location(self.spark, folder).exists()])
+        return self._load(Location(self.spark, self.path).existing(touched.folders))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows as every write does: few files, yet large partitions split."""
@@ -123,7 +122,8 @@ class Table:
 
         if saved.exists() and not applied.exists():
             swap_in()
-        pending.replace(update(self.read_partitions(touched) if touched else self.read_or_empty()))
+        stored = self.read_or_empty() if touched is None else self.read_partitions(touched)
+        pending.replace(update(stored))
         saved.write_bytes(b"")
         return swap_in()
 
@@ -140,13 +140,13 @@ class Table:
             return empty_frame(self.spark, self.schema)
         if self.schema is None:
             return self.spark.read.parquet(*paths)
-        schema = StructType.fromDDL(self.schema)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(self.schema)
         if not self.partition_by:
             return reader.parquet(*paths)
         rows = reader.option("basePath", self.path).parquet(*paths)
         # Partition values are never null here, but Spark files empty text under null.
-        return rows.fillna("", subset=list(self.partition_by)).select(*schema.names)
+        rows = rows.fillna("", subset=list(self.partition_by))
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()

@@ -15,72 +15,12 @@ from kerbline.operators.timetable import Timetable
 from kerbline.schemas import HOUR
 from kerbline.scratch import cached, materialize
 from kerbline.sources.lake import Lake
+from kerbline.sources.live import BY_COLLECTION_DATE, BY_DAY, LiveTables
 from kerbline.sources.tables import Table, Touched
 from kerbline.streaming.running import Pace, arriving_positions, for_each_batch
 
-_DAY = ("day",)
-
-
-class LiveTables:
-    """The tables that these streams keep, and the tallies of all batches behind them."""
-
-    def __init__(self, lake: Lake) -> None:
-        def result(name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
-            return Table(lake.spark, f"{lake.silver_root}_ao_vivo/{name}", schema, partition_by)
-
-        def tally(name: str, schema: str, partition_by: tuple[str, ...]) -> Table:
-            return result(f"parciais/{name}", f"{schema}, batch bigint", (*partition_by, "batch"))
-
-        line_hour = "dt string, hh string, cod_linha string, sentido bigint"
-        sessions = (
-            "prefixo string, start_local timestamp_ntz, end_local timestamp_ntz, "
-            "n_reports bigint, day date"
-        )
-        self.vehicles = result(
-            "veiculos",
-            "prefixo string, ts_local timestamp_ntz, cod_linha string, sentido bigint, "
-            "lat double, lon double, n_reports bigint",
-        )
-        self.fixes = result(
-            "posicoes_distintas",
-            "prefixo string, ts_local timestamp_ntz, lat double, lon double, day date",
-            _DAY,
-        )
-        self.slide_tally = tally(
-            "frota_janela",
-            "slide timestamp_ntz, cod_linha string, prefixo string, n_reports bigint, day date",
-            _DAY,
-        )
-        self.windows = result(
-            "frota_janela",
-            "window_start timestamp_ntz, window_end timestamp_ntz, cod_linha string, "
-            "frota_ativa bigint, qtd_registros bigint, day date",
-            _DAY,
-        )
-        self.session_tally = tally("sessoes", sessions, _DAY)
-        self.daily_sessions = result("sessoes", sessions, _DAY)
-        self.terminal_tally = tally(
-            "terminais",
-            "stop_id string, window_start timestamp_ntz, prefixo string, cod_linha string, "
-            "n_reports bigint, day date",
-            _DAY,
-        )
-        self.terminals = result(
-            "terminais",
-            "stop_id string, window_start timestamp_ntz, n_vehicles bigint, n_lines bigint, "
-            "n_reports bigint, day date",
-            _DAY,
-        )
-        self.presence_tally = tally("alertas", f"{line_hour}, prefixo string", ("dt",))
-        self.alerts = result("alertas", f"{line_hour}, {comparison.PLANNED} bigint", ("dt",))
-
-    def read_sessions(self) -> DataFrame:
-        """Read whole sessions, with the silence before each. They are stored cut at midnight."""
-        return live.vehicle_sessions(self.daily_sessions.read_or_empty())
-
-    def read_alerts(self) -> DataFrame:
-        """Read the open alerts, without the rows that only mark an hour as checked."""
-        return self.alerts.read_or_empty().filter(F.col("cod_linha").isNotNull())
+# A reduction, and the table that stores its output.
+_Step = tuple[Callable[[DataFrame], DataFrame], Table]
 
 
 def stream_vehicle_state(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -104,7 +44,7 @@ def stream_new_fixes(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
     def apply(positions: DataFrame, _batch: int) -> None:
         with cached(_with_day(live.distinct_reports(positions), "ts_local")) as reports:
-            stored = table.read_partitions(Touched(reports, _DAY))
+            stored = table.read_partitions(Touched(reports, BY_DAY))
             # Stored days far outweigh a batch. Matched this way they are scanned, not shuffled.
             repeats = stored.join(reports, reports.columns, "left_semi")
             table.append(reports.join(repeats, reports.columns, "left_anti"))
@@ -121,10 +61,10 @@ def stream_sliding_fleet(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
         with cached(_with_day(live.slide_tally(positions), "slide")) as tally:
             _store_tally(tables.slide_tally, tally, batch)
             windows = live.with_windows(tally).select(*key).distinct()
-            last_second = F.col("window_start") + F.expr(f"INTERVAL {live.WINDOW_S - 1} SECONDS")
-            ends = windows.select(F.explode(F.array("window_start", last_second)).alias("end"))
-            days = Touched(_with_day(ends, "end"), _DAY)
-            known = live.with_windows(tables.slide_tally.read_partitions(days))
+            slides = live.slides_in_shared_windows(tally)
+            days = Touched(_with_day(slides, "slide"), BY_DAY)
+            stored = tables.slide_tally.read_partitions(days)
+            known = live.with_windows(stored.join(slides, slides.columns, "left_semi"))
             counts = live.sliding_fleet(known.join(windows, key, "left_semi"))
             tables.windows.upsert(_with_day(counts, "window_start"), key, days)
 
@@ -143,6 +83,11 @@ def stream_vehicle_sessions(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "vehicle_sessions", pace)
 
 
+def read_sessions(lake: Lake) -> DataFrame:
+    """Read whole sessions, with the silence before each. They are stored cut at midnight."""
+    return live.vehicle_sessions(LiveTables(lake).daily_sessions.read_or_empty())
+
+
 def stream_terminal_traffic(lake: Lake, stops: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the number of buses at each terminal per quarter hour."""
     tables = LiveTables(lake)
@@ -169,7 +114,7 @@ def stream_unserved_alerts(lake: Lake, timetable: Timetable, pace: Pace = Pace()
         present = positions.groupBy(*HOUR, *LINE_DIRECTION).agg(F.min("prefixo").alias("prefixo"))
         with cached(present):
             _store_tally(tables.presence_tally, present, batch)
-            days, hours = Touched(present, ["dt"]), present.select(*HOUR).distinct()
+            days, hours = Touched(present, BY_COLLECTION_DATE), present.select(*HOUR).distinct()
             known = tables.presence_tally.read_partitions(days).join(hours, list(HOUR), "left_semi")
             alerts = (
                 comparison.planned_vs_observed(known, plan)
@@ -182,7 +127,9 @@ def stream_unserved_alerts(lake: Lake, timetable: Timetable, pace: Pace = Pace()
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "unserved_alerts", pace)
 
 
-_Step = tuple[Callable[[DataFrame], DataFrame], Table]
+def read_alerts(lake: Lake) -> DataFrame:
+    """Read the open alerts, without the rows that only mark an hour as checked."""
+    return LiveTables(lake).alerts.read_or_empty().filter(F.col("cod_linha").isNotNull())
 
 
 def _recounting(
@@ -194,7 +141,7 @@ def _recounting(
     def apply(positions: DataFrame, batch: int) -> None:
         with cached(_with_day(make_tally(positions), time)) as new:
             _store_tally(tallies, new, batch)
-            days = Touched(new, _DAY)
+            days = Touched(new, BY_DAY)
             known = tallies.read_partitions(days).join(new, list(key), "left_semi")
             results.upsert(_with_day(finish(known), time), key, days)
 

@@ -126,6 +126,7 @@ def test_the_last_matching_folder_names_the_date(check):
 def test_a_json_value_must_stand_alone(check):
     valid = ["null", " {} \n", "[1, 2]", '"a"', "-1.5e3", '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "NULL", "{", "{}{}", "{}]}", "1,2", "{'a': 1}", "NaN", "[1,]", '"\t"']
+    invalid += ['1],"items":[1,1', '1,1],"other":[1']
     check(is_json_value, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 

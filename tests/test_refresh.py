@@ -119,6 +119,15 @@ def test_an_empty_bronze_folder_writes_nothing(lake):
         refresh.publish_latest(lake)
 
 
+def test_an_empty_document_can_be_the_latest(spark, lake):
+    documents = [(snapshot_path(SEVEN, "a"), SEVEN, "{}"), (snapshot_path(SEVEN, "b"), SEVEN, "")]
+    lake.bronze.add(frame(spark, schemas.DOCUMENTS, documents))
+
+    refresh.publish_latest(lake)
+
+    assert tuples(lake.latest.read(), "file_path", "modified_at", "payload") == documents[1:]
+
+
 def test_empty_input_and_a_strict_failure_leave_the_summary_alone(spark, lake):
     positions = frame(spark, schemas.POSITIONS, [position("1", SEVEN, ts_posicao="no signal")])
     lake.positions.replace(positions)

@@ -16,9 +16,9 @@ from kerbline.operators.collection import landed_polls
 from kerbline.plans.refresh import read_gold
 from kerbline.queries.dataset import Dataset
 from kerbline.queries.sql import statement
+from kerbline.sources.live import LiveTables
 from kerbline.streaming import lake as lake_streams
 from kerbline.streaming import live
-from kerbline.streaming.live import LiveTables
 from kerbline.streaming.running import Pace
 from tests.awkward import write_dataset
 from tests.support import (
@@ -59,7 +59,7 @@ STREAMS = {
     ),
     "stream_vehicle_sessions": (
         lambda lake, _: live.stream_vehicle_sessions(lake, DRAIN),
-        lambda lake: LiveTables(lake).read_sessions(),
+        live.read_sessions,
     ),
     "stream_terminal_traffic": (
         lambda lake, data: live.stream_terminal_traffic(lake, data.stops(), DRAIN),
@@ -69,7 +69,7 @@ STREAMS = {
         lambda lake, data: live.stream_unserved_alerts(
             lake, data.timetable("routes", "calendar"), DRAIN
         ),
-        lambda lake: LiveTables(lake).read_alerts(),
+        live.read_alerts,
     ),
 }
 
