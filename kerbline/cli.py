@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
-        print(json.dumps(args.run(build_session(args.cores), args)))
+        print(json.dumps(args.run(build_session(args.cores, args.memory), args)))
     except KerblineError as error:
         log.error("%s", error)
         return 1
@@ -74,6 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbline", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this many local cores, not on a cluster")
+    parser.add_argument("--memory", default="4g", help="heap size of a local run (default: 4g)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def on_lake(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:

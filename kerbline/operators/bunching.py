@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import Point, point
@@ -29,7 +29,7 @@ def bus_bunching(fixes: DataFrame, max_m: float = 200) -> DataFrame:
     hashed = polled.withColumn("poll", F.xxhash64(*_POLL))
     large = large_groups(hashed, ["poll"], SMALL_POLL)
     if large is None:
-        flagged = _flag_in_lists(polled, max_m)
+        flagged = _flag_in_lists(hashed, max_m)
     else:
         flagged = _flag_in_lists(hashed.join(large, "poll", "left_anti"), max_m).unionByName(
             _flag_on_grid(hashed.join(large, "poll", "left_semi").drop("poll"), max_m)
@@ -47,12 +47,9 @@ def _flag_in_lists(fixes: DataFrame, max_m: float) -> DataFrame:
         at = Point(other["lat"], other["lon"])
         return (other["prefixo"] != F.col("prefixo")) & grid.in_range(point(), at, max_m)
 
-    return (
-        fixes.groupBy(*_POLL)
-        .agg(F.collect_list(F.struct("prefixo", "lat", "lon")).alias("buses"))
-        .select("*", F.inline("buses"))
-        .select(*_POLL, "prefixo", F.exists("buses", is_near).alias("bunched"))
-    )
+    buses = F.collect_list(F.struct("prefixo", "lat", "lon"))
+    listed = fixes.withColumn("buses", buses.over(Window.partitionBy("poll", *_POLL)))
+    return listed.select(*_POLL, "prefixo", F.exists("buses", is_near).alias("bunched"))
 
 
 def _flag_on_grid(fixes: DataFrame, max_m: float) -> DataFrame:

@@ -10,8 +10,9 @@ from kerbline.functions.geo import point
 from kerbline.operators.schedule import path_segments
 from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
+from kerbline.toolkit.dual_tree import Axis
 from kerbline.toolkit.joins import join_where
-from kerbline.toolkit.nearest import Axis, shortlist
+from kerbline.toolkit.nearest import shortlist
 
 # Segments are indexed in pieces of about a kilometre, or longer ones if that would be too many.
 _PIECE_DEGREES = 0.01

@@ -6,6 +6,7 @@ between its machines.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.errors import NoSharedFolderError
 from kerbline.sources.filesystem import Location
@@ -61,11 +63,25 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
-    """Cut lineage with a Parquet table at a new ``path``.
+class StepStore:
+    """Cuts the lineage of a loop by writing each of its steps to a new Parquet table.
 
-    A checkpoint inherits the planner's size estimate, which squares with every self-join. Loops
-    that join a table with itself use this instead, so each pass starts from the true size.
+    A checkpoint inherits the planner's size estimate, which squares with every self-join. With a
+    written table each pass starts from the true size instead.
     """
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        folder = new_folder(spark, label)
+        self._paths = (f"{folder}/{step}" for step in itertools.count())
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` and return it as read back."""
+        path = next(self._paths)
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def save_counting(self, frame: DataFrame, flag: str) -> tuple[DataFrame, int]:
+        """Save ``frame``, counting in the same pass the rows that have ``flag`` set."""
+        observation = Observation()
+        saved = self.save(frame.observe(observation, F.count_if(flag).alias(flag)))
+        return saved, observation.get[flag]

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _COMMON_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Most joins here feed an aggregation on the same key. Split their hot keys all the same.
@@ -22,7 +23,6 @@ _COMMON_SETTINGS = {
 }
 
 _SINGLE_MACHINE_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # No checksum file beside every local file.
@@ -34,12 +34,16 @@ _SINGLE_MACHINE_SETTINGS = {
 
 
 def build_session(
-    cores: int | None = None, settings: Mapping[str, str] | None = None
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on ``cores`` local cores, or on whatever ``spark-submit`` provides."""
+    """Start a session with local ``cores`` and ``memory``, or on what ``spark-submit`` provides."""
     options = dict(_COMMON_SETTINGS)
     if cores is not None:
         options |= _SINGLE_MACHINE_SETTINGS
-        options |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+        options |= {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.sql.shuffle.partitions": str(cores),
+        }
     options |= settings or {}
     return SparkSession.builder.appName("kerbline").config(map=options).getOrCreate()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.errors import MissingInputError
+from kerbline.scratch import cached
 from kerbline.sources.filesystem import Location
 from kerbline.toolkit.frames import empty_frame
 from kerbline.toolkit.joins import join_null_safe
@@ -111,20 +112,20 @@ class Table:
         Those rows exist nowhere else, so the new content is saved beside the table before it is
         swapped in. If a run stops during the swap, the next merge finishes it first.
         """
-        pending = Table(self.spark, f"{self.path}.pending", self.schema)
-        saved = Location(self.spark, f"{pending.path}/_SAVED")
-        applied = Location(self.spark, f"{pending.path}/_APPLIED")
+        pending = Table(self.spark, f"{self.path}.pending/rows", self.schema)
+        # This file has content exactly while the pending rows are complete but not yet swapped in.
+        marker = Location(self.spark, f"{self.path}.pending/swap")
 
         def swap_in() -> int:
             written = self.replace_partitions(pending.read())
-            applied.write_bytes(b"")
+            marker.write_bytes(b"")
             return written
 
-        if saved.exists() and not applied.exists():
+        if marker.exists() and marker.file_size():
             swap_in()
         stored = self.read_or_empty() if touched is None else self.read_partitions(touched)
         pending.replace(update(stored))
-        saved.write_bytes(b"")
+        marker.write_bytes(b"unfinished")
         return swap_in()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], touched: Touched | None = None) -> int:
@@ -133,7 +134,8 @@ class Table:
         def update(stored: DataFrame) -> DataFrame:
             return join_null_safe(stored, rows, keys, "left_anti").unionByName(rows)
 
-        return self.merge(update, touched)
+        with cached(rows):
+            return self.merge(update, touched)
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:

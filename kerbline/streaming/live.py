@@ -31,8 +31,7 @@ def stream_vehicle_state(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     table = LiveTables(lake).vehicles
 
     def apply(changed: DataFrame, _batch: int) -> None:
-        with cached(changed):
-            table.upsert(changed, ["prefixo"])
+        table.upsert(changed, ["prefixo"])
 
     state = live.vehicle_state(arriving_positions(lake, pace))
     return for_each_batch(state, apply, lake, "vehicle_state", pace)
@@ -65,7 +64,7 @@ def stream_sliding_fleet(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
             days = Touched(_with_day(slides, "slide"), BY_DAY)
             stored = tables.slide_tally.read_partitions(days)
             known = live.with_windows(stored.join(slides, slides.columns, "left_semi"))
-            counts = live.sliding_fleet(known.join(windows, key, "left_semi"))
+            counts = live.sliding_fleet(known).join(windows, key, "left_semi")
             tables.windows.upsert(_with_day(counts, "window_start"), key, days)
 
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "sliding_fleet", pace)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.scratch import materialize_measuring, new_folder, write_and_reread
+from kerbline.scratch import StepStore, materialize_measuring
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,15 +18,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014). Long chains shrink geometrically, and the
     number of edges never grows.
     """
-    folder = new_folder(edges.sparkSession, "components")
+    store = StepStore(edges.sparkSession, "components")
     downhill = edges.select(
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
     )
-    links = write_and_reread(downhill.filter("node != root").distinct(), f"{folder}/0")
-    for step in itertools.count(1):
-        links, moved = _save_step(_small_star(_large_star(links)), "moved", f"{folder}/{step}")
-        if not moved:
-            break
+    links, moved = store.save(downhill.filter("node != root").distinct()), True
+    while moved:
+        links, moved = store.save_counting(_small_star(_large_star(links)), "moved")
     return links.drop("moved")
 
 
@@ -37,10 +34,10 @@ def settle_labels(seeds: DataFrame, propose: Callable[[DataFrame], DataFrame]) -
     ``propose`` receives the nodes whose label has just improved and returns the labels that they
     offer to other nodes. It must never offer a label smaller than the one it came from.
     """
-    folder = new_folder(seeds.sparkSession, "labels")
-    state = write_and_reread(seeds.withColumn("improved", F.lit(True)), f"{folder}/0")
+    store = StepStore(seeds.sparkSession, "labels")
+    state, improved = store.save_counting(seeds.withColumn("improved", F.lit(True)), "improved")
     best, best_before = F.min("label"), F.min(F.when(F.col("known"), F.col("label")))
-    for step in itertools.count(1):
+    while improved:
         offered = propose(state.filter("improved").drop("improved"))
         merged = (
             state.select("node", "label", F.lit(True).alias("known"))
@@ -48,9 +45,7 @@ def settle_labels(seeds: DataFrame, propose: Callable[[DataFrame], DataFrame]) -
             .groupBy("node")
             .agg(best.alias("label"), (~best.eqNullSafe(best_before)).alias("improved"))
         )
-        state, improved = _save_step(merged, "improved", f"{folder}/{step}")
-        if not improved:
-            break
+        state, improved = store.save_counting(merged, "improved")
     return state.drop("improved")
 
 
@@ -108,10 +103,3 @@ def _small_star(links: DataFrame) -> DataFrame:
         .groupBy(attached.alias("node"), F.col("smallest").alias("root"))
         .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )
-
-
-def _save_step(state: DataFrame, flag: str, path: str) -> tuple[DataFrame, int]:
-    """Store a loop's state, counting in the same pass the rows that have ``flag`` set."""
-    progress = Observation()
-    saved = write_and_reread(state.observe(progress, F.count_if(flag).alias(flag)), path)
-    return saved, progress.get[flag]

@@ -79,10 +79,21 @@ def spread_sites(sites: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     )
 
 
+def lat_reach(radius_m: float) -> float:
+    """Give the most degrees of latitude by which two points in range can differ."""
+    return math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
+
+
+def lon_reach(at: Point, radius_m: float) -> Column:
+    """Give the same for longitude, which can differ by anything near a pole or the date line."""
+    poleward = F.abs(at.lat) + lat_reach(radius_m)
+    reach = lat_reach(radius_m) / F.cos(F.radians(poleward))
+    return F.when((poleward < 90) & (F.abs(at.lon) + reach < 180), reach).otherwise(360.0)
+
+
 def in_range(one: Point, other: Point, radius_m: float) -> Column:
     """Test whether two points are within ``radius_m`` of each other, to the millimetre."""
-    degrees = math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
-    worth_measuring = F.abs(one.lat - other.lat) <= degrees
+    worth_measuring = F.abs(one.lat - other.lat) <= lat_reach(radius_m)
     return worth_measuring & (millimetres(haversine_m(one, other)) <= radius_m * 1000)
 
 

@@ -14,8 +14,7 @@ from kerbline import Lake, build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session(os.cpu_count(), settings)
+    session = build_session(os.cpu_count(), "6g", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
