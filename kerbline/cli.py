@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from kerbline import schemas
 from kerbline.errors import KerblineError
-from kerbline.plans import landing, refresh, timetable
+from kerbline.plans import landing, merges, refresh, timetable
 from kerbline.queries.catalog import all_queries
 from kerbline.session import build_session
 from kerbline.sources.lake import DEFAULT_NETWORK, Lake
@@ -31,6 +32,7 @@ _JOBS = {
     "triage": landing.quarantine_documents,
     "compact": landing.compact_bronze,
     "restore": landing.restore_bronze,
+    "sign-history": merges.build_sign_history,
     "routes": timetable.load_routes,
     "stops": timetable.load_stops,
     "planned-service": timetable.build_planned_service,
@@ -97,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
         on_lake(name, _run_job, job)
     geocode = on_lake("addresses", _geocode, timetable.geocode_stops)
     geocode.add_argument("gazetteer", help="Parquet table of known places")
+    close = on_lake("close-day", _close_day, merges.close_day)
+    close.add_argument("date", type=datetime.date.fromisoformat, help="as yyyy-MM-dd")
 
     stream = on_lake("stream", _stream, _stream)
     stream.add_argument("table", choices=_STREAMS)
@@ -145,6 +149,10 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> dict:
     return timetable.geocode_stops(_lake(spark, args), gazetteer)
 
 
+def _close_day(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return merges.close_day(_lake(spark, args), args.date)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Keep a table current as files arrive, resuming where the last run stopped."""
     pace = Pace(args.drain, args.interval, args.max_files)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.gtfs import empty_as_null
 from kerbline.functions.json_text import parse_object
+from kerbline.functions.rows import empty_as_null
 
 # Each address column with the geocoder's keys that can fill it, in order of preference.
 ADDRESS_KEYS = {

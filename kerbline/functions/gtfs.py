@@ -30,11 +30,6 @@ _DECIMAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _SERVICE_TIME = r"^\d\d?:[0-5]\d:[0-5]\d\z"
 
 
-def empty_as_null(text: Column) -> Column:
-    """Treat an empty cell as missing."""
-    return F.when(text != "", text)
-
-
 def coordinate(text: Column) -> Column:
     """Read a finite decimal number; ``NaN``, a decimal comma and other text give null."""
     number = text.try_cast("double")

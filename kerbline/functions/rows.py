@@ -1,4 +1,4 @@
-"""Small expressions for choosing rows and for keeping costly columns from being recomputed."""
+"""General expressions for missing values, choosing rows and computing a column only once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def empty_as_null(text: Column) -> Column:
+    """Treat empty text as missing."""
+    return F.when(text != "", text)
+
+
 def first_row(*order: str) -> Column:
     """Aggregate to the row that sorts first by the named columns, ascending with nulls last.
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import Point, point
-from kerbline.operators.fleet import LINE_DIRECTION
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.frames import large_groups

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import day_type
 from kerbline.functions.measures import headway_minutes, ratio
 from kerbline.operators import planning
-from kerbline.operators.fleet import LINE_DIRECTION, hourly_fleet, on_real_dates
+from kerbline.operators.fleet import hourly_fleet, on_real_dates
 from kerbline.operators.timetable import Timetable, reported_direction
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
 
 PLANNED = "qtd_viagens_planejadas"

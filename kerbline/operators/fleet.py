@@ -9,11 +9,9 @@ from kerbline.functions import clock
 from kerbline.functions.measures import ratio
 from kerbline.functions.rows import evaluated_once
 from kerbline.operators.summary import timed_reports
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
 
-LINE_DIRECTION = ("cod_linha", "sentido")
-
 ROLLUP_LEVELS = {
     "network": (),
     "day": ("dt",),

@@ -17,9 +17,9 @@ from kerbline.functions.geo import haversine_m, point
 from kerbline.functions.measures import ratio
 from kerbline.operators.adherence import LINE_STOP
 from kerbline.operators.dimensions import stop_points
-from kerbline.operators.fleet import LINE_DIRECTION, hourly_fleet, on_real_dates
+from kerbline.operators.fleet import hourly_fleet, on_real_dates
 from kerbline.operators.movement import same_as_previous
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize_measuring
 from kerbline.toolkit.sequences import with_previous
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import epoch_seconds
 from kerbline.functions.rows import first_row
-from kerbline.operators.fleet import LINE_DIRECTION
 from kerbline.operators.summary import timed_reports
-from kerbline.schemas import LINE_SIGNS
+from kerbline.schemas import LINE_DIRECTION, LINE_SIGNS
 
 _CURRENT_STATE = ("cod_linha", "sentido", "acessivel")
 _SIGNS = ("letreiro_origem", "letreiro_destino")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import clock
 from kerbline.functions.rows import first_row
-from kerbline.operators.fleet import LINE_DIRECTION
 from kerbline.operators.movement import valid_reports
 from kerbline.operators.summary import timed_reports
+from kerbline.schemas import LINE_DIRECTION
 from kerbline.toolkit import grid
 from kerbline.toolkit.sequences import highest, with_running
 

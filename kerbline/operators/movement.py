@@ -15,9 +15,8 @@ from kerbline.functions import clock
 from kerbline.functions.geo import haversine_m, is_located, map_cell, point
 from kerbline.functions.measures import ratio, speed_kmh
 from kerbline.functions.rows import fields_of, first_row
-from kerbline.operators.fleet import LINE_DIRECTION
 from kerbline.operators.summary import timed_reports
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
 from kerbline.toolkit import sequences
 from kerbline.toolkit.quantiles import exact_median

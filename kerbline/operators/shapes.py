@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import clock, geo
 from kerbline.functions.geo import point
 from kerbline.operators import movement
-from kerbline.operators.fleet import LINE_DIRECTION
+from kerbline.schemas import LINE_DIRECTION
 from kerbline.scratch import materialize
 from kerbline.toolkit.polylines import kept_vertices
 

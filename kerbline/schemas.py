@@ -4,6 +4,7 @@ Column names and labels are Portuguese, like the feed and the dashboards that re
 """
 
 HOUR = ("dt", "hh")
+LINE_DIRECTION = ("cod_linha", "sentido")
 
 # One raw file of the collector, whatever its content. Landed polls also carry their origin.
 DOCUMENTS = "file_path string, modified_at timestamp_ntz, payload string"
@@ -44,7 +45,7 @@ SIGHTINGS = (
     "first_local timestamp_ntz, last_local timestamp_ntz"
 )
 
-LINE_SIGNS = ("cod_linha", "sentido", "letreiro_origem", "letreiro_destino")
+LINE_SIGNS = (*LINE_DIRECTION, "letreiro_origem", "letreiro_destino")
 _LINE_SIGNS = "cod_linha string, sentido bigint, letreiro_origem string, letreiro_destino string"
 
 INDICATOR_KEY = (*HOUR, *LINE_SIGNS, "dia_semana", "tipo_dia", "periodo_dia")

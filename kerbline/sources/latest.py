@@ -13,8 +13,6 @@ from kerbline.sources.tables import Table
 
 DOCUMENT_NAME = "posicao_ultimo.json"
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class LatestSnapshot:
@@ -35,11 +33,11 @@ class LatestSnapshot:
 
     def publish(self, document: DataFrame) -> None:
         """Replace the published file by the payload of a one-row table, byte for byte."""
-        source = F.to_json(F.struct("file_path", "dt", "hh", "modified_at"), _EXACT_TIMES)
-        content, described = document.select(F.col("payload").cast("binary"), source).first()
-        Location(self.spark, self.document_path).write_bytes(bytes(content))
-        row = F.from_json(F.lit(described), schemas.LATEST_SOURCE, _EXACT_TIMES)
-        self.source.replace(self.spark.range(0, 1, numPartitions=1).select(F.inline(F.array(row))))
+        content = F.col("payload").cast("binary")
+        row = document.select("file_path", *schemas.HOUR, "modified_at", content).toArrow()
+        Location(self.spark, self.document_path).write_bytes(row["payload"][0].as_py())
+        source = self.spark.createDataFrame(row.drop_columns("payload"), schemas.LATEST_SOURCE)
+        self.source.replace(source)
 
     def read(self) -> DataFrame:
         """Read the source row with the published ``payload``; no row before the first publish."""

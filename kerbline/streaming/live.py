@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.operators import comparison, live
 from kerbline.operators.dimensions import terminal_points
-from kerbline.operators.fleet import LINE_DIRECTION
 from kerbline.operators.timetable import Timetable
-from kerbline.schemas import HOUR
+from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import cached, materialize
 from kerbline.sources.lake import Lake
 from kerbline.sources.live import BY_COLLECTION_DATE, BY_DAY, LiveTables

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.functions.gtfs import empty_as_null
+from kerbline.functions.rows import empty_as_null
 from kerbline.scratch import materialize_measuring
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
+from kerbline import schemas
 from kerbline.cli import main
+from tests.support import frame, position, tuples
 
 
 def test_a_job_prints_its_counts_and_writes_to_the_networks_folder(spark, tmp_path, capsys):
@@ -22,6 +25,15 @@ def test_missing_input_ends_with_a_message_and_a_failure_status(spark, tmp_path,
     assert "no bronze folder" in caplog.text
 
 
+def test_closing_a_day_folds_in_only_that_day(spark, lake, capsys):
+    rows = [position(f"bus {day}", datetime(2025, 9, day, 7)) for day in (10, 11)]
+    lake.positions.replace(frame(spark, schemas.POSITIONS, rows))
+
+    assert main(["close-day", lake.root, "2025-09-10"]) == 0
+    assert json.loads(capsys.readouterr().out)["sketches"] == {"rows_written": 1}
+    assert tuples(lake.vehicle_registry.read(), "prefixo") == [("bus 10",)]
+
+
 def test_queries_can_be_listed_and_stored(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "catalog")
 
