@@ -16,7 +16,7 @@ from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.graphs import component_roots
-from kerbline.toolkit.joins import join_null_safe
+from kerbline.toolkit.joins import join_null_safe, lookup_table
 from kerbline.toolkit.nearest import shortlist, site_axes
 
 _POINT = ["lat", "lon"]
@@ -116,7 +116,7 @@ def neighbourhood_service(
     }
     service = (
         departures_on(timetable, date)
-        .join(stops, "stop_id")
+        .join(lookup_table(stops), "stop_id")
         .groupBy(*NEIGHBOURHOOD)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )

@@ -20,7 +20,7 @@ def network_components(timetable: Timetable) -> DataFrame:
     """Label each called stop with its island: the stops that some chain of trips joins it to."""
     calls = materialize(timetable.listed_calls.select("trip_id", "stop_id", "route_id"))
     # Tying all stops of a trip to one of them connects the same stops as tying every pair would.
-    anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("dst"))
+    anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("dst")).hint("shuffle_hash")
     roots = component_roots(calls.join(anchors, "trip_id").withColumnRenamed("stop_id", "src"))
     labelled = materialize(
         calls.select("stop_id", "route_id")

@@ -10,6 +10,7 @@ from kerbline.functions.geo import point
 from kerbline.operators import movement
 from kerbline.schemas import LINE_DIRECTION
 from kerbline.scratch import materialize
+from kerbline.toolkit.joins import lookup_table
 from kerbline.toolkit.polylines import kept_vertices
 
 # A run of more fixes, or of more than a day, is thinned in pieces that each keep their two ends.
@@ -61,7 +62,7 @@ def infer_line_shapes(
     spots = materialize(tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count())
     shape = _numbered(_guide_runs(_on_usual_ground(tracks)))
     for _ in range(refinements):
-        shape = _numbered(_refine(materialize(shape), spots, spacing_m, corridor_m))
+        shape = _numbered(_refine(lookup_table(shape), spots, spacing_m, corridor_m))
     return shape.select(*LINE_DIRECTION, "point_no", "lat", "lon", "distance_m", "n_fixes")
 
 
@@ -75,7 +76,7 @@ def _on_usual_ground(tracks: DataFrame) -> DataFrame:
     typical = cells.groupBy(*LINE_DIRECTION).agg(
         F.percentile("use", 0.5, F.col("use")).alias("typical_use")
     )
-    usual = materialize(
+    usual = lookup_table(
         cells.join(typical, list(LINE_DIRECTION)).filter(
             F.col("use") >= _MIN_RELATIVE_USE * F.col("typical_use")
         )
@@ -85,12 +86,12 @@ def _on_usual_ground(tracks: DataFrame) -> DataFrame:
 
 def _guide_runs(tracks: DataFrame) -> DataFrame:
     """Pick the points of one run per line and direction that is likely to be complete."""
-    runs = movement.vehicle_runs(tracks).filter(F.col("distance_m") > 0)
+    runs = materialize(movement.vehicle_runs(tracks).filter(F.col("distance_m") > 0))
     typical = runs.groupBy(*LINE_DIRECTION).agg(
         F.percentile_approx("distance_m", _TYPICAL_LENGTH_QUANTILE).alias("typical_m")
     )
     unusualness = F.abs(F.col("distance_m") - F.col("typical_m"))
-    guides = (
+    guides = lookup_table(
         runs.join(typical, list(LINE_DIRECTION))
         .groupBy(*LINE_DIRECTION)
         .agg(F.min(F.struct(unusualness, "prefixo", "start_local", "duration_s")).alias("run"))

@@ -65,7 +65,8 @@ class Timetable:
             .groupBy("trip_id", "stop_sequence")
             .agg(first_row("listed_s", "stop_id").alias("first"))
             .select("trip_id", "stop_sequence", *fields_of("first", "listed_s", "stop_id"))
-            .join(self.distinct_trips, "trip_id")
+            # Both sides grow with the timetable, and most work on calls goes on by trip.
+            .join(self.distinct_trips.hint("shuffle_hash"), "trip_id")
         )
 
     @cached_property

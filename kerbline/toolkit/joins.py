@@ -1,4 +1,4 @@
-"""Joins on equally named columns that ``DataFrame.join`` cannot state by name alone."""
+"""Joins that ``DataFrame.join`` cannot state by names alone, and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.scratch import materialize_measuring
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the smaller side of a join, to be broadcast only if it measures small enough.
+
+    Left alone, Spark goes by estimates from compressed file sizes. After a few aggregations those
+    are so far off that it may broadcast the large side instead.
+    """
+    rows, measured = materialize_measuring(rows, size=size_in_bytes(rows))
+    return hinted_by_size(rows, measured["size"])
+
+
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate a table to its length as JSON text, which is about its size in memory."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+
+
+def hinted_by_size(rows: DataFrame, size: int) -> DataFrame:
+    """Ask for a table to be broadcast if its measured ``size`` allows, and else to be shuffled."""
+    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.toolkit.joins import join_null_safe
+from kerbline.toolkit.joins import join_null_safe, lookup_table
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
@@ -32,7 +32,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: fl
 
     in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
     middle_values = (
-        join_null_safe(binned, middle_bins, [*keys, "bin"])
+        join_null_safe(binned, lookup_table(middle_bins), [*keys, "bin"])
         .groupBy(*middle_bins.columns, value)
         .count()
         .withColumn("last_rank", F.col("below") + F.sum("count").over(in_bin))

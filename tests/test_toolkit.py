@@ -12,13 +12,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kerbline.toolkit import graphs, grid, sequences
+from kerbline.toolkit import graphs, grid, joins, sequences
 from kerbline.toolkit.nearest import nearest_site, shortlist, site_axes
 from kerbline.toolkit.pairing import closest_first, pair_nearest
 from kerbline.toolkit.polylines import fewest_vertices
 from kerbline.toolkit.quantiles import exact_median
 from kerbline.toolkit.sequences import BLOCK, highest, total
-from tests.support import fewest_vertices_by_search, frame, haversine_m, place, tuples
+from tests.support import (
+    fewest_vertices_by_search,
+    frame,
+    haversine_m,
+    physical_plan,
+    place,
+    tuples,
+)
 
 SITES = "site bigint, site_lat double, site_lon double"
 
@@ -100,6 +107,14 @@ def test_a_crowd_of_sites_is_searched_exactly_without_pairing_it_all(spark):
     assert candidates.count() < len(probes) * len(spots) / 20
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    names = joins.lookup_table(frame(spark, "id bigint, name string", [(1, "x" * 200)]))
+
+    assert join in physical_plan(spark.range(3).join(names, "id"))
+
+
 def test_medians_are_exact_for_ties_and_for_middles_in_different_bins(spark):
     chance = random.Random(1)
     groups = {
