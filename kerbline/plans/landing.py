@@ -79,7 +79,11 @@ def compact_bronze(lake: Lake) -> Report:
 
 def restore_bronze(lake: Lake) -> Report:
     """Rebuild a lost bronze folder from the archive, one file per document as it was collected."""
-    return report("restore bronze", restored=lake.bronze.unpack(lake.archive.read()))
+    archived = lake.archive.read()
+    restored = lake.bronze.unpack(archived)
+    if refused := archived.count() - restored:
+        log.warning("%d documents have unsafe paths and stay in the archive only", refused)
+    return report("restore bronze", restored=restored, refused=refused)
 
 
 def _fingerprints(raw: DataFrame) -> DataFrame:

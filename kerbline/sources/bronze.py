@@ -35,6 +35,15 @@ from kerbline.toolkit.joins import join_null_safe
 _LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PACK_ENDING = ".parquet"
 _MIXED = "mixed"
+_EMPTY_OR_DOTTED_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
+
+# A document can be megabytes long, and Spark decodes up to 4,096 rows of a row group at once.
+_PACK_FORMAT = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.enable.dictionary#payload": "false",
+}
 
 # Two polls can be answered within one second and so share a path.
 _IDENTITY = ("file_path", "poll_id")
@@ -56,12 +65,6 @@ class Bronze:
     spark: SparkSession
     path: str
 
-    @property
-    def packs(self) -> Table:
-        """The packs in their hour folders."""
-        schema = f"{schemas.PACKED_DOCUMENTS}, dt string, hh string"
-        return Table(self.spark, self.path, schema, schemas.HOUR)
-
     @property
     def mixed_path(self) -> str:
         """The folder for packs with documents of any hours."""
@@ -98,17 +101,15 @@ class Bronze:
         if self.exists():
             stored = self._packed_hours(hours or Touched(rows, schemas.HOUR))
             rows = join_null_safe(rows, stored, _IDENTITY, "left_anti")
-        return self.packs.append(rows)
+        return Table(self.spark, self.path, partition_by=schemas.HOUR).append(rows, **_PACK_FORMAT)
 
     def unpack(self, documents: DataFrame) -> int:
         """Write documents as loose files into this new folder, and return how many were written.
 
         Spark cannot name the files that it writes, so each task writes its share through Arrow's
-        file systems. The files are dated now rather than at their first arrival.
+        file systems. The files are dated now rather than at their first arrival. A document whose
+        path could lead out of the folder is not written.
         """
-        leaves_folder = F.col("file_path").rlike(r"(?:^|/)\.{0,2}(?:/|\z)")
-        if unsafe := documents.filter(leaves_folder).select("file_path").first():
-            raise ValueError(f"not a plain relative path: {unsafe['file_path']}")
         root_uri = Location(self.spark, self.path).make_folder()
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,8 @@ class Bronze:
                         file.write(content)
                 yield pa.record_batch({"files": [batch.num_rows]})
 
-        contents = documents.select("file_path", F.col("payload").cast("binary"))
+        safe = documents.filter(~F.col("file_path").rlike(_EMPTY_OR_DOTTED_STEP))
+        contents = safe.select("file_path", F.col("payload").cast("binary"))
         return contents.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
     def _require(self) -> None:

@@ -100,9 +100,9 @@ class Table:
         """Replace the partitions in which ``rows`` has rows and leave all others alone."""
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, **parquet_options: str) -> int:
         """Add rows beside the stored ones."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", **parquet_options)
 
     def merge(
         self, update: Callable[[DataFrame], DataFrame], touched: Touched | None = None

@@ -21,7 +21,7 @@ class Pace:
 
     drain: bool = False
     interval: str = "3 minutes"
-    max_files_per_batch: int = 1_000
+    max_files_per_batch: int = 10_000
 
 
 def arriving_positions(lake: Lake, pace: Pace) -> DataFrame:

@@ -1,12 +1,13 @@
 """Thinning polylines to the fewest vertices that stay within a tolerance.
 
 The fewest vertices are a shortest path through the graph of permitted shortcuts (Imai and Iri,
-1988). It is searched breadth first, for all polylines of an Arrow batch at once.
+1988). It is searched breadth first, for many polylines at once.
 """
 
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from kerbline.functions.geo import METRES_PER_DEGREE
 # This module travels with its UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bounds the working memory of a task.
+_VERTICES_AT_ONCE = 50_000
+
 _FLOAT_NOISE_M = 1e-6
 
 
@@ -29,14 +33,19 @@ def kept_vertices(lats: Column, lons: Column, tolerance_m: float) -> Column:
     it, measured on a flat plane centred on that vertex.
     """
 
-    @F.arrow_udf("array<boolean>")
-    def thin(lat: pa.Array, lon: pa.Array) -> pa.Array:
+    def thin_together(lat: pa.Array, lon: pa.Array) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(lat.value_lengths().to_numpy())])
         kept = fewest_vertices(
             lat.flatten().to_numpy(), lon.flatten().to_numpy(), offsets, tolerance_m
         )
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(kept))
 
+    @F.arrow_udf("array<boolean>")
+    def thin(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        share = np.cumsum(lat.value_lengths().to_numpy()) // _VERTICES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1), len(lat)]
+        return pa.concat_arrays([thin_together(lat[a:b], lon[a:b]) for a, b in pairwise(cuts)])
+
     return thin(lats, lons)
 
 

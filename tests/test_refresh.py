@@ -231,11 +231,11 @@ def test_compaction_packs_each_document_once_and_notices_a_changed_one(lake):
 
 def test_restoring_writes_exact_files_but_never_over_or_outside_bronze(spark, lake):
     documents = [("dt=1/hh=2/é.json", SEVEN, "a\r\né"), ("empty.json.gz", SEVEN, "")]
-    lake.archive.add(frame(spark, schemas.DOCUMENTS, documents))
-    with pytest.raises(ValueError):
-        lake.bronze.unpack(frame(spark, schemas.DOCUMENTS, [("a/../../b.json", SEVEN, "")]))
+    escaping = ("a/../../outside.json", SEVEN, "{}")
+    lake.archive.add(frame(spark, schemas.DOCUMENTS, [*documents, escaping]))
 
-    assert landing.restore_bronze(lake) == {"restored": 2}
+    assert landing.restore_bronze(lake) == {"restored": 2, "refused": 1}
+    assert not list(Path(lake.root).rglob("outside.json"))
     for path, _, payload in documents:
         assert Path(lake.bronze.path, path).read_bytes() == payload.encode()
     with pytest.raises(FileExistsError):
