@@ -61,6 +61,11 @@ PERIOD_PROFILE = (
     f"{_LINE_SIGNS}, tipo_dia string, periodo_dia string, "
     "frota_media double, intensidade_media double, duracao_media_min double"
 )
+MONTHLY_PROFILE_SUMS = (
+    f"{_LINE_SIGNS}, tipo_dia string, periodo_dia string, month string, "
+    "sum_frota_ativa double, sum_registros_por_veiculo double, sum_duracao_operacao_min double, "
+    "n_frota_ativa bigint, n_registros_por_veiculo bigint, n_duracao_operacao_min bigint"
+)
 
 # Upserted tables remember the first and the last batch that contributed to each row.
 _BATCH_RANGE = "first_batch bigint, last_batch bigint"

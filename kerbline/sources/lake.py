@@ -51,6 +51,9 @@ class Lake:
             f"{schemas.SIGHTINGS}, batch bigint",
             (*schemas.HOUR, "batch"),
         )
+        self.profile_sums = Table(
+            spark, f"{silver}_refinado/perfil_somas", schemas.MONTHLY_PROFILE_SUMS, ("month",)
+        )
         self.merged_profile = Table(
             spark, f"{silver}_refinado/perfil_acumulado", schemas.MERGED_PROFILE
         )

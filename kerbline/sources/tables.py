@@ -67,9 +67,13 @@ class Table:
     order_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        """Tell whether the table has been written."""
+        """Tell whether the table's folder is there."""
         return Location(self.spark, self.path).exists()
 
+    def was_completed(self) -> bool:
+        """Tell whether a write has run to its end since the table was last emptied."""
+        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+
     def read(self) -> DataFrame:
         """Read the whole table, which must exist."""
         if not self.exists():

@@ -43,8 +43,7 @@ def stream_indicators(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         with cached(vehicle_sightings(document_positions(arrivals))) as sightings:
-            hours = merge_sightings(lake, sightings, batch)
-        publish_indicators(lake, hours)
+            publish_indicators(lake, merge_sightings(lake, sightings, batch))
         offer_latest(lake, arrivals)
 
     arriving = lake.bronze.read_stream(pace.max_files_per_batch)

@@ -12,6 +12,7 @@ from kerbline import schemas
 from kerbline.operators import forecasts, matching, shapes, trackers
 from kerbline.operators.line_profiles import line_profile_clusters
 from kerbline.operators.movement import clean_fixes
+from kerbline.toolkit import polylines
 from tests.support import frame, place, position, segment_distance_m, timetable, tuples, utc_text
 
 MONDAY = datetime(2025, 9, 8, 7)
@@ -94,6 +95,17 @@ def test_a_long_run_is_thinned_in_pieces_without_losing_a_fix(spark):
     assert flags == [number in (0, 19, 20, 24) for number in range(25)]
 
 
+def test_thinning_does_not_depend_on_how_runs_are_batched(spark, monkeypatch):
+    monkeypatch.setattr(polylines, "_VERTICES_AT_ONCE", 5)
+    sizes = [7, 1, 3, 2, 12, 4]
+    straight = [([0.01 * n for n in range(size)],) for size in sizes]
+    lines = frame(spark, "degrees array<double>", straight).coalesce(1)
+
+    flags = lines.select(polylines.kept_vertices(lines.degrees, lines.degrees, 100)).collect()
+
+    assert flags == [([n in (0, size - 1) for n in range(size)],) for size in sizes]
+
+
 def test_each_kind_of_faulty_tracker_is_found_and_named(spark):
     faults = ("clock", "frozen", "garbled", "jump", "silent")
     chance, rows = random.Random(1), []

@@ -82,6 +82,19 @@ def test_new_polls_rewrite_only_their_hours_and_count_once(spark, lake):
     assert Path(lake.latest.document_path).read_text("utf-8") == late
 
 
+def test_an_update_renews_the_profile_without_reading_other_months(spark, lake):
+    august = SEVEN - timedelta(weeks=4)
+    drop_file(lake, snapshot_path(august), snapshot(*[position(bus, august) for bus in "123"]))
+    refresh.refresh_lake(lake)
+    for file in Path(lake.summary.path).rglob("*.parquet"):
+        file.write_bytes(b"made-up damage that any read of this month would trip over")
+
+    new = [poll(1, SEVEN, snapshot(position("1", SEVEN)))]
+    refresh.refresh_with_polls(lake, frame(spark, schemas.POLLS, new), retry_delay_s=0)
+
+    assert tuples(lake.period_profile.read(), "frota_media") == [(2.0,)]
+
+
 def test_hours_without_documents_keep_their_positions(spark, lake):
     stored = [position("old", SEVEN), position("old", EIGHT)]
     lake.positions.replace(frame(spark, schemas.POSITIONS, stored))
