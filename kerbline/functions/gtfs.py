@@ -26,6 +26,9 @@ DAY_TYPE_FLAGS = {
     SUNDAY: (0, 0, 0, 0, 0, 0, 1),
 }
 
+# Service times have two-digit hours, so all of them lie below this.
+SERVICE_DAY_S = 100 * HOUR_S
+
 _DECIMAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _SERVICE_TIME = r"^\d\d?:[0-5]\d:[0-5]\d\z"
 

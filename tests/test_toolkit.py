@@ -18,6 +18,7 @@ from kerbline.toolkit.pairing import closest_first, pair_nearest
 from kerbline.toolkit.polylines import fewest_vertices
 from kerbline.toolkit.quantiles import exact_median
 from kerbline.toolkit.sequences import BLOCK, highest, total
+from kerbline.toolkit.sorted_arrays import with_neighbours
 from tests.support import (
     fewest_vertices_by_search,
     frame,
@@ -115,6 +116,17 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch,
     assert join in physical_plan(spark.range(3).join(names, "id"))
 
 
+def test_neighbours_in_sorted_arrays_are_found_at_every_position(spark):
+    arrays = [None, *[list(range(0, 2 * length, 2)) for length in range(9)]]
+    rows = [(array, value) for array in arrays for value in range(-1, 17)]
+
+    found = with_neighbours(frame(spark, "array array<int>, value int", rows), "array", "value", 8)
+
+    for array, value, before, after in found.collect():
+        assert before == max((item for item in array or [] if item <= value), default=None)
+        assert after == min((item for item in array or [] if item > value), default=None)
+
+
 def test_medians_are_exact_for_ties_and_for_middles_in_different_bins(spark):
     chance = random.Random(1)
     groups = {
