@@ -16,7 +16,7 @@ from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.graphs import component_roots
-from kerbline.toolkit.joins import join_null_safe, lookup_table
+from kerbline.toolkit.joins import for_hot_keys, join_null_safe, lookup_table
 from kerbline.toolkit.nearest import shortlist, site_axes
 
 _POINT = ["lat", "lon"]
@@ -43,7 +43,7 @@ def stop_clusters(stops: DataFrame, link_m: float = 50) -> DataFrame:
     leaders = points.groupBy("huddle").agg(
         first["stop_id"].alias("leader"), *[first[name].alias(name) for name in _POINT]
     )
-    members = points.join(leaders.drop(*_POINT), "huddle")
+    members = points.join(for_hot_keys(leaders.drop(*_POINT)), "huddle")
     spots = materialize(members.select("leader", *_POINT).distinct())
 
     # Every stop is in range of its leader, so a linked huddle is led from within twice the range.
@@ -66,7 +66,8 @@ def stop_clusters(stops: DataFrame, link_m: float = 50) -> DataFrame:
         F.avg("lat").alias("centre_lat"),
         F.avg("lon").alias("centre_lon"),
     )
-    return clustered.join(clusters, "cluster_id").select("stop_id", *clusters.columns)
+    described = clustered.join(for_hot_keys(clusters), "cluster_id")
+    return described.select("stop_id", *clusters.columns)
 
 
 def address_stop_access(
@@ -96,7 +97,7 @@ def address_stop_access(
         .agg(F.count_distinct("route_id").alias("n_routes"))
     )
     return (
-        places.join(stops.join(routes, _POINT), _POINT, "left")
+        places.join(for_hot_keys(stops.join(routes, _POINT)), _POINT, "left")
         .fillna({"n_stops": 0, "n_routes": 0})
         .drop(*_POINT)
     )

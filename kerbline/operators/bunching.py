@@ -10,7 +10,7 @@ from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.frames import large_groups
-from kerbline.toolkit.joins import join_where
+from kerbline.toolkit.joins import for_hot_keys, join_where
 
 # A line's fixes at one poll are compared within a single row if they are no more than this.
 SMALL_POLL = 128
@@ -60,7 +60,7 @@ def _flag_on_grid(fixes: DataFrame, max_m: float) -> DataFrame:
     huddle, cell_m = [*_POLL, "huddle"], _CELL_FACTOR * grid.search_cell_m(max_m)
     placed = fixes.withColumn("huddle", grid.huddle_of(point(), max_m))
     huddles = placed.groupBy(*huddle).agg((F.min("prefixo") < F.max("prefixo")).alias("bunched"))
-    placed = materialize(placed.join(huddles, huddle))
+    placed = materialize(placed.join(for_hot_keys(huddles), huddle))
 
     spot = [*_POLL, "prefixo", "lat", "lon"]
     alone = placed.filter("NOT bunched").select(*spot).distinct()

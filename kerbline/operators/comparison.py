@@ -29,11 +29,12 @@ def line_reconciliation(positions: DataFrame, timetable: Timetable) -> DataFrame
             F.count_distinct("dt").alias("n_days"),
         )
     )
+    named = timetable.routes.select("route_id", F.col("route_short_name").alias("cod_linha"))
+    # A union stands in for the outer join, in which Spark could not split a route with many trips.
     listed = (
-        timetable.routes.select("route_id", F.col("route_short_name").alias("cod_linha"))
-        .filter(F.col("cod_linha").isNotNull())
-        .distinct()
-        .join(timetable.trips.select("route_id", "trip_id"), "route_id", "left")
+        timetable.trips.select("route_id", "trip_id")
+        .join(timetable.route_lines, "route_id")
+        .unionByName(named.filter(F.col("cod_linha").isNotNull()), allowMissingColumns=True)
         .groupBy("cod_linha")
         .agg(
             F.count_distinct("route_id").alias("n_routes"),

@@ -11,7 +11,7 @@ from kerbline.operators.schedule import path_segments
 from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
 from kerbline.toolkit.dual_tree import Axis
-from kerbline.toolkit.joins import join_where
+from kerbline.toolkit.joins import for_hot_keys, join_where
 from kerbline.toolkit.nearest import shortlist
 
 # Segments are indexed in pieces of about a kilometre, or longer ones if that would be too many.
@@ -33,7 +33,7 @@ def off_route_fixes(fixes: DataFrame, timetable: Timetable, max_m: float = 200)
     distance = geo.project_on_segment(point(), point("from_"), point("to_")).distance_m
     cell = geo.map_cell(point())
     placed = fixes.select("prefixo", "ts_local", "cod_linha", "lat", "lon").withColumns(cell)
-    passing = _pieces_by_cell(pieces, max_m)
+    passing = for_hot_keys(_pieces_by_cell(pieces, max_m))
     doubtful = join_where(placed, passing, ["cod_linha", *cell], distance <= max_m, "left_anti")
     doubtful = doubtful.drop(*cell)
     east_m = geo.metres_per_degree_east(F.col("lat"))

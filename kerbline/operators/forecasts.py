@@ -21,6 +21,7 @@ from kerbline.operators.fleet import hourly_fleet, on_real_dates
 from kerbline.operators.movement import same_as_previous
 from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize_measuring
+from kerbline.toolkit.joins import for_hot_keys
 from kerbline.toolkit.sequences import with_previous
 
 log = logging.getLogger(__name__)
@@ -109,7 +110,7 @@ def stop_hops(visits: DataFrame, stops: DataFrame) -> DataFrame:
             F.col("arrival_local").cast("date").alias("date"),
         )
     )
-    points = stop_points(stops)
+    points = for_hot_keys(stop_points(stops))
     start, end = (points.toDF(*[end + name for name in points.columns]) for end in ("from_", "to_"))
     located = hops.join(start, "from_stop_id", "left").join(end, "to_stop_id", "left")
     return located.select(
@@ -147,7 +148,7 @@ def predict_travel_time(history: DataFrame, hops: DataFrame) -> DataFrame:
         hops.withColumns(features)
         .join(slowness, slot, "left")
         .join(bands, "band", "left")
-        .join(own, pair, "left")
+        .join(for_hot_keys(own), pair, "left")
         .select(
             *hops.columns,
             F.lit(overall).alias("baseline_s"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.timetable import Timetable
 from kerbline.scratch import materialize
 from kerbline.toolkit.graphs import component_roots, pagerank, settle_labels
+from kerbline.toolkit.joins import for_hot_keys, lookup_table
 from kerbline.toolkit.sequences import highest, lowest
 
 # Trips up to this many calls long are compared stop by stop to find those that run alike.
@@ -20,8 +21,9 @@ def network_components(timetable: Timetable) -> DataFrame:
     """Label each called stop with its island: the stops that some chain of trips joins it to."""
     calls = materialize(timetable.listed_calls.select("trip_id", "stop_id", "route_id"))
     # Tying all stops of a trip to one of them connects the same stops as tying every pair would.
-    anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("dst")).hint("shuffle_hash")
-    roots = component_roots(calls.join(anchors, "trip_id").withColumnRenamed("stop_id", "src"))
+    anchors = for_hot_keys(calls.groupBy("trip_id").agg(F.min("stop_id").alias("dst")))
+    ties = calls.join(anchors.hint("shuffle_hash"), "trip_id")
+    roots = component_roots(ties.withColumnRenamed("stop_id", "src"))
     labelled = materialize(
         calls.select("stop_id", "route_id")
         .distinct()
@@ -31,8 +33,12 @@ def network_components(timetable: Timetable) -> DataFrame:
     components = labelled.groupBy("component_id").agg(
         F.count_distinct("stop_id").alias("n_stops"), F.count_distinct("route_id").alias("n_routes")
     )
-    stops = labelled.select("stop_id", "component_id").distinct()
-    return stops.join(components, "component_id").select("stop_id", *components.columns)
+    return (
+        labelled.select("stop_id", "component_id")
+        .distinct()
+        .join(for_hot_keys(components), "component_id")
+        .select("stop_id", *components.columns)
+    )
 
 
 def stop_importance(timetable: Timetable, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,7 +64,7 @@ def route_overlap(timetable: Timetable, min_shared: int = 3) -> DataFrame:
     served = materialize(timetable.listed_calls.select("route_id", "stop_id").dropna().distinct())
     busiest_first = Window.partitionBy("route_id").orderBy(F.desc("count"), "stop_id")
     hubs = (
-        served.join(served.groupBy("stop_id").count(), "stop_id")
+        served.join(for_hot_keys(served.groupBy("stop_id").count()), "stop_id")
         .withColumn("place", F.row_number().over(busiest_first))
         .filter(F.col("place") < min_shared)
         .groupBy("route_id")
@@ -162,4 +168,4 @@ def _calls_of_unlike_trips(timetable: Timetable) -> DataFrame:
         .groupBy("stop_ids", stands_alone)
         .agg(F.min("trip_id").alias("trip_id"))
     )
-    return calls.join(chosen, "trip_id", "left_semi").drop("call_no")
+    return calls.join(lookup_table(chosen), "trip_id", "left_semi").drop("call_no")

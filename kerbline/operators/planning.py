@@ -16,7 +16,7 @@ from kerbline.functions.measures import headway_minutes
 from kerbline.functions.rows import first_row
 from kerbline.schemas import GTFS, PLAN_KEY
 from kerbline.toolkit.frames import conform, empty_frame
-from kerbline.toolkit.joins import join_null_safe
+from kerbline.toolkit.joins import for_hot_keys, join_null_safe
 
 
 def first_departure(stop_times: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def attach_departure(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Add each trip's first ``departure_time`` and its hour of day ``hh``; null if unknown."""
     return (
         conform(trips, GTFS["trips"])
-        .join(first_departure(stop_times), "trip_id", "left")
+        .join(for_hot_keys(first_departure(stop_times)), "trip_id", "left")
         .withColumn("hh", gtfs_hour(F.col("departure_time")))
     )
 

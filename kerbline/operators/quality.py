@@ -15,6 +15,7 @@ from kerbline.operators import dimensions, planning
 from kerbline.operators.documents import triage
 from kerbline.operators.summary import with_local_time
 from kerbline.operators.timetable import Timetable
+from kerbline.toolkit.joins import for_hot_keys
 
 
 def telemetry_quality(positions: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _stop_time_faults(timetable: Timetable) -> DataFrame:
 def _mark_known(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Add ``known_{key}``, which is null where ``target`` has no row with the same key."""
     known = target.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-    return rows.join(known, key, "left")
+    return rows.join(for_hot_keys(known), key, "left")
 
 
 def _rows_per_id(table: DataFrame, key: str, **faults: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from kerbline.functions.geo import point
 from kerbline.operators import movement
 from kerbline.schemas import LINE_DIRECTION
 from kerbline.scratch import materialize
-from kerbline.toolkit.joins import lookup_table
+from kerbline.toolkit.joins import for_hot_keys, lookup_table
 from kerbline.toolkit.polylines import kept_vertices
 
 # A run of more fixes, or of more than a day, is thinned in pieces that each keep their two ends.
@@ -92,7 +92,7 @@ def _guide_runs(tracks: DataFrame) -> DataFrame:
     )
     unusualness = F.abs(F.col("distance_m") - F.col("typical_m"))
     guides = lookup_table(
-        runs.join(typical, list(LINE_DIRECTION))
+        runs.join(for_hot_keys(typical), list(LINE_DIRECTION))
         .groupBy(*LINE_DIRECTION)
         .agg(F.min(F.struct(unusualness, "prefixo", "start_local", "duration_s")).alias("run"))
         .select("run.prefixo", "run.start_local", "run.duration_s", *LINE_DIRECTION)

@@ -19,6 +19,7 @@ from kerbline.functions.rows import fields_of, first_row
 from kerbline.scratch import materialize
 from kerbline.toolkit import sequences
 from kerbline.toolkit.frames import without_empty_cells
+from kerbline.toolkit.joins import for_hot_keys
 from kerbline.toolkit.sequences import Fold, highest, lowest, total
 
 TRIP_DETAILS = ("route_id", "service_id", "direction_id")
@@ -66,7 +67,7 @@ class Timetable:
             .agg(first_row("listed_s", "stop_id").alias("first"))
             .select("trip_id", "stop_sequence", *fields_of("first", "listed_s", "stop_id"))
             # Both sides grow with the timetable, and most work on calls goes on by trip.
-            .join(self.distinct_trips.hint("shuffle_hash"), "trip_id")
+            .join(for_hot_keys(self.distinct_trips).hint("shuffle_hash"), "trip_id")
         )
 
     @cached_property

@@ -14,7 +14,7 @@ from kerbline.errors import MissingInputError
 from kerbline.scratch import cached
 from kerbline.sources.filesystem import Location
 from kerbline.toolkit.frames import empty_frame
-from kerbline.toolkit.joins import join_null_safe
+from kerbline.toolkit.joins import for_hot_keys, join_null_safe
 
 # A batch that touches more partitions than this is matched by a join instead of by name.
 MAX_NAMED_PARTITIONS = 1_000
@@ -46,7 +46,7 @@ class Touched:
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that lie in these partitions."""
         if self.folders is None:
-            return join_null_safe(rows, self.keys, self.columns, "left_semi")
+            return join_null_safe(rows, for_hot_keys(self.keys), self.columns, "left_semi")
         values = [F.col(name).cast("string") for name in self.columns]
         folder = F.format_string(self._folder_template(), *values)
         return rows.dropna(subset=self.columns).filter(folder.isin(self.folders))

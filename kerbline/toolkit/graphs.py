@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.scratch import StepStore, materialize_measuring
+from kerbline.toolkit.joins import for_hot_keys
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the smallest neighbour of the node that it points at now."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
     return (
-        links.join(onward, "root", "left")
+        links.join(for_hot_keys(onward), "root", "left")
         .groupBy("node", F.coalesce("onward", "root").alias("root"))
         .agg((F.count("onward") > 0).alias("moved"))
     )
@@ -99,7 +100,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     moves = F.col("root") != F.col("smallest")
     attached = F.when(moves, F.col("root")).otherwise(F.col("node"))
     return (
-        links.join(smallest, "node")
+        links.join(for_hot_keys(smallest), "node")
         .groupBy(attached.alias("node"), F.col("smallest").alias("root"))
         .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )

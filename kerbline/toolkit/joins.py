@@ -1,4 +1,4 @@
-"""Joins that ``DataFrame.join`` cannot state by names alone, and size-checked broadcasts."""
+"""Join helpers: size-checked broadcasts, splittable hot keys, null keys and extra conditions."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from kerbline.scratch import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
+
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, to be broadcast only if it measures small enough.
@@ -33,6 +35,16 @@ def hinted_by_size(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
+def for_hot_keys(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows in which one key may be very common.
+
+    Spark splits a hot key over many tasks only if both sides come straight from a shuffle, and it
+    skips the shuffle for a side that is already grouped by the key. A coalesce that merges nothing
+    makes it forget that grouping.
+    """
+    return per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

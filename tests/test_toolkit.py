@@ -116,6 +116,19 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch,
     assert join in physical_plan(spark.range(3).join(names, "id"))
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_with_their_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) key")
+
+    joined = rows.join(joins.for_hot_keys(rows.groupBy("key").count()), "key")
+
+    assert joined.toArrow().num_rows == 50_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_neighbours_in_sorted_arrays_are_found_at_every_position(spark):
     arrays = [None, *[list(range(0, 2 * length, 2)) for length in range(9)]]
     rows = [(array, value) for array in arrays for value in range(-1, 17)]
