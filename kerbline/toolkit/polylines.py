@@ -57,6 +57,9 @@ def fewest_vertices(
     last_of = np.repeat(lasts, np.diff(offsets))
     parent = np.full(lat.size, -1)
     parent[firsts] = firsts
+    # A parked bus permits every shortcut, so the longest is tried before walking them one by one.
+    direct = _fits(lat, lon, firsts, lasts, tolerance_m)
+    parent[lasts[direct]] = firsts[direct]
     frontier = firsts
     while (frontier := frontier[parent[last_of[frontier]] < 0]).size:
         frontier = _take_shortcuts(lat, lon, frontier, last_of, parent, tolerance_m)
@@ -122,7 +125,7 @@ def _fits(
     lat: np.ndarray, lon: np.ndarray, starts: np.ndarray, ends: np.ndarray, tolerance_m: float
 ) -> np.ndarray:
     """Test for each shortcut whether all the vertices that it drops are close enough to it."""
-    n_dropped = ends - starts - 1
+    n_dropped = np.maximum(ends - starts - 1, 0)
     shortcut = np.repeat(np.arange(starts.size), n_dropped)
     dropped = np.arange(shortcut.size) + (ends - np.cumsum(n_dropped))[shortcut]
     tail = _offset_m(lat, lon, dropped, starts[shortcut])

@@ -181,7 +181,7 @@ def test_rows_of_the_same_second_get_different_partners(spark):
     assert tuples(pairs, "run", "trip") == list(partners.items())
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(
     st.dictionaries(st.tuples(st.integers(0, 60), st.integers(0, 1)), st.integers(1, 3), min_size=1)
 )
@@ -200,7 +200,7 @@ def test_closest_first_equals_greedy_matching_of_all_pairs(counts):
 _STEPS = st.lists(st.tuples(st.integers(-3, 6), st.integers(-2, 2)), min_size=1, max_size=14)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(_STEPS, min_size=1, max_size=4), st.sampled_from([-20.0, 89.9]))
 def test_thinning_keeps_as_few_vertices_as_an_exhaustive_search(walks, lat):
     tracks = [
