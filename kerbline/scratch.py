@@ -74,10 +74,10 @@ class StepStore:
         folder = new_folder(spark, label)
         self._paths = (f"{folder}/{step}" for step in itertools.count())
 
-    def save(self, frame: DataFrame) -> DataFrame:
-        """Write ``frame`` and return it as read back."""
+    def save(self, frame: DataFrame, folders: str | None = None) -> DataFrame:
+        """Write ``frame``, optionally in ``folders`` by a column, and return it as read back."""
         path = next(self._paths)
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=folders, compression="zstd")
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     def save_counting(self, frame: DataFrame, flag: str) -> tuple[DataFrame, int]:

@@ -32,6 +32,10 @@ class Location:
         """Spell the path out from the root of its file system, without scheme or host."""
         return self._store.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """Spell the path out as a full URI."""
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
+
     def file_size(self) -> int:
         """Give the size of a file in bytes, or 0 for a folder."""
         status = self._store.getFileStatus(self._path)
@@ -50,7 +54,7 @@ class Location:
         if self.exists():
             raise FileExistsError(self._text)
         self._store.mkdirs(self._path)
-        return self._store.makeQualified(self._path).toUri().toASCIIString()
+        return self.uri()
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.scratch import materialize_measuring
@@ -13,6 +13,7 @@ from kerbline.scratch import materialize_measuring
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
+_SPLIT_DESPITE_SHUFFLE = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -32,9 +33,20 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 def hinted_by_size(rows: DataFrame, size: int) -> DataFrame:
     """Ask for a table to be broadcast if its measured ``size`` allows, and else to be shuffled."""
+    split_hot_keys(rows.sparkSession)
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have the session split a join's hot keys even if an aggregate on the same key follows.
+
+    By default Spark would rather keep the hot key in one task than shuffle once more. A session
+    whose owner has set the option either way is left as it is.
+    """
+    if spark.conf.get(_SPLIT_DESPITE_SHUFFLE, None) is None:
+        spark.conf.set(_SPLIT_DESPITE_SHUFFLE, "true")
+
+
 def for_hot_keys(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own key with rows in which one key may be very common.
 
@@ -42,6 +54,7 @@ def for_hot_keys(per_key: DataFrame) -> DataFrame:
     skips the shuffle for a side that is already grouped by the key. A coalesce that merges nothing
     makes it forget that grouping.
     """
+    split_hot_keys(per_key.sparkSession)
     return per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
