@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,20 +13,25 @@ from kerbline.scratch import new_folder
 from kerbline.sources.filesystem import Location
 
 _ARCHIVE = "kerbline-workers.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, once per application.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there already.
+    A library that was imported from an archive came with ``--py-files`` and is there already.
     """
     package, context = Path(__file__).parent, spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
+            Location(spark, path).write_bytes(_zipped(package))
+            context.addPyFile(Location(spark, path).uri())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
-    Location(spark, path).write_bytes(content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()

@@ -5,6 +5,7 @@ They go through Hadoop, so they work on every store that the session can read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Location:
     """A file or folder on one of the session's file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._text = path
         self._path = self._parse(path)
@@ -41,13 +43,33 @@ class Location:
         status = self._store.getFileStatus(self._path)
         return status.getLen() if status.isFile() else 0
 
+    def children(self) -> list[str]:
+        """Name the files and folders directly in this folder."""
+        return [status.getPath().getName() for status in self._store.listStatus(self._path)]
+
     def write_bytes(self, content: bytes) -> None:
-        """Create or replace one small file."""
-        stream = self._store.create(self._path, True)
+        """Create or replace one small file. Its old content stays until the new is complete."""
+        unfinished = self._parse(self._path.getParent(), f".{uuid.uuid4().hex}.writing")
+        stream = self._store.create(unfinished, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._store, unfinished, self._path, options)
+
+    def merge_into(self, target: str) -> None:
+        """Move this file or folder to ``target``. A file whose place there is taken stays here."""
+        destination = self._parse(target)
+        if not self._store.exists(destination):
+            self._store.mkdirs(destination.getParent())
+            if not self._store.rename(self._path, destination):
+                raise OSError(f"cannot move {self._text} to {target}")
+        elif self._store.getFileStatus(self._path).isDirectory():
+            for child in self.children():
+                Location(self._spark, f"{self._text}/{child}").merge_into(f"{target}/{child}")
 
     def make_folder(self) -> str:
         """Create a folder that must not exist yet, and return its full URI."""

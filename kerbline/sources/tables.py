@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.errors import MissingInputError
-from kerbline.scratch import cached
+from kerbline.scratch import cached, materialize
 from kerbline.sources.filesystem import Location
 from kerbline.toolkit.frames import empty_frame
 from kerbline.toolkit.joins import for_hot_keys, join_null_safe
@@ -97,7 +97,11 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table."""
+        """Replace the whole table. If the rows cannot be computed, the old table stays.
+
+        Spark empties a folder before it computes what goes in, so the rows are staged first.
+        """
+        rows = materialize(rows) if self.exists() else rows
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -128,7 +132,7 @@ class Table:
         if marker.exists() and marker.file_size():
             swap_in()
         stored = self.read_or_empty() if touched is None else self.read_partitions(touched)
-        pending.replace(update(stored))
+        pending._write(update(stored), "overwrite")
         marker.write_bytes(b"unfinished")
         return swap_in()
 

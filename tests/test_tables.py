@@ -10,7 +10,7 @@ from kerbline import scratch
 from kerbline.errors import NoSharedFolderError
 from kerbline.sources import tables
 from kerbline.sources.tables import Table, Touched
-from tests.support import frame, tuples
+from tests.support import data_files, frame, tuples
 
 SCHEMA = "part string, key string, value bigint"
 
@@ -64,6 +64,20 @@ def test_an_upsert_that_died_while_swapping_is_finished_by_the_next(spark, table
     ]
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_failed_replace_leaves_the_old_table(spark, table, adaptive):
+    session, before = spark.newSession(), data_files(table.path)
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    value = "IF(id = 5, raise_error('made-up failure'), id) AS value"
+    failing = session.range(9).selectExpr("'07' AS part", "'a' AS key", value)
+
+    for folders in (table.partition_by, ()):
+        with pytest.raises(Exception, match="made-up failure"):
+            Table(session, table.path, SCHEMA, folders).replace(failing)
+
+    assert before and data_files(table.path) == before
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(scratch.shared_folder(spark))
 
