@@ -18,7 +18,7 @@ from kerbline.functions.gtfs import DAY_COLUMNS, gtfs_date, service_seconds
 from kerbline.functions.rows import fields_of, first_row
 from kerbline.scratch import materialize
 from kerbline.toolkit import sequences
-from kerbline.toolkit.frames import without_empty_cells
+from kerbline.toolkit.frames import large_groups, without_empty_cells
 from kerbline.toolkit.joins import for_hot_keys
 from kerbline.toolkit.sequences import Fold, highest, lowest, total
 
@@ -66,8 +66,8 @@ class Timetable:
             .groupBy("trip_id", "stop_sequence")
             .agg(first_row("listed_s", "stop_id").alias("first"))
             .select("trip_id", "stop_sequence", *fields_of("first", "listed_s", "stop_id"))
-            # Both sides grow with the timetable, and most work on calls goes on by trip.
-            .join(for_hot_keys(self.distinct_trips).hint("shuffle_hash"), "trip_id")
+            # Both sides grow with the timetable, so neither may have to fit in memory.
+            .join(for_hot_keys(self.distinct_trips).hint("merge"), "trip_id")
         )
 
     @cached_property
@@ -128,9 +128,11 @@ class Timetable:
 
     @cached_property
     def has_short_trips(self) -> bool:
-        """Whether the range of stop sequences proves that any one trip fits easily in a task."""
+        """Whether any one trip fits easily in a task. Mostly the range of sequences proves it."""
         low, high = self.stop_times.agg(F.min("stop_sequence"), F.max("stop_sequence")).first()
-        return low is None or high - low < sequences.BLOCK
+        if low is None or high - low < sequences.BLOCK:
+            return True
+        return large_groups(self.usable_stop_times, ["trip_id"], sequences.BLOCK) is None
 
     def along_trips(
         self, calls: DataFrame, folds: Mapping[str, Fold], backwards: bool = False

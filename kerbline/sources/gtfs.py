@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import MissingColumnsError, MissingInputError
 from kerbline.functions.gtfs import DAY_COLUMNS
+from kerbline.sources.csv_records import read_csv
 from kerbline.sources.filesystem import Location
 from kerbline.toolkit.frames import without_empty_cells
 
@@ -18,12 +19,6 @@ INTEGER_COLUMNS = frozenset(
     | set(DAY_COLUMNS)
 )
 
-# A file above this size is worth an extra pass to find out whether many tasks can share it.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
-
-# A quote inside a cell is doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": True, "escape": '"'}
-
 
 @dataclass(frozen=True)
 class GtfsFeed:
@@ -40,8 +35,7 @@ class GtfsFeed:
         """Read a file with the ``required`` columns and any others. Empty cells become null."""
         if not self.has(name):
             raise MissingInputError(f"no GTFS file at {self._file(name)}")
-        reader = self.spark.read.options(**_DIALECT, enforceSchema=False)
-        cells = reader.csv(self._file(name), multiLine=not self._splits_at_line_breaks(name))
+        cells = read_csv(self.spark, self._file(name))
         if missing := [column for column in required if column not in cells.columns]:
             raise MissingColumnsError(f"{self._file(name)} lacks {', '.join(missing)}")
         integers = [column for column in cells.columns if column in INTEGER_COLUMNS]
@@ -51,7 +45,8 @@ class GtfsFeed:
     def write(self, name: str, rows: DataFrame) -> None:
         """Export a table as a GTFS file, keeping quotes, line breaks and outer spaces."""
         rows.write.mode("overwrite").options(
-            **_DIALECT,
+            header=True,
+            escape='"',
             quoteAll=True,
             emptyValue="",
             ignoreLeadingWhiteSpace=False,
@@ -60,10 +55,3 @@ class GtfsFeed:
 
     def _file(self, name: str) -> str:
         return f"{self.path}/{name}.txt"
-
-    def _splits_at_line_breaks(self, name: str) -> bool:
-        """Check that no cell of a large file spans lines, which would tie it to a single task."""
-        if Location(self.spark, self._file(name)).file_size() < LARGE_FILE_BYTES:
-            return False
-        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-        return self.spark.read.text(self._file(name)).filter(leaves_quote_open).isEmpty()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline import Lake, schemas
 from kerbline.errors import MissingColumnsError, MissingInputError
 from kerbline.plans import timetable as jobs
-from kerbline.sources import gtfs
-from tests.support import frame, tuples
+from kerbline.sources.csv_records import read_csv
+from kerbline.toolkit import sequences
+from tests.support import frame, timetable, tuples
 
 TRIPS = """direction_id,trip_id,route_id,service_id
 0,t1,R1,WK
@@ -79,20 +82,39 @@ def test_cells_survive_a_windows_file_with_a_byte_order_mark(lake):
     assert tuples(lake.routes.read()) == [(None, "NA"), ("007", ' a,"b"\\\nc ')]
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_only_if_no_cell_spans_lines(
-    spark, tmp_path, monkeypatch, cell, is_split
-):
-    monkeypatch.setattr(gtfs, "LARGE_FILE_BYTES", 100)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
-    lake = Lake(session, str(tmp_path))
-    write_feed(lake, trips="trip_id,note\n" + f"1,{cell}\n" * 50)
+SHORT_CELLS = {"A": "A", '"a, ""b"""': 'a, "b"', '5" tall': '5" tall', " #\\ ": " #\\ ", "": None}
+SPANNING_CELLS = {'"a\r\nb"': "a\r\nb", '"\n\n1,x\n"""': '\n\n1,x\n"', '"c\n"': "c\n"}
 
-    trips = lake.gtfs.read("trips")
 
-    assert (trips.rdd.getNumPartitions() > 1) == is_split
-    assert tuples(trips) == [("1", cell[1:-1].replace('""', '"'))] * 50
+@pytest.mark.parametrize("cells", [SHORT_CELLS, SHORT_CELLS | SPANNING_CELLS])
+@pytest.mark.parametrize("n_rows", [40, 12_000])
+def test_a_file_gives_the_same_cells_at_any_size(spark, tmp_path, cells, n_rows):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 9_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    written = chance.choices(list(cells), k=n_rows)
+    endings = chance.choices(["\n", "\r\n", "\r\n \r\n"], k=n_rows)
+    body = "".join(f"{n},{cell}{end}" for n, (cell, end) in enumerate(zip(written, endings)))
+    (tmp_path / "trips.txt").write_bytes(f"trip_id,note\n{body}".encode())
+
+    trips = read_csv(session, str(tmp_path / "trips.txt"))
+
+    assert tuples(trips) == sorted((str(n), cells[cell]) for n, cell in enumerate(written))
+    if len(body) > 9_000:
+        shares = trips.groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in shares.collect()) < n_rows / 4
+
+
+def test_calls_per_trip_decide_how_a_timetable_is_ordered_but_not_the_result(spark, monkeypatch):
+    stop_times = [("t", "07:00:00", "a", 1), ("t", None, "b", 2), ("t", "07:10:00", "c", 100_000)]
+    short, long = (timetable(spark, trips=[("t",)], stop_times=stop_times) for _ in range(2))
+    assert short.has_short_trips
+
+    monkeypatch.setattr(sequences, "BLOCK", 2)
+
+    assert not long.has_short_trips
+    for calls in (short.calls, long.calls):
+        assert tuples(calls, "call_no", "departure_s") == [(1, 25_200), (2, 25_500), (3, 25_800)]
 
 
 def test_stops_are_counted_and_each_coordinate_is_looked_up_once(spark, lake):
