@@ -39,6 +39,8 @@ _JOBS = {
     "check-timetable": timetable.check_timetable,
 }
 
+_DATED_JOBS = {"close-day": merges.close_day, "retire": landing.retire_bronze}
+
 _STREAMS = {
     "polls": lake_streams.stream_polls,
     "positions": lake_streams.stream_positions,
@@ -99,8 +101,9 @@ def _parser() -> argparse.ArgumentParser:
         on_lake(name, _run_job, job)
     geocode = on_lake("addresses", _geocode, timetable.geocode_stops)
     geocode.add_argument("gazetteer", help="Parquet table of known places")
-    close = on_lake("close-day", _close_day, merges.close_day)
-    close.add_argument("date", type=datetime.date.fromisoformat, help="as yyyy-MM-dd")
+    for name, job in _DATED_JOBS.items():
+        dated = on_lake(name, _run_dated_job, job)
+        dated.add_argument("date", type=datetime.date.fromisoformat, help="as yyyy-MM-dd")
 
     stream = on_lake("stream", _stream, _stream)
     stream.add_argument("table", choices=_STREAMS)
@@ -149,8 +152,8 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> dict:
     return timetable.geocode_stops(_lake(spark, args), gazetteer)
 
 
-def _close_day(spark: SparkSession, args: argparse.Namespace) -> dict:
-    return merges.close_day(_lake(spark, args), args.date)
+def _run_dated_job(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return _DATED_JOBS[args.command](_lake(spark, args), args.date)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:

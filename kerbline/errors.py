@@ -21,5 +21,9 @@ class ArchiveMismatchError(KerblineError):
     """The archive does not give back a document exactly as bronze holds it."""
 
 
+class UnmergeableSummaryError(KerblineError):
+    """The buses behind an hour of the summary are unknown, so no others can be added to them."""
+
+
 class NoSharedFolderError(KerblineError):
     """The cluster names no folder in which executors can share intermediate results."""

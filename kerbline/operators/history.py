@@ -16,7 +16,7 @@ _SIGNS = ("letreiro_origem", "letreiro_destino")
 
 def vehicle_registry(positions: DataFrame, batch: int) -> DataFrame:
     """List each bus of a batch with its first and last sighting and its state at the last one."""
-    return _combine_entries(
+    return combine_registries(
         timed_reports(positions).withColumns(
             {
                 "first_seen": F.col("ts_local"),
@@ -29,17 +29,21 @@ def vehicle_registry(positions: DataFrame, batch: int) -> DataFrame:
     )
 
 
-def merge_registries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold the registry of a later batch into the stored one.
-
-    A stale report never replaces a later state, and a bus that already includes the batch is not
-    counted again.
-    """
-    applied = stored.select("prefixo", F.col("last_batch").alias("applied_batch"))
-    unseen = new.join(applied, "prefixo", "left").filter(
-        F.isnull("applied_batch") | (F.col("applied_batch") < F.col("last_batch"))
+def combine_registries(entries: DataFrame) -> DataFrame:
+    """Fold entries of any batches into one per bus. No stale report replaces a later state."""
+    latest = first_row("age", *_CURRENT_STATE)
+    return (
+        entries.withColumn("age", -epoch_seconds(F.col("last_seen")))
+        .groupBy("prefixo")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_reports").alias("n_reports"),
+            *[latest[name].alias(name) for name in _CURRENT_STATE],
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
+        )
     )
-    return _combine_entries(stored.unionByName(unseen.drop("applied_batch")))
 
 
 def with_change(rows: DataFrame, batch: int) -> DataFrame:
@@ -76,19 +80,3 @@ def line_sign_history(positions: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("valid_from").over(line.orderBy("version")))
         .select(*LINE_DIRECTION, "version", "signs.*", "valid_from", "valid_to", "n_days")
     )
-
-
-def _combine_entries(entries: DataFrame) -> DataFrame:
-    latest = first_row("age", *_CURRENT_STATE)
-    return (
-        entries.withColumn("age", -epoch_seconds(F.col("last_seen")))
-        .groupBy("prefixo")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_reports").alias("n_reports"),
-            *[latest[name].alias(name) for name in _CURRENT_STATE],
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )

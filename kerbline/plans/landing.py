@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from typing import NamedTuple
 
@@ -78,12 +79,20 @@ def compact_bronze(lake: Lake) -> Report:
 
 
 def restore_bronze(lake: Lake) -> Report:
-    """Rebuild a lost bronze folder from the archive, one file per document as it was collected."""
-    archived = lake.archive.read()
-    restored = lake.bronze.unpack(archived)
-    if refused := archived.count() - restored:
-        log.warning("%d documents have unsafe paths and stay in the archive only", refused)
-    return report("restore bronze", restored=restored, refused=refused)
+    """Rebuild a lost bronze folder from the archive, one file per document, or finish doing so."""
+    counts = lake.bronze.unpack(lake.archive.read())
+    if counts["refused"]:
+        log.warning("%d documents have unsafe or taken paths and stay archived", counts["refused"])
+    return report("restore bronze", **counts)
+
+
+def retire_bronze(lake: Lake, before: datetime.date) -> Report:
+    """Move the days before a date out of the folder that streams list for every batch.
+
+    Batch jobs still read them, and files that come late for such a day are still streamed. Retire
+    only days that all streams have passed, and not while a batch job is reading bronze.
+    """
+    return report("retire bronze", days=lake.bronze.retire(before))
 
 
 def _fingerprints(raw: DataFrame) -> DataFrame:

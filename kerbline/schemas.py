@@ -66,6 +66,7 @@ MONTHLY_PROFILE_SUMS = (
     "sum_frota_ativa double, sum_registros_por_veiculo double, sum_duracao_operacao_min double, "
     "n_frota_ativa bigint, n_registros_por_veiculo bigint, n_duracao_operacao_min bigint"
 )
+DAILY_PROFILE_SUMS = f"{MONTHLY_PROFILE_SUMS}, dt string"
 
 # Upserted tables remember the first and the last batch that contributed to each row.
 _BATCH_RANGE = "first_batch bigint, last_batch bigint"

@@ -7,19 +7,19 @@ Two kinds of file can lie side by side in it, and both are read as the same tabl
   Jobs write these, because millions of tiny files are slow to list and to open. A pack lies in the
   folder of its hour, or in ``mixed/`` if it spans several.
 
-Spark's file sources pass over loose files that have no bytes; a pack keeps such documents.
+Old days can be *retired* to a folder beside it, which batch jobs still read but streams do not
+watch.
 """
 
 from __future__ import annotations
 
-import posixpath
+import datetime
 import re
-from collections.abc import Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,14 +27,20 @@ from kerbline import schemas
 from kerbline.errors import MissingInputError
 from kerbline.functions.clock import instant_to_local
 from kerbline.functions.paths import path_partitions
+from kerbline.scratch import materialize_measuring
 from kerbline.sources.filesystem import Location
-from kerbline.sources.tables import Table, Touched
+from kerbline.sources.loose_files import LooseFiles
+from kerbline.sources.tables import MAX_NAMED_PARTITIONS, Table, Touched
 from kerbline.toolkit.frames import conform
 from kerbline.toolkit.joins import join_null_safe
 
-_LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_PACK_ENDING = ".parquet"
+_STREAMED_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ORIGINS = (
+    "name string, file_path string, modified_at timestamp_ntz, poll_id bigint, feed string, "
+    "dt string, hh string"
+)
 _MIXED = "mixed"
+_BEFORE_JSON_ENDING = r"(?s)\A.*?(?=(?:\.json)?\z)"
 _EMPTY_OR_DOTTED_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
 
 # A document can be megabytes long, and Spark decodes up to 4,096 rows of a row group at once.
@@ -70,91 +76,162 @@ class Bronze:
         """The folder for packs with documents of any hours."""
         return f"{self.path}/{_MIXED}"
 
+    @property
+    def retired_path(self) -> str:
+        """The folder for the days that streams no longer watch."""
+        return f"{self.path}.retired"
+
     def exists(self) -> bool:
         """Tell whether the folder is there."""
         return Location(self.spark, self.path).exists()
 
     def read(self, hours: Touched | None = None) -> DataFrame:
-        """Read every document, or open only the files that can hold those of some hours."""
+        """Read every document, or list and open only the folders that hold those of some hours.
+
+        Loose files that lie inside the folder of another hour are found for their own hour only
+        once :meth:`record_strays` has seen their folder.
+        """
         self._require()
-        loose = self._loose_documents(self.spark.read)
-        if hours is None:
-            return loose.unionByName(self._packed_documents(self.spark.read, self.path))
-        return hours.restrict(loose).unionByName(self._packed_hours(hours))
+        documents = reduce(DataFrame.unionByName, self._loose(hours), self._packed(hours))
+        return documents if hours is None else hours.restrict(documents)
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
-        """Follow the folder as files arrive. Each path is read once, so files must be complete."""
+        """Follow the folder as files arrive. Each path is read once, so files must be complete.
+
+        Unlike :meth:`read`, this uses Spark's file source, which passes over loose files that are
+        empty or have a step in their path that starts with ``_`` or ``.``.
+        """
         self._require()
 
         def reader() -> DataStreamReader:
             return self.spark.readStream.options(**stream_options(max_files_per_batch))
 
-        loose = self._loose_documents(reader().option("pathGlobFilter", "*.json"))
-        return loose.unionByName(self._packed_documents(reader(), self.path))
+        files = reader().options(pathGlobFilter="*.json", recursiveFileLookup=True)
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        root = re.escape(Location(self.spark, self.path).absolute_path().rstrip("/"))
+        loose = files.load(self.path, "binaryFile", _STREAMED_FILES).select(
+            F.regexp_replace(location, rf"^[^/]*(?://[^/]*)?{root}/", "").alias("name"),
+            F.col("modificationTime").alias("modified"),
+            "content",
+        )
+        return self._as_documents(loose).unionByName(_read_packs(reader(), [self.path]))
 
     def add(self, documents: DataFrame, hours: Touched | None = None) -> int:
-        """Pack the documents that are not packed here yet, and return how many those were.
+        """Pack the documents that are not packed or restored here yet, and return their number.
 
         A caller that already knows the documents' ``hours`` can save a pass by giving them.
         """
         rows = _with_hour(conform(documents, schemas.PACKED_DOCUMENTS))
         if self.exists():
-            stored = self._packed_hours(hours or Touched(rows, schemas.HOUR))
-            rows = join_null_safe(rows, stored, _IDENTITY, "left_anti")
+            hours = hours or Touched(rows, schemas.HOUR)
+            for stored in (self._packed(hours), self._origins.read_partitions(hours)):
+                rows = join_null_safe(rows, hours.restrict(stored), _IDENTITY, "left_anti")
         return Table(self.spark, self.path, partition_by=schemas.HOUR).append(rows, **_PACK_FORMAT)
 
-    def unpack(self, documents: DataFrame) -> int:
-        """Write documents as loose files into this new folder, and return how many were written.
+    def unpack(self, documents: DataFrame) -> dict[str, int]:
+        """Write the documents that no pack here holds as loose files. It is safe to run again.
 
-        Spark cannot name the files that it writes, so each task writes its share through Arrow's
-        file systems. The files are dated now rather than at their first arrival. A document whose
-        path could lead out of the folder is not written.
+        A landed poll gets its id in its name, so that polls of one second keep a file each. What a
+        file cannot hold, its true path, arrival time and poll, goes to a table that readers
+        consult. A document is ``refused`` if its path could lead out of the folder or another file
+        has it.
         """
-        root_uri = Location(self.spark, self.path).make_folder()
+        if self.exists():
+            documents = join_null_safe(documents, self._packed(), _IDENTITY, "left_anti")
+        else:
+            Location(self.spark, self.path).make_folder()
+        twin = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("modified_at", "payload"))
+        marks = F.concat_ws(
+            "",
+            F.concat(F.lit("~poll"), F.col("poll_id").cast("string")),
+            F.when(twin > 1, F.format_string("~%d", twin)),
+        )
+        name = F.regexp_replace("file_path", _BEFORE_JSON_ENDING, F.concat(F.lit("$0"), marks))
+        safe = documents.filter(~F.col("file_path").rlike(_EMPTY_OR_DOTTED_STEP))
+        files = safe.withColumns({"name": name, "content": F.col("payload").cast("binary")})
+        written, counts = materialize_measuring(
+            LooseFiles.below(self.spark, self.path).write(files.drop("payload")),
+            restored=F.count_if("stored"),
+        )
+        self._origins.replace(conform(written.filter("stored"), _ORIGINS))
+        return {**counts, "refused": documents.count() - counts["restored"]}
+
+    def record_strays(self) -> None:
+        """Remember the folders, other than their own, in which loose files of an hour lie."""
+        if loose := self._loose():
+            folder = F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder")
+            folders = reduce(DataFrame.unionByName, loose).select(folder, *schemas.HOUR).dropna()
+            is_stray = F.col("folder") != F.format_string("dt=%s/hh=%s", *schemas.HOUR)
+            self._strays.replace(folders.filter(is_stray).distinct())
+
+    def retire(self, before: datetime.date) -> int:
+        """Move the folders of earlier days out of the streams' sight, and return their number."""
+        days = [
+            name
+            for name in Location(self.spark, self.path).children()
+            if re.fullmatch(r"dt=\d{4}-\d\d-\d\d", name) and name < f"dt={before.isoformat()}"
+        ]
+        for day in days:
+            Location(self.spark, f"{self.path}/{day}").merge_into(f"{self.retired_path}/{day}")
+        return len(days)
 
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = FileSystem.from_uri(root_uri)
-            for batch in batches:
-                for path, content in zip(*batch.to_pydict().values()):
-                    store.create_dir(posixpath.dirname(f"{root}/{path}"))
-                    with store.open_output_stream(f"{root}/{path}", compression=None) as file:
-                        file.write(content)
-                yield pa.record_batch({"files": [batch.num_rows]})
+    @property
+    def _origins(self) -> Table:
+        return Table(self.spark, f"{self.path}.restored", _ORIGINS, schemas.HOUR)
 
-        safe = documents.filter(~F.col("file_path").rlike(_EMPTY_OR_DOTTED_STEP))
-        contents = safe.select("file_path", F.col("payload").cast("binary"))
-        return contents.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+    @property
+    def _strays(self) -> Table:
+        return Table(self.spark, f"{self.path}.strays", "folder string, dt string, hh string")
 
     def _require(self) -> None:
         if not self.exists():
             raise MissingInputError(f"no bronze folder at {self.path}")
 
-    def _loose_documents(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("binaryFile").schema(_LOOSE_FILES)
-        files = reader.option("recursiveFileLookup", True).load(self.path)
-        # Filters on the metadata column prune files before they are opened. It holds a URL.
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        root = re.escape(Location(self.spark, self.path).absolute_path().rstrip("/"))
-        documents = files.filter(~F.col("_metadata.file_name").endswith(_PACK_ENDING)).select(
-            F.regexp_replace(location, rf"^[^/]*(?://[^/]*)?{root}/", "").alias("file_path"),
-            instant_to_local(F.col("modificationTime")).alias("modified_at"),
+    def _roots(self) -> list[str]:
+        return [p for p in (self.path, self.retired_path) if Location(self.spark, p).exists()]
+
+    def _loose(self, hours: Touched | None = None) -> list[DataFrame]:
+        """Read the loose documents of at least these hours, from each root that has any."""
+        limits = {}
+        if hours is not None and hours.folders is not None:
+            strays = hours.restrict(self._strays.read_or_empty()).take(MAX_NAMED_PARTITIONS + 1)
+            if len(strays) <= MAX_NAMED_PARTITIONS:
+                enters = partial(_may_lead_to, frozenset(hours.folders))
+                limits = {"enters": enters, "also": [row.folder for row in strays]}
+        found = (LooseFiles.below(self.spark, r).read(self.spark, **limits) for r in self._roots())
+        return [self._as_documents(files, hours) for files in found if files is not None]
+
+    def _as_documents(self, files: DataFrame, hours: Touched | None = None) -> DataFrame:
+        origins = self._origins.read_partitions(hours) if hours else self._origins.read_or_empty()
+        documents = files.join(origins, "name", "left").select(
+            F.coalesce("file_path", "name").alias("file_path"),
+            F.coalesce("modified_at", instant_to_local(F.col("modified"))).alias("modified_at"),
             F.col("content").cast("string").alias("payload"),
-            F.lit(None).cast("bigint").alias("poll_id"),
-            F.lit(None).cast("string").alias("feed"),
+            "poll_id",
+            "feed",
         )
         return _with_hour(documents)
 
-    def _packed_documents(
-        self, reader: DataFrameReader | DataStreamReader, *folders: str
-    ) -> DataFrame:
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{_PACK_ENDING}")
-        return _with_hour(reader.schema(schemas.PACKED_DOCUMENTS).parquet(*folders))
-
-    def _packed_hours(self, hours: Touched) -> DataFrame:
-        if hours.folders is None:
-            return hours.restrict(self._packed_documents(self.spark.read, self.path))
-        present = Location(self.spark, self.path).existing([_MIXED, *hours.folders])
-        return hours.restrict(self._packed_documents(self.spark.read, *present))
+    def _packed(self, hours: Touched | None = None) -> DataFrame:
+        """Read the packed documents of at least these hours."""
+        folders = self._roots()
+        if hours is not None and hours.folders is not None:
+            named = [_MIXED, *hours.folders]
+            folders = [f for root in folders for f in Location(self.spark, root).existing(named)]
+        return _read_packs(self.spark.read, folders)
+
+
+def _read_packs(reader: DataFrameReader | DataStreamReader, folders: list[str]) -> DataFrame:
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return _with_hour(reader.schema(schemas.PACKED_DOCUMENTS).parquet(*folders))
+
+
+def _may_lead_to(hour_folders: Collection[str], folder: str) -> bool:
+    """Tell whether the date and hour that a folder names so far agree with one of some hours."""
+    named = {step[:3]: step for step in folder.split("/")}
+    if "dt=" in named and "hh=" in named:
+        return f"{named['dt=']}/{named['hh=']}" in hour_folders
+    return "dt=" not in named or any(hour.startswith(f"{named['dt=']}/") for hour in hour_folders)
 
 
 def _with_hour(documents: DataFrame) -> DataFrame:

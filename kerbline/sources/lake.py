@@ -51,6 +51,12 @@ class Lake:
             f"{schemas.SIGHTINGS}, batch bigint",
             (*schemas.HOUR, "batch"),
         )
+        self.daily_profile_sums = Table(
+            spark,
+            f"{silver}_refinado/perfil_somas_diarias",
+            schemas.DAILY_PROFILE_SUMS,
+            ("month", "dt"),
+        )
         self.profile_sums = Table(
             spark, f"{silver}_refinado/perfil_somas", schemas.MONTHLY_PROFILE_SUMS, ("month",)
         )
@@ -60,6 +66,12 @@ class Lake:
         self.vehicle_registry = Table(
             spark, f"{silver}_refinado/cadastro_veiculos", schemas.VEHICLE_REGISTRY
         )
+        self.registry_batches = Table(
+            spark,
+            f"{silver}_refinado/cadastro_veiculos_lotes",
+            schemas.VEHICLE_REGISTRY,
+            ("last_batch",),
+        )
         self.fleet_sketches = Table(
             spark, f"{silver}_refinado/frota_diaria", schemas.FLEET_SKETCHES, ("dt",)
         )

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from kerbline import Lake, schemas
-from kerbline.errors import ArchiveMismatchError, MissingInputError, NoSnapshotError
+from kerbline.errors import (
+    ArchiveMismatchError,
+    MissingInputError,
+    NoSnapshotError,
+    UnmergeableSummaryError,
+)
 from kerbline.operators import history
 from kerbline.operators.collection import landed_polls
 from kerbline.operators.summary import hourly_summary
 from kerbline.plans import landing, merges, refresh
+from kerbline.sources import loose_files
 from tests.support import data_files, frame, position, snapshot, snapshot_path, tuples
 
 SEVEN = datetime(2025, 9, 10, 7, 10)
@@ -82,17 +88,60 @@ def test_new_polls_rewrite_only_their_hours_and_count_once(spark, lake):
     assert Path(lake.latest.document_path).read_text("utf-8") == late
 
 
-def test_an_update_renews_the_profile_without_reading_other_months(spark, lake):
-    august = SEVEN - timedelta(weeks=4)
-    drop_file(lake, snapshot_path(august), snapshot(*[position(bus, august) for bus in "123"]))
+def test_an_update_renews_the_profile_without_reading_other_days(spark, lake):
+    for earlier in (SEVEN - timedelta(weeks=4), SEVEN - timedelta(days=1)):
+        drop_file(lake, snapshot_path(earlier), snapshot(*[position(n, earlier) for n in "1234"]))
     refresh.refresh_lake(lake)
-    for file in Path(lake.summary.path).rglob("*.parquet"):
-        file.write_bytes(b"made-up damage that any read of this month would trip over")
+    for folder in (lake.summary.path, f"{lake.daily_profile_sums.path}/month=2025-08"):
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_bytes(b"made-up damage that any read would trip over")
 
     new = [poll(1, SEVEN, snapshot(position("1", SEVEN)))]
     refresh.refresh_with_polls(lake, frame(spark, schemas.POLLS, new), retry_delay_s=0)
 
-    assert tuples(lake.period_profile.read(), "frota_media") == [(2.0,)]
+    assert tuples(lake.period_profile.read(), "frota_media") == [(3.0,)]
+
+
+def test_an_update_lists_no_other_hour_yet_finds_stray_and_retired_files(spark, lake, monkeypatch):
+    nested = "dt=2025-09-01/hh=01/dt=2025-09-10/hh=07"
+    drop_file(lake, f"{nested}/copy.json", snapshot(position("nested", SEVEN)))
+    for time in (SEVEN, EIGHT, SEVEN + timedelta(days=1)):
+        drop_file(lake, snapshot_path(time), snapshot(position("usual", time)))
+    refresh.build_positions(lake)
+    for feed in ("late", "later"):
+        assert landing.retire_bronze(lake, before=date(2025, 9, 11))["days"] > 0
+        assert len(list(Path(lake.bronze.path).rglob("*.json"))) == 1
+        drop_file(lake, snapshot_path(SEVEN, feed), snapshot(position(feed, SEVEN)))
+    drop_file(lake, f"resent/{snapshot_path(SEVEN)}", snapshot(position("resent", SEVEN)))
+    listed, entries = set(), loose_files.LooseFiles._entries
+    monkeypatch.setattr(
+        loose_files.LooseFiles, "_entries", lambda own, name: listed.add(name) or entries(own, name)
+    )
+
+    polls = frame(spark, schemas.POLLS, [poll(1, SEVEN, snapshot(position("polled", SEVEN)))])
+    counts = refresh.build_positions(lake, landing.land_polls(lake, polls).hours)
+
+    assert counts["ok"] == counts["rows_written"] == 6
+    own_hour = {"", "dt=2025-09-10", "dt=2025-09-10/hh=07"}
+    assert listed == {nested, *own_hour, *[f"resent/{name}".rstrip("/") for name in own_hour]}
+
+
+@pytest.mark.parametrize("listed_at_once", [20_000, 10])
+def test_loose_files_give_what_packs_give(spark, data_root, tmp_path, monkeypatch, listed_at_once):
+    monkeypatch.setattr(loose_files, "MAX_FILES_LISTED_AT_ONCE", listed_at_once)
+    documents = tuples(spark.read.parquet(str(data_root / "sf0.001/snapshot_files.parquet")))
+    payload, last = snapshot(position("1", SEVEN)), datetime(2030, 1, 1)
+    hidden = ["dt=1/hh=2/_copy.json", "dt=1/hh=2/.copy.json", "_resent/dt=1/hh=2/a.json"]
+    documents += [(snapshot_path(SEVEN), last, ""), *[(path, SEVEN, payload) for path in hidden]]
+    loose, packed = (Lake(spark, str(tmp_path / name)) for name in ("loose", "packed"))
+    packed.bronze.add(frame(spark, schemas.DOCUMENTS, documents))
+    for path, arrived, text in documents:
+        drop_file(loose, path, text, arrived)
+
+    assert refresh.build_positions(loose) == refresh.build_positions(packed)
+    assert tuples(loose.positions.read()) == tuples(packed.positions.read())
+    refresh.publish_latest(loose)
+    assert tuples(loose.latest.read(), "modified_at", "payload") == [(last, "")]
 
 
 def test_hours_without_documents_keep_their_positions(spark, lake):
@@ -251,8 +300,58 @@ def test_restoring_writes_exact_files_but_never_over_or_outside_bronze(spark, la
     assert not list(Path(lake.root).rglob("outside.json"))
     for path, _, payload in documents:
         assert Path(lake.bronze.path, path).read_bytes() == payload.encode()
-    with pytest.raises(FileExistsError):
-        landing.restore_bronze(lake)
+
+    drop_file(lake, "empty.json.gz", "changed since")
+    assert landing.restore_bronze(lake) == {"restored": 1, "refused": 2}
+    assert Path(lake.bronze.path, "empty.json.gz").read_text() == "changed since"
+
+
+def test_a_resumed_restore_keeps_polls_of_one_second_and_their_origin(spark, lake, tmp_path):
+    polls = frame(spark, schemas.POLLS, [poll(1, EIGHT, "{}"), poll(2, EIGHT, "null")])
+    landing.land_polls(lake, polls)
+    drop_file(lake, snapshot_path(SEVEN), "{}", arrived=EIGHT + timedelta(hours=1))
+    landing.compact_bronze(lake)
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    rebuilt.archive = lake.archive
+    # An earlier attempt got as far as writing one file.
+    drop_file(rebuilt, snapshot_path(SEVEN), "{}", arrived=SEVEN)
+
+    assert landing.restore_bronze(rebuilt) == {"restored": 3, "refused": 0}
+    assert len(list(Path(rebuilt.bronze.path).rglob("*.json"))) == 3
+    assert tuples(rebuilt.bronze.read()) == tuples(lake.bronze.read())
+    assert landing.land_polls(rebuilt, polls).counts["landed"] == 0
+    refresh.publish_latest(rebuilt)
+    assert tuples(rebuilt.latest.read(), "file_path") == [(snapshot_path(SEVEN),)]
+
+
+def test_days_can_be_closed_in_any_order_and_again(spark, lake):
+    first, second = SEVEN - timedelta(days=2), SEVEN - timedelta(days=1)
+    for time, reports in ((second, 1), (first, 1), (first, 3)):
+        rows = [position("1", time, cod_linha=f"L{time.day}")] * reports
+        lake.positions.replace_partitions(frame(spark, schemas.POSITIONS, rows))
+        merges.close_day(lake, time.date())
+
+    registry = lake.vehicle_registry.read().drop("first_batch", "last_batch")
+    assert tuples(registry) == [("1", first, second, 4, "L9", 1, True)]
+
+
+def test_a_merge_adds_to_a_refreshed_hour_or_refuses(spark, lake):
+    stored = [*[position(bus, SEVEN) for bus in "123"], position("9", EIGHT, cod_linha="L9")]
+    lake.positions.replace(frame(spark, schemas.POSITIONS, stored))
+    refresh.build_summary(lake)
+    new = frame(spark, schemas.POSITIONS, [position("3", SEVEN), position("4", SEVEN)])
+
+    for _ in range(2):
+        merges.merge_period_profile(lake, new, 0)
+
+    profile = history.with_change(lake.merged_profile.read(), 0)
+    assert tuples(profile, "cod_linha", "frota_media", "intensidade_media", "change") == [
+        ("L1", 4.0, 1.25, "updated"),
+        ("L9", 1.0, 1.0, "unchanged"),
+    ]
+    lake.positions.replace(new)
+    with pytest.raises(UnmergeableSummaryError):
+        merges.merge_period_profile(lake, frame(spark, schemas.POSITIONS, stored[3:]), 1)
 
 
 @pytest.fixture
