@@ -32,7 +32,7 @@ _RATES = {
 
 @dataclass(frozen=True)
 class Shape:
-    """The ``width`` of the model, the tokens of a ``context`` window, and the ``stride`` of windows.
+    """The model's ``width``, the tokens of a ``context`` window, and the ``stride`` of windows.
 
     A window predicts only its last ``stride`` tokens. Those before are overlap, which the previous
     window has predicted.

@@ -1,6 +1,6 @@
 """Near-duplicate vectors by cross-polytope hashing.
 
-A vector is rotated pseudo-randomly, by three rounds of sign flips and fast Hadamard transforms, and
+A vector is rotated pseudo-randomly, by three passes of sign flips and fast Hadamard transforms, and
 hashed to its nearest signed axis. It also probes the buckets that it missed most narrowly (Andoni
 et al., "Practical and Optimal LSH for Angular Distance", 2015). Bucket mates are then compared by
 their exact cosine, so no link is ever false.
@@ -22,7 +22,7 @@ from kerbline.llm.linking import BLOCK_NODES, digest_of, fold_copies, link_class
 from kerbline.llm.texts import sized_slices
 
 _MIN_AXES = 64
-_ROUNDS = 3
+_PASSES = 3
 _TRIAL_PAIRS = 2_000
 
 
@@ -83,7 +83,7 @@ class CrossPolytope:
     def buckets(self, rows: np.ndarray, table: int) -> np.ndarray:
         """Give the keys that each unit row probes in one table, its own bucket first."""
         random = np.random.default_rng([self.seed, table])
-        flips = random.choice(np.float32([-1, 1]), (self.hashes, _ROUNDS, rows.shape[1], 1))
+        flips = random.choice(np.float32([-1, 1]), (self.hashes, _PASSES, rows.shape[1], 1))
         keys = scramble(np.full((len(rows), 1), table + 1, np.uint64))
         costs = np.zeros(keys.shape, np.float32)
         for rotation in flips:

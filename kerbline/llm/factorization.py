@@ -13,8 +13,8 @@ from kerbline.llm.arrays import offsets_of, ranges
 class Training:
     """The ``rank`` of the factors and the settings of proximal AdaGrad.
 
-    ``sparsity`` is the L1 penalty of a weight and ``decay`` the L2 penalty of a factor, both against
-    the summed log loss of all examples.
+    ``sparsity`` is the L1 penalty of a weight and ``decay`` the L2 penalty of a factor, both
+    against the summed log loss of all examples.
     """
 
     rank: int = 4

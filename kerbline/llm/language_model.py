@@ -56,7 +56,7 @@ class LanguageModel:
     def train(
         cls, texts: DataFrame, subwords: Subwords, shape: Shape, schedule: Schedule
     ) -> LanguageModel:
-        """Learn from all ``texts``, which have ``ids``, ``n_ids``, a hash ``order`` and a ``stage``."""
+        """Learn from all ``texts``: their ``ids``, ``n_ids``, hash ``order`` and ``stage``."""
         tree = SoftmaxTree.from_counts(_count_ids(texts, subwords.size, subwords.dtype))
         model = cls(shape, tree, AttentionModel(shape, tree).vector, subwords.dtype)
         sizes = texts.groupBy("stage").agg(F.sum(F.col("n_ids") + 1))

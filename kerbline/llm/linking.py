@@ -75,7 +75,7 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 
 
 def of_nodes(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Join each node among ``items`` with one of the ``rows`` that have its ``id`` and ``digest``."""
+    """Join each node among ``items`` with one of the ``rows`` of its ``id`` and ``digest``."""
     keys = ["id", "digest"]
     return rows.join(items.filter("id = node").hint("merge"), keys).dropDuplicates(keys)
 

@@ -30,7 +30,7 @@ def words_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored ``postings``: each ``term`` with its ``position`` in the input row numbered ``doc``."""
+    """Stored ``postings``: each ``term`` with its ``position`` in input row number ``doc``."""
 
     postings: DataFrame
 
@@ -59,9 +59,9 @@ class PhraseIndex:
     def find(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find every occurrence of ``phrases``, which have a unique ``phrase`` id and ``words``.
 
-        The rarest word of a phrase fixes where an occurrence would ``start``. It is a match if every
-        word stands at most ``slop`` places from where it belongs, and ``exact`` if all stand in
-        place. Gives ``doc``, ``phrase``, ``start``, ``length`` and ``exact``.
+        The rarest word of a phrase fixes where an occurrence would ``start``. It is a match if
+        every word stands at most ``slop`` places from where it belongs, and ``exact`` if all stand
+        in place. Gives ``doc``, ``phrase``, ``start``, ``length`` and ``exact``.
 
         The lists of the two rarest words are intersected first. The long lists of common words
         are then needed only for the documents that are left.

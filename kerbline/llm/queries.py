@@ -51,7 +51,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in benchmark passages, and the items that they are from."""
+    """Count each document's words that lie in benchmark passages, and the items quoted."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return (
         find_leaks(documents, benchmark)

@@ -117,7 +117,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
                 yield pa.record_batch([hashes, *counts], ["term", "texts", "toxic"])
 
     ship_library(examples.sparkSession)
-    all_texts, all_toxic = map(F.lit, examples.selectExpr("count(*)", "count_if(label = 1)").first())
+    totals = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    all_texts, all_toxic = map(F.lit, totals)
     texts, toxic = F.sum("texts"), F.sum("toxic")
     apart = _log_likelihood(toxic, texts) + _log_likelihood(all_toxic - toxic, all_texts - texts)
     ranked = (

@@ -1,8 +1,8 @@
 """An exact word unigram model, as the yardstick for the scores of a language model.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end for each text. A
-token seen ``c`` times has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``, where ``N`` counts all
-training tokens and ``V`` the distinct ones.
+token seen ``c`` times has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``, where ``N`` counts
+all training tokens and ``V`` the distinct ones.
 
 The vocabulary grows with the corpus, so only a bounded number of common words go to every task. All
 other words are looked up by a join.
@@ -41,7 +41,7 @@ class CommonWords:
 
     @classmethod
     def collect(cls, counts: DataFrame) -> CommonWords:
-        """Fetch a bounded table of counts. The empty word, which no text has, keeps it non-empty."""
+        """Fetch a bounded table of counts. The empty word is always in it."""
         table = counts.toArrow()
         words = pa.concat_arrays([pa.array([""]), *table["word"].cast(pa.string()).chunks])
         hashes = hash_strings(words)

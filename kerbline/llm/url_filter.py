@@ -27,10 +27,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The host follows the first ``://`` of ``url``, with A-Z lower-cased, and the path follows it up
     to any query or fragment. Both are empty if the URL is null or has no ``://``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if the
-    URL's path starts with its path, in which ``*`` stands for any text. A null or empty host or path
-    fits all, and a rule without a verdict is ignored. The longest rule wins; of equally long ones,
-    ``block`` beats ``allow`` and then the last by name wins. Without a rule ``default`` applies.
+    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if
+    the URL's path starts with its path, in which ``*`` stands for any text. A null or empty host or
+    path fits all, and a rule without a verdict is ignored. The longest rule wins; of equally long
+    ones, ``block`` beats ``allow`` and then the last by name wins. Without a rule ``default``
+    applies.
 
     Null and repeated ids are passed through. Other columns are ignored.
     """
@@ -41,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     location = F.concat("host", "path")
-    tokens = F.array_append(F.array_distinct(F.regexp_extract_all(location, F.lit(_TOKEN), 0)), _ANY)
+    tokens = F.array_union(F.regexp_extract_all(location, F.lit(_TOKEN), 0), F.lit([_ANY]))
     url_tokens = located.select("host", "path").distinct().withColumn("token", F.explode(tokens))
     decided = (
         url_tokens.join(lookup_table(index_rules(rules, url_tokens)), "token")
@@ -81,7 +82,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def _regex(host: Column, path: Column) -> Column:
-    """Write a rule as a pattern over host and path. Its wildcards are atomic and never backtrack."""
+    """Write a rule as a pattern over host and path. Its wildcards never backtrack."""
     own_host = F.concat(F.lit(r"(?:[^/]*\.)?"), F.regexp_replace(host, r"\p{Punct}", r"\\$0"))
     literal_path = F.regexp_replace(path, r"[\p{Punct}&&[^*]]", r"\\$0")
     return F.concat(

@@ -1,9 +1,10 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
-A row is a record. ``http_headers`` and ``payload`` make up its block, and ``file`` names its archive.
-Every other column is the WARC header of that name, such as ``warc_target_uri``, so a schema can ask
-for any header. Filters on headers are pushed down and judged before a block is touched, and a schema
-without the block's columns never decodes one. Prefer ``read_warc`` to loading the format by name.
+A row is a record. ``http_headers`` and ``payload`` make up its block, and ``file`` names its
+archive. Every other column is the WARC header of that name, such as ``warc_target_uri``, so a
+schema can ask for any header. Filters on headers are pushed down and judged before a block is
+touched, and a schema without the block's columns never decodes one. Prefer ``read_warc`` to loading
+the format by name.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -259,7 +260,7 @@ def _holds(test: api.Filter, row: Mapping[str, Any]) -> bool | None:
 
 
 def _split_block(headers: Mapping[str, str], block: bytes) -> tuple[str | None, bytes]:
-    """Separate the HTTP headers, if the block has any, from the payload, which stays as captured."""
+    """Separate any HTTP headers from the payload, which stays as captured."""
     if not headers.get("content-type", "").lower().startswith("application/http"):
         return None, block
     head, *body = _BLANK_LINE.split(block, maxsplit=1)

@@ -94,4 +94,5 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 def _record_id(page_id: str) -> Column:
     """Derive a name-based UUID from a page's id and content, so that a revisit can know it."""
     name = F.md5(F.concat_ws(":", page_id, "content"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -101,7 +101,8 @@ def round_robin(totals: list[int], shares: list[float], window: int, packet: int
             deficits[queue] += window * weight / sum(weights)
             while left[queue] and deficits[queue] >= packet:
                 sent += [queue] * min(packet, left[queue])
-                left[queue], deficits[queue] = max(left[queue] - packet, 0), deficits[queue] - packet
+                left[queue] = max(left[queue] - packet, 0)
+                deficits[queue] -= packet
     return sent
 
 

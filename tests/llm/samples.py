@@ -33,8 +33,8 @@ def texts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def words(seed: int, count: int) -> list[str]:
     """Make up words that hardly ever repeat."""
-    chance = random.Random(seed)
-    return ["".join(chance.choices("abdeghiklmnorstu", k=chance.randint(4, 8))) for _ in range(count)]
+    chance, letters = random.Random(seed), "abdeghiklmnorstu"
+    return ["".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:
@@ -47,5 +47,6 @@ def prose(seed: int, count: int) -> str:
 
 def edited(original: list[str], seed: int, edits: int) -> list[str]:
     """Replace some words by new ones."""
-    changed = dict(zip(random.Random(seed).sample(range(len(original)), edits), words(-seed, edits)))
+    places = random.Random(seed).sample(range(len(original)), edits)
+    changed = dict(zip(places, words(seed + 1_000_000, edits)))
     return [changed.get(place, word) for place, word in enumerate(original)]

@@ -65,7 +65,7 @@ def test_dropping_goes_by_text_alone(spark):
     kept = drop_contaminated(documents, table(spark, [(1, item)], ITEMS))
 
     assert kept.columns == documents.columns
-    assert set(kept.select("doc_id", "text").collect()) == {(1, "clean"), (None, "clean"), (2, None)}
+    assert {row[:2] for row in kept.collect()} == {(1, "clean"), (None, "clean"), (2, None)}
 
 
 @pytest.mark.parametrize(("documents", "benchmark"), [([], [(1, "a b")]), ([(1, "a b")], [])])

@@ -39,7 +39,7 @@ def test_links_and_components_equal_all_pairs(spark):
     found = embedding_components(embeddings, within="label", block_nodes=8).collect()
 
     assert len(found) == len(rows)
-    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == brute_force.cosine_classes(rows)
+    assert {row.vec_id: row[1:3] for row in found} == brute_force.cosine_classes(rows)
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 

@@ -24,15 +24,16 @@ TRAINING = {
 def ranks(text):
     counts = Counter()
     for word in re.findall(r"[^\W\d_]+", text.lower()):
-        grams = (f" {word} "[n : n + size] for size in (1, 2, 3) for n in range(len(word) + 3 - size))
-        counts.update(gram for gram in grams if gram != " ")
+        for size in (1, 2, 3):
+            counts.update(f" {word} "[n : n + size] for n in range(len(word) + 3 - size))
+    del counts[" "]
     ordered = sorted(counts, key=lambda gram: (-counts[gram], gram))[:SIZE]
     return {gram: rank for rank, gram in enumerate(ordered)}
 
 
 def closeness(text, lang):
     own, theirs = ranks(text), ranks(TRAINING[lang])
-    distance = sum(abs(theirs[gram] - rank) if gram in theirs else SIZE for gram, rank in own.items())
+    distance = sum(abs(theirs[gram] - own[gram]) if gram in theirs else SIZE for gram in own)
     return 1 - distance / (len(own) * SIZE)
 
 

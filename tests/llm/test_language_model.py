@@ -32,9 +32,10 @@ def next_token_probabilities(network, seen):
     """Predict from the tokens of one window up to some position, one vector at a time."""
     tables, tree = network.tables, network.tree
     embedded, row = tables["embeddings"][seen], len(seen) - 1 - (SHAPE.context - SHAPE.stride)
-    weights = np.exp(embedded @ (embedded[-1] @ tables["query"]) + tables["positions"][row, : len(seen)])
+    own = embedded[-1]
+    weights = np.exp(embedded @ (own @ tables["query"]) + tables["positions"][row, : len(seen)])
     mixed = weights @ embedded / weights.sum()
-    state = embedded[-1] + np.maximum(embedded[-1] @ tables["from_own"] + mixed @ tables["from_mixed"], 0)
+    state = own + np.maximum(own @ tables["from_own"] + mixed @ tables["from_mixed"], 0)
     yes = 1 / (1 + np.exp(-tables["choices"] @ state - tables["biases"][:, 0]))
 
     def reaching(entry):
@@ -62,11 +63,12 @@ def test_batched_windows_score_each_token_once_from_its_past(network):
 
 def test_gradients_equal_finite_differences(network):
     chance = np.random.default_rng(1)
-    inputs, branches, weights = chance.integers(7, size=(3, 6)), chance.integers(12, size=12), chance.random(12)
+    inputs, branches = chance.integers(7, size=(3, 6)), chance.integers(12, size=12)
+    weights, tables = chance.random(12), network.tables
 
     def loss():
         nodes, states = branches // 2, network._forward(inputs).states
-        logits = (states * network.tables["choices"][nodes]).sum(1) + network.tables["biases"][nodes, 0]
+        logits = (states * tables["choices"][nodes]).sum(1) + tables["biases"][nodes, 0]
         return weights @ np.logaddexp(0, np.where(branches % 2, logits, -logits))
 
     for name, (rows, gradient) in network.gradients(inputs, branches, weights).items():

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.samples import prose, table
 
 SCHEMA = "doc_id long, source string, text string"
+QUEUES = st.lists(st.tuples(st.integers(0, 9_000), st.integers(1, 2)), max_size=3)
 
 
 def ids_of(data):
@@ -25,8 +25,8 @@ def ids_of(data):
 
 def test_pieces_rebuild_every_document_and_every_window(spark, subwords, tokenizer):
     rows = [(n, f"source {min(n % 7, 4)}", prose(n, 5 * n)) for n in range(60)]
-    rows += [(60, "source 0", prose(1, 120_000)), (61, None, None), (None, None, "No id é<|endoftext|>")]
-    rows += [rows[9], (9, "source 3", "same id")]
+    rows += [(60, "source 0", prose(1, 120_000)), (61, None, None)]
+    rows += [rows[9], (9, "source 3", "same id"), (None, None, "No id é<|endoftext|>")]
     documents = table(spark, rows, SCHEMA)
 
     packed = pack_documents(documents, subwords, 2, window=256, max_queues=3)
@@ -68,7 +68,7 @@ def test_empty_table(spark, subwords):
     assert pack_documents(table(spark, [], SCHEMA), subwords, 2).collect() == []
 
 
-@given(st.lists(st.tuples(st.integers(0, 9_000), st.integers(1, 2)), max_size=3), st.integers(1, 500))
+@given(QUEUES, st.integers(1, 500))
 @settings(deadline=None, max_examples=60)
 def test_closed_form_equals_serving_turn_by_turn(queues, packet):
     # Every sum of these shares divides the window, so the quanta are whole numbers.

@@ -15,10 +15,10 @@ RULES = "host string, path string, verdict string"
 
 def test_the_longest_fitting_rule_decides(spark):
     rules = [("org", "/", "allow"), ("Example.org", "/en/1", "block"), ("tie.net", None, "allow")]
-    rules += [("tie.net", "", "block"), (None, "/*ad*.gif", "block"), ("a.com", "/c++/(é)\\", "block")]
-    rules += [("org", "/", "allow"), ("example.org", "/en/12", None)]
+    rules += [("tie.net", "", "block"), (None, "/*ad*.gif", "block"), ("org", "/", "allow")]
+    rules += [("a.com", "/c++/(é)\\", "block"), ("example.org", "/en/12", None)]
     cases = {
-        "https://WWW.Example.ORG/en/123?x#y": ("www.example.org", "/en/123", "example.org/en/1", "block"),
+        "http://W.Example.ORG/en/12?x#y": ("w.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
         "http://example-org/en/1": ("example-org", "/en/1", None, "unknown"),

@@ -17,6 +17,7 @@ from kerbline.llm.warc_records import BrokenArchiveError, encode_record, read_re
 from kerbline.llm.warc_source import HEADERS, read_warc, write_warc
 from kerbline.llm.web_archive import archive_pages, read_pages
 from tests.llm.samples import table
+from tests.support import frame
 
 PAGES = "page_id long, url string, html string"
 NOISE = random.Random(0).randbytes(50_000)
@@ -69,7 +70,7 @@ def test_filters_and_schemas_skip_a_damaged_payload(spark, tmp_path):
 def test_pushed_filters_mean_what_they_do_in_spark(spark, tmp_path):
     rows = [("response", "http://a.org/x", b"1"), ("request", "https://b.com/y", b"12345")]
     rows += [("warcinfo", None, None), ("response", "https://b.com/x", b"123")]
-    written = spark.createDataFrame(rows, "warc_type string, warc_target_uri string, payload binary")
+    written = frame(spark, "warc_type string, warc_target_uri string, payload binary", rows)
     write_warc(written.repartition(4), str(tmp_path), compress=False)
     everything = read_warc(spark, str(tmp_path))
     in_memory = spark.createDataFrame(everything.toArrow())
@@ -97,9 +98,9 @@ def test_a_filter_does_not_stick_to_the_table(spark, tmp_path):
 
 @pytest.mark.parametrize("pack", [b"".join, lambda parts: b"".join(map(gzip.compress, parts))])
 def test_archives_of_other_writers(pack):
-    folded = b"WARC/1.0\nwarc-type: metadata\nX-Note: one\n two\nX-Note: 3\nContent-Length: 2\n\nhi\n\n"
+    folded = b"WARC/1.0\nwarc-type: metadata\nNote: one\n two\nNote: 3\nContent-Length: 2\n\nhi\n\n"
     file = io.BytesIO(pack([record("request", NOISE), folded]))
-    found = [(h["x-note"], read()) for h, read in read_records(file) if h["warc-type"] != "request"]
+    found = [(h["note"], read()) for h, read in read_records(file) if h["warc-type"] != "request"]
     assert found == [("one two, 3", b"hi")]
 
 
