@@ -6,9 +6,7 @@ Tallies of any batches, in any order, can be put together and finished into exac
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import clock
@@ -54,13 +52,8 @@ def slide_tally(positions: DataFrame) -> DataFrame:
 
 def with_windows(tally: DataFrame) -> DataFrame:
     """Copy each row of a slide tally into every window that covers it, as ``window_start``."""
-    return tally.withColumn("window_start", _shifted_slides(range(0, -WINDOW_S, -SLIDE_S)))
-
-
-def slides_in_shared_windows(tally: DataFrame) -> DataFrame:
-    """List each line's slides that share a window with one of its slides in ``tally``."""
-    near = _shifted_slides(range(SLIDE_S - WINDOW_S, WINDOW_S, SLIDE_S))
-    return tally.select("slide", "cod_linha").distinct().withColumn("slide", near).distinct()
+    starts = [F.expr(f"slide - INTERVAL {back} SECONDS") for back in range(0, WINDOW_S, SLIDE_S)]
+    return tally.withColumn("window_start", F.explode(F.array(*starts)))
 
 
 def sliding_fleet(windowed_tally: DataFrame) -> DataFrame:
@@ -92,39 +85,39 @@ def terminal_traffic(tally: DataFrame) -> DataFrame:
 
 
 def session_tally(positions: DataFrame) -> DataFrame:
-    """Gather each bus's reports into sessions that are cut at midnight."""
+    """Gather each bus's reports into sessions that are cut at every full hour."""
     moments = timed_reports(positions).groupBy("prefixo", F.col("ts_local").alias("start_local"))
     counted = moments.agg(F.count("*").alias("n_reports"))
-    return merge_daily_sessions(counted.withColumn("end_local", F.col("start_local")))
+    return merge_hourly_sessions(counted.withColumn("end_local", F.col("start_local")))
 
 
-def merge_daily_sessions(pieces: DataFrame) -> DataFrame:
-    """Join a bus's pieces of session that overlap or nearly touch within one day."""
+def merge_hourly_sessions(pieces: DataFrame) -> DataFrame:
+    """Join a bus's pieces of session that overlap or nearly touch within one hour."""
     earlier = (
-        Window.partitionBy("prefixo", "day")
+        Window.partitionBy("prefixo", "hour")
         .orderBy("start_local", "end_local")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     silence = (F.col("start_local") - F.max("end_local").over(earlier)).cast("bigint")
-    so_far = Window.partitionBy("prefixo", "day").orderBy("start_local", "end_local")
+    so_far = Window.partitionBy("prefixo", "hour").orderBy("start_local", "end_local")
     return (
-        pieces.withColumn("day", F.col("start_local").cast("date"))
+        pieces.withColumn("hour", F.floor(clock.epoch_seconds(F.col("start_local")) / clock.HOUR_S))
         .withColumn("opens", ~(silence < SESSION_GAP_S).eqNullSafe(True))
         .withColumn("session", F.count_if("opens").over(so_far))
-        .groupBy("prefixo", "day", "session")
+        .groupBy("prefixo", "hour", "session")
         .agg(
             F.min("start_local").alias("start_local"),
             F.max("end_local").alias("end_local"),
             F.sum("n_reports").alias("n_reports"),
         )
-        .drop("day", "session")
+        .drop("hour", "session")
     )
 
 
-def vehicle_sessions(daily_sessions: DataFrame) -> DataFrame:
-    """Rejoin the sessions that midnight cut, and measure the silence before each."""
+def vehicle_sessions(hourly_sessions: DataFrame) -> DataFrame:
+    """Rejoin the sessions that full hours cut, and measure the silence before each."""
     start, end = (clock.epoch_seconds(F.col(name)) for name in ("start_local", "end_local"))
-    pieces = daily_sessions.withColumn("second", start)
+    pieces = hourly_sessions.withColumn("second", start)
     pieces = with_running(pieces, ["prefixo"], "second", {"previous_end": highest(end)})
     silence = F.col("second") - F.col("previous_end")
     opening = F.when(
@@ -139,7 +132,3 @@ def vehicle_sessions(daily_sessions: DataFrame) -> DataFrame:
             "prefixo", "session.start_local", "end_local", "n_reports", "session.silence_before_s"
         )
     )
-
-
-def _shifted_slides(shifts_s: Iterable[int]) -> Column:
-    return F.explode(F.array(*[F.expr(f"slide + INTERVAL {s} SECONDS") for s in shifts_s]))

@@ -10,7 +10,7 @@ from kerbline.operators.collection import landed_polls
 from kerbline.plans.refresh import read_gold
 from kerbline.queries.dataset import Dataset
 from kerbline.sources.lake import Lake
-from kerbline.sources.live import LiveTables
+from kerbline.sources.live import LiveTables, read_live
 from kerbline.streaming import lake as lake_streams
 from kerbline.streaming import live
 from kerbline.streaming.running import Pace
@@ -45,21 +45,21 @@ def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a map table with the latest valid position of every bus."""
     lake, pace = _backlog(spark, data_dir)
     live.stream_vehicle_state(lake, pace).awaitTermination()
-    return LiveTables(lake).vehicles.read_or_empty()
+    return read_live(LiveTables(lake).vehicles)
 
 
 def stream_new_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each distinct position report once, however often polls and files repeat it."""
     lake, pace = _backlog(spark, data_dir)
     live.stream_new_fixes(lake, pace).awaitTermination()
-    return LiveTables(lake).fixes.read_or_empty().drop("day")
+    return read_live(LiveTables(lake).fixes)
 
 
 def stream_sliding_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each line's active fleet over fifteen minutes, advancing every three."""
     lake, pace = _backlog(spark, data_dir)
     live.stream_sliding_fleet(lake, pace).awaitTermination()
-    return LiveTables(lake).windows.read_or_empty().drop("day")
+    return read_live(LiveTables(lake).windows)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the buses at each terminal per quarter hour as snapshots arrive."""
     lake, pace = _backlog(spark, data_dir)
     live.stream_terminal_traffic(lake, Dataset(spark, data_dir).stops(), pace).awaitTermination()
-    return LiveTables(lake).terminals.read_or_empty().drop("day")
+    return read_live(LiveTables(lake).terminals)
 
 
 def stream_unserved_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,54 +2,59 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from kerbline.schemas import HOUR
 from kerbline.sources.lake import Lake
 from kerbline.sources.tables import Table
 
-BY_DAY = ("day",)
-BY_COLLECTION_DATE = ("dt",)
+REPORT_HOUR = ("day", "hour")
 
 _VEHICLES = (
     "prefixo string, ts_local timestamp_ntz, cod_linha string, sentido bigint, "
-    "lat double, lon double, n_reports bigint"
+    "lat double, lon double, n_reports bigint, shard int"
 )
-_FIXES = "prefixo string, ts_local timestamp_ntz, lat double, lon double, day date"
-_SLIDE_TALLY = "slide timestamp_ntz, cod_linha string, prefixo string, n_reports bigint, day date"
+_FIXES = "prefixo string, ts_local timestamp_ntz, lat double, lon double"
+_SLIDE_TALLY = "slide timestamp_ntz, cod_linha string, prefixo string, n_reports bigint"
 _WINDOWS = (
     "window_start timestamp_ntz, window_end timestamp_ntz, cod_linha string, "
-    "frota_ativa bigint, qtd_registros bigint, day date"
-)
-_SESSIONS = (
-    "prefixo string, start_local timestamp_ntz, end_local timestamp_ntz, n_reports bigint, day date"
+    "frota_ativa bigint, qtd_registros bigint"
 )
+_SESSIONS = "prefixo string, start_local timestamp_ntz, end_local timestamp_ntz, n_reports bigint"
 _TERMINAL_TALLY = (
-    "stop_id string, window_start timestamp_ntz, prefixo string, cod_linha string, "
-    "n_reports bigint, day date"
+    "stop_id string, window_start timestamp_ntz, prefixo string, cod_linha string, n_reports bigint"
 )
 _TERMINALS = (
     "stop_id string, window_start timestamp_ntz, n_vehicles bigint, n_lines bigint, "
-    "n_reports bigint, day date"
+    "n_reports bigint"
 )
 _PRESENCE_TALLY = "dt string, hh string, cod_linha string, sentido bigint, prefixo string"
 _ALERTS = "dt string, hh string, cod_linha string, sentido bigint, qtd_viagens_planejadas bigint"
 
 
 class LiveTables:
-    """Where a lake's live tables lie. ``day`` is the local date of the reports in a row."""
+    """Where a lake's live tables lie. ``day`` and ``hour`` are those of the reports in a row."""
 
     def __init__(self, lake: Lake) -> None:
-        def result(name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
-            return Table(lake.spark, f"{lake.silver_root}_ao_vivo/{name}", schema, partition_by)
-
-        def tally(name: str, schema: str, partition_by: tuple[str, ...]) -> Table:
-            return result(f"parciais/{name}", f"{schema}, batch bigint", (*partition_by, "batch"))
-
-        self.vehicles = result("veiculos", _VEHICLES)
-        self.fixes = result("posicoes_distintas", _FIXES, BY_DAY)
-        self.slide_tally = tally("frota_janela", _SLIDE_TALLY, BY_DAY)
-        self.windows = result("frota_janela", _WINDOWS, BY_DAY)
-        self.session_tally = tally("sessoes", _SESSIONS, BY_DAY)
-        self.daily_sessions = result("sessoes", _SESSIONS, BY_DAY)
-        self.terminal_tally = tally("terminais", _TERMINAL_TALLY, BY_DAY)
-        self.terminals = result("terminais", _TERMINALS, BY_DAY)
-        self.presence_tally = tally("alertas", _PRESENCE_TALLY, BY_COLLECTION_DATE)
-        self.alerts = result("alertas", _ALERTS, BY_COLLECTION_DATE)
+        def result(name: str, schema: str, folders: tuple[str, ...] = REPORT_HOUR) -> Table:
+            schema += ", day date, hour int" if "hour" in folders else ""
+            return Table(lake.spark, f"{lake.silver_root}_ao_vivo/{name}", schema, folders)
+
+        def tally(name: str, schema: str, folders: tuple[str, ...] = REPORT_HOUR) -> Table:
+            return result(f"parciais/{name}", f"{schema}, batch bigint", (*folders, "batch"))
+
+        self.vehicles = result("veiculos", _VEHICLES, ("shard",))
+        self.fixes = result("posicoes_distintas", _FIXES)
+        self.slide_tally = tally("frota_janela", _SLIDE_TALLY)
+        self.windows = result("frota_janela", _WINDOWS)
+        self.session_tally = tally("sessoes", _SESSIONS)
+        self.hourly_sessions = result("sessoes", _SESSIONS)
+        self.terminal_tally = tally("terminais", _TERMINAL_TALLY)
+        self.terminals = result("terminais", _TERMINALS)
+        self.presence_tally = tally("alertas", _PRESENCE_TALLY, HOUR)
+        self.alerts = result("alertas", _ALERTS, HOUR)
+
+
+def read_live(table: Table) -> DataFrame:
+    """Read a live table without the columns that only name its folders."""
+    return table.read_or_empty().drop("shard", *REPORT_HOUR)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline import schemas
@@ -24,13 +25,16 @@ def stream_polls(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     return for_each_batch(polls, lambda batch, _: land_polls(lake, batch), lake, "polls", pace)
 
 
-def stream_positions(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def stream_positions(lake: Lake, pace: Pace = Pace(), files_per_hour: int = 4) -> StreamingQuery:
     """Append the positions of each arriving document to silver, exactly once.
 
     Spark's file sink keeps its own log of committed files, so a lake's positions are written either
-    by this stream or by the batch refresh, never by both.
+    by this stream or by the batch refresh, never by both. A batch adds at most ``files_per_hour``
+    files to an hour, which is also how many tasks share that hour's rows.
     """
-    writer = arriving_positions(lake, pace).writeStream.format("parquet")
+    share = F.pmod(F.xxhash64("prefixo", "ts_posicao"), F.lit(files_per_hour))
+    positions = arriving_positions(lake, pace).repartition(*schemas.HOUR, share)
+    writer = positions.writeStream.format("parquet")
     writer = writer.partitionBy(*lake.positions.partition_by).option("path", lake.positions.path)
     return start(writer, lake, "positions", pace)
 

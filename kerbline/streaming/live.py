@@ -1,8 +1,11 @@
-"""Streams for live operations: where buses are, what is running and what is missing."""
+"""Streams for live operations: where buses are, what is running and what is missing.
+
+A batch reads and rewrites only the hours that its reports fall into, however late they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +17,30 @@ from kerbline.operators.timetable import Timetable
 from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import cached, materialize
 from kerbline.sources.lake import Lake
-from kerbline.sources.live import BY_COLLECTION_DATE, BY_DAY, LiveTables
+from kerbline.sources.live import REPORT_HOUR, LiveTables, read_live
 from kerbline.sources.tables import Table, Touched
 from kerbline.streaming.running import Pace, arriving_positions, for_each_batch
 
 # A reduction, and the table that stores its output.
 _Step = tuple[Callable[[DataFrame], DataFrame], Table]
 
+_VEHICLE_SHARDS = 4
+
 
 def stream_vehicle_state(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep a table with the latest valid position of every bus.
 
-    One row per bus fits Spark's state store, which emits the buses that a batch has changed.
+    Each batch is upserted into Spark's state store, which holds one row per bus. The table is that
+    state, written once per batch and swapped in shard by shard.
     """
     table = LiveTables(lake).vehicles
 
-    def apply(changed: DataFrame, _batch: int) -> None:
-        table.upsert(changed, ["prefixo"])
+    def apply(buses: DataFrame, _batch: int) -> None:
+        shard = F.pmod(F.hash("prefixo"), F.lit(_VEHICLE_SHARDS))
+        table.replace_partitions(buses.withColumn("shard", shard))
 
     state = live.vehicle_state(arriving_positions(lake, pace))
-    return for_each_batch(state, apply, lake, "vehicle_state", pace)
+    return for_each_batch(state, apply, lake, "vehicle_state", pace, mode="complete")
 
 
 def stream_new_fixes(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -41,11 +48,9 @@ def stream_new_fixes(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     table = LiveTables(lake).fixes
 
     def apply(positions: DataFrame, _batch: int) -> None:
-        with cached(_with_day(live.distinct_reports(positions), "ts_local")) as reports:
-            stored = table.read_partitions(Touched(reports, BY_DAY))
-            # Stored days far outweigh a batch. Matched this way they are scanned, not shuffled.
-            repeats = stored.join(reports, reports.columns, "left_semi")
-            table.append(reports.join(repeats, reports.columns, "left_anti"))
+        with cached(_with_hour(live.distinct_reports(positions), "ts_local")) as reports:
+            stored = table.read_partitions(Touched(reports, REPORT_HOUR))
+            table.append(reports.join(stored, reports.columns, "left_anti"))
 
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "new_fixes", pace)
 
@@ -53,18 +58,18 @@ def stream_new_fixes(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 def stream_sliding_fleet(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each line's active fleet over fifteen minutes, advancing every three."""
     tables = LiveTables(lake)
-    key = ["window_start", "cod_linha"]
 
     def apply(positions: DataFrame, batch: int) -> None:
-        with cached(_with_day(live.slide_tally(positions), "slide")) as tally:
+        with cached(_with_hour(live.slide_tally(positions), "slide")) as tally:
             _store_tally(tables.slide_tally, tally, batch)
-            windows = live.with_windows(tally).select(*key).distinct()
-            slides = live.slides_in_shared_windows(tally)
-            days = Touched(_with_day(slides, "slide"), BY_DAY)
-            stored = tables.slide_tally.read_partitions(days)
-            known = live.with_windows(stored.join(slides, slides.columns, "left_semi"))
-            counts = live.sliding_fleet(known).join(windows, key, "left_semi")
-            tables.windows.upsert(_with_day(counts, "window_start"), key, days)
+            starts = live.with_windows(tally.select("slide"))
+            hours = Touched(_with_hour(starts, "window_start"), REPORT_HOUR)
+            # The last windows of an hour reach into the next.
+            reach = F.explode(F.array("window_start", F.expr("window_start + INTERVAL 1 HOUR")))
+            needed = Touched(_with_hour(starts.select(reach.alias("time")), "time"), REPORT_HOUR)
+            known = live.with_windows(tables.slide_tally.read_partitions(needed))
+            counts = _with_hour(live.sliding_fleet(known), "window_start")
+            tables.windows.replace_partitions(hours.restrict(counts))
 
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "sliding_fleet", pace)
 
@@ -74,16 +79,15 @@ def stream_vehicle_sessions(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     tables = LiveTables(lake)
     apply = _recounting(
         tally=(live.session_tally, tables.session_tally),
-        result=(live.merge_daily_sessions, tables.daily_sessions),
+        result=(live.merge_hourly_sessions, tables.hourly_sessions),
         time="start_local",
-        key=["prefixo", "day"],
     )
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "vehicle_sessions", pace)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
-    """Read whole sessions, with the silence before each. They are stored cut at midnight."""
-    return live.vehicle_sessions(LiveTables(lake).daily_sessions.read_or_empty())
+    """Read whole sessions, with the silence before each. They are stored cut into hours."""
+    return live.vehicle_sessions(read_live(LiveTables(lake).hourly_sessions))
 
 
 def stream_terminal_traffic(lake: Lake, stops: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -94,7 +98,6 @@ def stream_terminal_traffic(lake: Lake, stops: DataFrame, pace: Pace = Pace()) -
         tally=(lambda positions: live.terminal_tally(positions, terminals), tables.terminal_tally),
         result=(live.terminal_traffic, tables.terminals),
         time="window_start",
-        key=["stop_id", "window_start"],
     )
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "terminal_traffic", pace)
 
@@ -112,15 +115,15 @@ def stream_unserved_alerts(lake: Lake, timetable: Timetable, pace: Pace = Pace()
         present = positions.groupBy(*HOUR, *LINE_DIRECTION).agg(F.min("prefixo").alias("prefixo"))
         with cached(present):
             _store_tally(tables.presence_tally, present, batch)
-            days, hours = Touched(present, BY_COLLECTION_DATE), present.select(*HOUR).distinct()
-            known = tables.presence_tally.read_partitions(days).join(hours, list(HOUR), "left_semi")
+            hours = Touched(present, HOUR)
             alerts = (
-                comparison.planned_vs_observed(known, plan)
+                comparison.planned_vs_observed(tables.presence_tally.read_partitions(hours), plan)
                 .filter(F.col("status") == "unserved")
                 .select(*HOUR, *LINE_DIRECTION, comparison.PLANNED)
             )
             # Each hour also gets a row without a line, which replaces its last withdrawn alerts.
-            tables.alerts.upsert(alerts.unionByName(hours, allowMissingColumns=True), HOUR, days)
+            marked = alerts.unionByName(hours.keys, allowMissingColumns=True)
+            tables.alerts.replace_partitions(marked)
 
     return for_each_batch(arriving_positions(lake, pace), apply, lake, "unserved_alerts", pace)
 
@@ -130,18 +133,15 @@ def read_alerts(lake: Lake) -> DataFrame:
     return LiveTables(lake).alerts.read_or_empty().filter(F.col("cod_linha").isNotNull())
 
 
-def _recounting(
-    tally: _Step, result: _Step, time: str, key: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
-    """Make a batch handler that stores the batch's tally and recounts the keys that occur in it."""
+def _recounting(tally: _Step, result: _Step, time: str) -> Callable[[DataFrame, int], None]:
+    """Make a batch handler that stores the batch's tally and recounts the hours that it touches."""
     (make_tally, tallies), (finish, results) = tally, result
 
     def apply(positions: DataFrame, batch: int) -> None:
-        with cached(_with_day(make_tally(positions), time)) as new:
+        with cached(_with_hour(make_tally(positions), time)) as new:
             _store_tally(tallies, new, batch)
-            days = Touched(new, BY_DAY)
-            known = tallies.read_partitions(days).join(new, list(key), "left_semi")
-            results.upsert(_with_day(finish(known), time), key, days)
+            known = tallies.read_partitions(Touched(new, REPORT_HOUR))
+            results.replace_partitions(_with_hour(finish(known), time))
 
     return apply
 
@@ -151,5 +151,5 @@ def _store_tally(table: Table, tally: DataFrame, batch: int) -> None:
     table.replace_partitions(tally.withColumn("batch", F.lit(batch)))
 
 
-def _with_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("day", F.col(time).cast("date"))
+def _with_hour(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"day": F.col(time).cast("date"), "hour": F.hour(time)})

@@ -36,7 +36,12 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, pace: Pace) -> Stream
 
 
 def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame, int], object], lake: Lake, name: str, pace: Pace
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    lake: Lake,
+    name: str,
+    pace: Pace,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start a stream that hands each batch and its number to ``apply``, at least once."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), lake, name, pace)
+    return start(rows.writeStream.outputMode(mode).foreachBatch(apply), lake, name, pace)

@@ -16,7 +16,7 @@ from kerbline.operators.collection import landed_polls
 from kerbline.plans.refresh import read_gold
 from kerbline.queries.dataset import Dataset
 from kerbline.queries.sql import statement
-from kerbline.sources.live import LiveTables
+from kerbline.sources.live import LiveTables, read_live
 from kerbline.streaming import lake as lake_streams
 from kerbline.streaming import live
 from kerbline.streaming.running import Pace
@@ -47,15 +47,15 @@ STREAMS = {
     "stream_kpis": (lambda lake, _: lake_streams.stream_indicators(lake, DRAIN), read_gold),
     "stream_vehicle_state": (
         lambda lake, _: live.stream_vehicle_state(lake, DRAIN),
-        lambda lake: LiveTables(lake).vehicles.read(),
+        lambda lake: read_live(LiveTables(lake).vehicles),
     ),
     "stream_new_fixes": (
         lambda lake, _: live.stream_new_fixes(lake, DRAIN),
-        lambda lake: LiveTables(lake).fixes.read().drop("day"),
+        lambda lake: read_live(LiveTables(lake).fixes),
     ),
     "stream_sliding_fleet": (
         lambda lake, _: live.stream_sliding_fleet(lake, DRAIN),
-        lambda lake: LiveTables(lake).windows.read().drop("day"),
+        lambda lake: read_live(LiveTables(lake).windows),
     ),
     "stream_vehicle_sessions": (
         lambda lake, _: live.stream_vehicle_sessions(lake, DRAIN),
@@ -63,7 +63,7 @@ STREAMS = {
     ),
     "stream_terminal_traffic": (
         lambda lake, data: live.stream_terminal_traffic(lake, data.stops(), DRAIN),
-        lambda lake: LiveTables(lake).terminals.read().drop("day"),
+        lambda lake: read_live(LiveTables(lake).terminals),
     ),
     "stream_unserved_alerts": (
         lambda lake, data: live.stream_unserved_alerts(
@@ -73,6 +73,14 @@ STREAMS = {
     ),
 }
 
+HOURLY_LIVE_STREAMS = {
+    "stream_new_fixes",
+    "stream_sliding_fleet",
+    "stream_vehicle_sessions",
+    "stream_terminal_traffic",
+    "stream_unserved_alerts",
+}
+
 
 def document(minute: int, *buses: tuple[str, str], feed: str = "f1") -> tuple[str, datetime, str]:
     time = MIDNIGHT + timedelta(minutes=minute)
@@ -83,6 +91,7 @@ def document(minute: int, *buses: tuple[str, str], feed: str = "f1") -> tuple[st
 # The late files join two sessions across midnight, repeat a report, withdraw the only alert of a
 # day and are older than the latest snapshot. The broken document is made up.
 ON_TIME = [document(-7, ("1", "L1")), document(7, ("1", "L1")), document(70, ("1", "L1"))]
+UNTOUCHED = [document(minute, ("1", "L1")) for minute in (-300, 330)]
 LATE = [
     document(-1, ("1", "L1"), ("2", "L2")),
     document(7, ("1", "L1"), feed="copy"),
@@ -94,7 +103,7 @@ POLLS = [(n, "f1", time, time, 200, text) for n, (_, time, text) in enumerate(ON
 @pytest.fixture(scope="module")
 def dataset(spark, tmp_path_factory) -> Dataset:
     tables = {
-        "snapshot_files": ON_TIME + LATE,
+        "snapshot_files": ON_TIME + UNTOUCHED + LATE,
         "feed_polls": POLLS,
         "gtfs_stops": [("terminal", "-20", "-45", 1)],
         "gtfs_routes": [("r2", "L2")],
@@ -116,8 +125,16 @@ def deliver(lake: Lake, wave: str, documents: list[tuple], polls: list[tuple]) -
 
 def run_with_mishaps(name: str, lake: Lake, dataset: Dataset) -> pa.Table:
     start, read = STREAMS[name]
-    deliver(lake, "on_time", ON_TIME, POLLS[:3])
+    deliver(lake, "on_time", ON_TIME + UNTOUCHED, POLLS[:3])
     start(lake, dataset).awaitTermination()
+
+    # Later batches must neither read nor rewrite other hours, even of the days that they touch.
+    stored = Path(f"{lake.silver_root}_ao_vivo").rglob("*.parquet")
+    other_hours = {"hour=19", "hour=5", "hh=19", "hh=05"}
+    intact = {file: file.read_bytes() for file in stored if other_hours.intersection(file.parts)}
+    assert bool(intact) == (name in HOURLY_LIVE_STREAMS)
+    for file in intact:
+        file.write_bytes(b"made-up damage")
     deliver(lake, "late", LATE, POLLS[1:])
     start(lake, dataset).awaitTermination()
 
@@ -127,6 +144,9 @@ def run_with_mishaps(name: str, lake: Lake, dataset: Dataset) -> pa.Table:
     repeat = start(lake, dataset)
     repeat.awaitTermination()
     assert repeat.recentProgress[0].batchId == 1
+    for file, content in intact.items():
+        assert file.read_bytes() == b"made-up damage"
+        file.write_bytes(content)
     return read(lake).toArrow()
 
 
