@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.address import NEIGHBOURHOOD
-from kerbline.functions.geo import millimetres, on_globe, point
+from kerbline.functions.geo import haversine_m, on_globe, point
 from kerbline.operators.dimensions import stop_points
 from kerbline.operators.geocoding import reverse_geocode
 from kerbline.operators.schedule import departures_on
@@ -17,7 +17,8 @@ from kerbline.scratch import materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.graphs import component_roots
 from kerbline.toolkit.joins import for_hot_keys, join_null_safe, lookup_table
-from kerbline.toolkit.nearest import shortlist, site_axes
+from kerbline.toolkit.nearest import nearest_site, shortlist, site_axes
+from kerbline.toolkit.range_totals import totals_in_range
 
 _POINT = ["lat", "lon"]
 _SITE = ["site_lat", "site_lon"]
@@ -73,33 +74,26 @@ def stop_clusters(stops: DataFrame, link_m: float = 50) -> DataFrame:
 def address_stop_access(
     gazetteer: DataFrame, timetable: Timetable, max_m: float = 500
 ) -> DataFrame:
-    """Give each known place its nearest served stop, and count the stops and routes in reach.
-
-    Distances are measured once per pair of distinct coordinates.
-    """
+    """Give each known place its nearest served stop, and count the stops and routes in reach."""
     places = gazetteer.filter(on_globe(point())).select("place_id", *_POINT)
+    spots = places.select(*_POINT).distinct()
     served = timetable.listed_calls.select("stop_id", "route_id").distinct()
     served = materialize(served.join(grid.as_sites(stop_points(timetable.stops)), "stop_id"))
-    sites = served.groupBy(*_SITE).agg(
-        F.min("stop_id").alias("stop_id"), F.count_distinct("stop_id").alias("n_stops")
-    )
-    in_reach = grid.join_within(places.select(*_POINT).distinct(), sites, max_m)
-
-    nearest = F.min(F.struct(millimetres(F.col("distance_m")), "stop_id", "distance_m"))
-    stops = in_reach.groupBy(*_POINT).agg(
-        nearest["stop_id"].alias("nearest_stop_id"),
-        nearest["distance_m"].alias("distance_m"),
-        F.sum("n_stops").alias("n_stops"),
-    )
-    routes = (
-        in_reach.join(served.select(*_SITE, "route_id").distinct(), _SITE)
-        .groupBy(*_POINT)
-        .agg(F.count_distinct("route_id").alias("n_routes"))
-    )
+    stops = served.drop("route_id").distinct()
+    # A stop has one row that counts it, and a weightless one for each of its routes.
+    weighted = stops.withColumn("weight", F.lit(1)).unionByName(served, allowMissingColumns=True)
+    in_reach = totals_in_range(spots, weighted, "route_id", max_m)
     return (
-        places.join(for_hot_keys(stops.join(routes, _POINT)), _POINT, "left")
-        .fillna({"n_stops": 0, "n_routes": 0})
-        .drop(*_POINT)
+        nearest_site(places, stops, "stop_id", max_m)
+        .join(for_hot_keys(stops), "stop_id", "left")
+        .join(for_hot_keys(in_reach), _POINT)
+        .select(
+            "place_id",
+            F.col("stop_id").alias("nearest_stop_id"),
+            haversine_m(point(), point("site_")).alias("distance_m"),
+            F.col("weight").alias("n_stops"),
+            F.col("n_labels").alias("n_routes"),
+        )
     )
 
 

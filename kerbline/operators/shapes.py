@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,40 +12,31 @@ from kerbline.functions.geo import point
 from kerbline.operators import movement
 from kerbline.schemas import LINE_DIRECTION
 from kerbline.scratch import materialize
+from kerbline.shipping import ship_library
+from kerbline.toolkit import grid
 from kerbline.toolkit.joins import for_hot_keys, lookup_table
-from kerbline.toolkit.polylines import kept_vertices
-
-# A run of more fixes, or of more than a day, is thinned in pieces that each keep their two ends.
-MAX_PIECE_FIXES = 2_048
+from kerbline.toolkit.polylines import flag_kept
 
 _AXES = ("lat", "lon")
 _SPOTS_PER_DEGREE = 5_000
-_MAX_GUIDE_POINTS = 64
-_MAX_SHAPE_POINTS = 1_000
 _TYPICAL_LENGTH_QUANTILE = 0.8
 
 # Ground that a line passes less often than this, relative to its typical ground, is not its own.
 _MIN_RELATIVE_USE = 0.25
 
 
-def simplify_tracks(
-    fixes: DataFrame, tolerance_m: float = 100, max_piece_fixes: int = MAX_PIECE_FIXES
-) -> DataFrame:
+def simplify_tracks(fixes: DataFrame, tolerance_m: float = 100) -> DataFrame:
     """Flag as ``kept`` the fewest fixes of each run that hold its shape within ``tolerance_m``."""
-    run = ("prefixo", "run_start")
-    day_of_run = F.floor((F.col("ts_local") - F.col("run_start")).cast("bigint") / clock.DAY_S)
-    number = F.row_number().over(Window.partitionBy(*run, "day").orderBy("ts_local"))
-    kept = kept_vertices(F.col("track.lat"), F.col("track.lon"), tolerance_m)
-    return (
+    ship_library(fixes.sparkSession)
+    is_first = (F.col("ts_local") == F.col("run_start")).alias("is_first")
+    runs = (
         movement.run_fixes(fixes.select(*movement.TRACK))
-        .withColumn("day", day_of_run)
-        .withColumn("piece", F.floor((number - 1) / max_piece_fixes))
-        .groupBy(*run, "day", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("ts_local", "lat", "lon"))).alias("track"))
-        .withColumn("kept", kept)
-        .select(*run, F.inline(F.arrays_zip("track", "kept")))
-        .select("prefixo", "track.ts_local", "run_start", "track.lat", "track.lon", "kept")
+        .repartition("prefixo", "run_start")
+        .sortWithinPartitions("prefixo", "ts_local")
+        .select("prefixo", "ts_local", "run_start", "lat", "lon", is_first)
     )
+    flagged = runs.withColumn("kept", F.lit(True)).schema
+    return runs.mapInArrow(partial(flag_kept, tolerance_m=tolerance_m), flagged).drop("is_first")
 
 
 def infer_line_shapes(
@@ -60,9 +53,9 @@ def infer_line_shapes(
     snapped = {name: F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in _AXES}
     # Snapping to about 20 m bounds a line's rows by the area it covers, not by its history.
     spots = materialize(tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count())
-    shape = _numbered(_guide_runs(_on_usual_ground(tracks)))
+    shape = _numbered(_guide_runs(_on_usual_ground(tracks), spacing_m))
     for _ in range(refinements):
-        shape = _numbered(_refine(lookup_table(shape), spots, spacing_m, corridor_m))
+        shape = _numbered(_refine(shape, spots, spacing_m, corridor_m))
     return shape.select(*LINE_DIRECTION, "point_no", "lat", "lon", "distance_m", "n_fixes")
 
 
@@ -84,8 +77,8 @@ def _on_usual_ground(tracks: DataFrame) -> DataFrame:
     return placed.join(usual, [*LINE_DIRECTION, *cell], "left_semi").drop(*cell)
 
 
-def _guide_runs(tracks: DataFrame) -> DataFrame:
-    """Pick the points of one run per line and direction that is likely to be complete."""
+def _guide_runs(tracks: DataFrame, spacing_m: float) -> DataFrame:
+    """Pick a run per line and direction that is likely complete, with a fix per ``spacing_m``."""
     runs = materialize(movement.vehicle_runs(tracks).filter(F.col("distance_m") > 0))
     typical = runs.groupBy(*LINE_DIRECTION).agg(
         F.percentile_approx("distance_m", _TYPICAL_LENGTH_QUANTILE).alias("typical_m")
@@ -94,15 +87,18 @@ def _guide_runs(tracks: DataFrame) -> DataFrame:
     guides = lookup_table(
         runs.join(for_hot_keys(typical), list(LINE_DIRECTION))
         .groupBy(*LINE_DIRECTION)
-        .agg(F.min(F.struct(unusualness, "prefixo", "start_local", "duration_s")).alias("run"))
-        .select("run.prefixo", "run.start_local", "run.duration_s", *LINE_DIRECTION)
+        .agg(F.min(F.struct(unusualness, "prefixo", "start_local", "end_local")).alias("run"))
+        .select("run.prefixo", "run.start_local", "run.end_local", *LINE_DIRECTION)
+    )
+    followed = (
+        tracks.join(guides, ["prefixo", *LINE_DIRECTION])
+        .filter(F.col("ts_local").between(F.col("start_local"), F.col("end_local")))
+        .withColumn("order", F.col("ts_local"))
     )
-    progress = (F.col("ts_local") - F.col("start_local")).cast("bigint") / F.col("duration_s")
     first = F.min(F.struct("ts_local", "lat", "lon"))
     return (
-        tracks.join(guides, ["prefixo", *LINE_DIRECTION])
-        .filter(progress.between(0, 1))
-        .groupBy(*LINE_DIRECTION, F.floor(progress * _MAX_GUIDE_POINTS).alias("order"))
+        _numbered(followed)
+        .groupBy(*LINE_DIRECTION, F.floor(F.col("distance_m") / spacing_m).alias("order"))
         .agg(first["lat"].alias("lat"), first["lon"].alias("lon"), F.count("*").alias("n_fixes"))
     )
 
@@ -123,14 +119,18 @@ def _numbered(points: DataFrame) -> DataFrame:
 def _refine(shape: DataFrame, spots: DataFrame, spacing_m: float, corridor_m: float) -> DataFrame:
     """Replace a shape by the median positions of the spots along it, and of those past its ends."""
     segments = shape.withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
+    # A spot in the corridor is at most this far from one of the posts along its segment.
+    reach_m = 1.5 * corridor_m
+    cell_m = grid.search_cell_m(reach_m)
+    nearby = grid.spread_sites(_posts_along(segments, corridor_m), reach_m, cell_m)
+    by_cell = lookup_table(nearby.select(*segments.columns, "cell").distinct())
     fraction, away_m = geo.project_on_segment(point(), point("from_"), point("to_"))
-    reach = (F.col("step_m") + corridor_m) / geo.METRES_PER_DEGREE
     along, away, length = F.col("along_m"), F.col("away_m"), F.col("length_m")
     extended = along + F.when(along <= 0, -away).when(along >= length, away).otherwise(0)
-    order = F.rint(extended / F.greatest(F.lit(spacing_m), length / _MAX_SHAPE_POINTS))
+    order = F.rint(extended / spacing_m)
     return (
-        spots.join(segments, list(LINE_DIRECTION))
-        .filter(F.abs(F.col("lat") - F.col("to_lat")) <= reach)
+        spots.withColumn("cell", grid.cell_of(point(), cell_m))
+        .join(by_cell, [*LINE_DIRECTION, "cell"])
         .withColumn("along_m", F.col("distance_m") - (1 - fraction) * F.col("step_m"))
         .withColumn("away_m", away_m)
         .groupBy(*spots.columns)
@@ -144,3 +144,14 @@ def _refine(shape: DataFrame, spots: DataFrame, spacing_m: float, corridor_m: fl
         .withColumn("typical_use", F.median("n_fixes").over(Window.partitionBy(*LINE_DIRECTION)))
         .filter(F.col("n_fixes") >= _MIN_RELATIVE_USE * F.col("typical_use"))
     )
+
+
+def _posts_along(segments: DataFrame, every_m: float) -> DataFrame:
+    """Put sites on each segment, at both ends and at most ``every_m`` apart."""
+    gaps = F.floor(F.col("step_m") / every_m) + 1
+    share = F.col("post") / gaps
+    places = {
+        f"site_{axis}": (1 - share) * F.col(f"from_{axis}") + share * F.col(f"to_{axis}")
+        for axis in _AXES
+    }
+    return segments.withColumn("post", F.explode(F.sequence(F.lit(0), gaps))).withColumns(places)

@@ -9,11 +9,11 @@ from kerbline.functions import clock
 from kerbline.functions.geo import is_located, point
 from kerbline.functions.measures import ratio
 from kerbline.operators import movement
-from kerbline.operators.collection import POLL_INTERVAL_S
 from kerbline.operators.summary import with_local_time
 from kerbline.schemas import HOUR
-from kerbline.scratch import materialize_measuring
-from kerbline.toolkit.sequences import total, with_running
+from kerbline.scratch import materialize, materialize_measuring
+from kerbline.toolkit.joins import for_hot_keys
+from kerbline.toolkit.sequences import total, with_previous, with_running
 
 # Each fault that is measured as a share, with the column that counts its chances to occur.
 _SHARE_FAULTS = {"frozen": "n_polls", "silent": "n_due", "jump": "n_moves", "garbled": "n_reports"}
@@ -25,11 +25,12 @@ _NORMAL_INTERQUARTILE_RANGE = 1.349
 _SCORE_STEPS = 1_000
 
 
-def tracker_symptoms(positions: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
+def tracker_symptoms(positions: DataFrame, off_duty_s: int = 2 * clock.HOUR_S) -> DataFrame:
     """Measure how each bus reports.
 
     * ``frozen_share``: polls that brought no time which the bus had not yet reported in that hour.
-    * ``silent_share``: polls that it missed between its first and last appearance in an hour.
+    * ``silent_share``: polls of its line that it missed between two reports on that line. A bus
+      that stays away for longer than ``off_duty_s`` is taken to have been out of service.
     * ``jump_share``: moves that are too fast for a bus.
     * ``garbled_share``: reports without a readable time or usable coordinates.
     * ``clock_offset_s``: how far its clock is ahead of the feed's, going by the freshest report of
@@ -37,29 +38,27 @@ def tracker_symptoms(positions: DataFrame, interval_s: int = POLL_INTERVAL_S) ->
     """
     polled = clock.epoch_seconds(clock.poll_time(F.col("dt"), F.col("hh"), F.col("hr")))
     is_garbled = F.isnull("ts_local") | ~is_located(point())
-    polls = (
+    polls = materialize(
         with_local_time(positions.filter(F.col("prefixo").isNotNull()))
         .groupBy("prefixo", *HOUR, "hr")
         .agg(
             F.count("*").alias("n_reports"),
             F.count_if(is_garbled).alias("n_garbled"),
             clock.epoch_seconds(F.max("ts_local")).alias("reported"),
+            F.min("cod_linha").alias("cod_linha"),
         )
         .withColumn("polled", polled)
     )
-    span_polls = F.floor((F.max("polled") - F.min("polled")) / interval_s) + 1
     hours = polls.groupBy("prefixo", *HOUR).agg(
         F.sum("n_reports").alias("n_reports"),
         F.sum("n_garbled").alias("n_garbled"),
         F.count("*").alias("n_polls"),
-        F.greatest(span_polls, F.count("*")).alias("n_due"),
         (F.count("reported") - F.count_distinct("reported")).alias("n_frozen"),
         F.max(F.col("reported") - F.col("polled")).alias("offset_s"),
     )
     reporting = hours.groupBy("prefixo").agg(
-        *[F.sum(name).alias(name) for name in ("n_reports", "n_polls", "n_due")],
+        *[F.sum(name).alias(name) for name in ("n_reports", "n_polls")],
         ratio(F.sum("n_frozen"), F.sum("n_polls")).alias("frozen_share"),
-        ratio(F.sum("n_due") - F.sum("n_polls"), F.sum("n_due")).alias("silent_share"),
         ratio(F.sum("n_garbled"), F.sum("n_reports")).alias("garbled_share"),
         F.percentile_approx("offset_s", 0.5).alias("clock_offset_s"),
     )
@@ -71,7 +70,13 @@ def tracker_symptoms(positions: DataFrame, interval_s: int = POLL_INTERVAL_S) ->
             ratio(F.count_if(~F.col("plausible")), F.count("*")).alias("jump_share"),
         )
     )
-    return reporting.join(jumping, "prefixo", "left")
+    missed = F.coalesce("n_missed", F.lit(0))
+    return (
+        reporting.join(jumping, "prefixo", "left")
+        .join(_missed_polls(polls, off_duty_s), "prefixo", "left")
+        .withColumn("n_due", F.col("n_polls") + missed)
+        .withColumn("silent_share", missed / F.col("n_due"))
+    )
 
 
 def faulty_tracker_scores(positions: DataFrame, repair_score: float = 6.0) -> DataFrame:
@@ -127,6 +132,20 @@ def faulty_tracker_scores(positions: DataFrame, repair_score: float = 6.0) -> Da
     )
 
 
+def _missed_polls(polls: DataFrame, off_duty_s: int) -> DataFrame:
+    """Number the polls in which each line was heard, and count the numbers that a bus skips."""
+    heard = polls.select("prefixo", "cod_linha", "polled").dropna()
+    line_polls = heard.select("cod_linha", "polled").distinct()
+    numbered = with_running(line_polls, ["cod_linha"], "polled", {"number": total(F.lit(1))})
+    reports = heard.join(for_hot_keys(numbered.fillna({"number": 0})), ["cod_linha", "polled"])
+    return (
+        with_previous(reports, ["prefixo"], "polled", off_duty_s, ["cod_linha", "number"])
+        .filter("cod_linha = prev_cod_linha")
+        .groupBy("prefixo")
+        .agg(F.sum(F.col("number") - F.col("prev_number") - 1).alias("n_missed"))
+    )
+
+
 def _share_excess(share: Column, chances: Column, usual: float, spread: float) -> Column:
     """Measure a share against the fleet's spread and the noise of so few chances together."""
     noise = (usual * (1 - usual) + 1 / chances) / chances

@@ -100,7 +100,9 @@ def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of each line's departures that were punctual, per direction and date."""
-    return adherence.line_punctuality(schedule_deviation(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    timetable = data.timetable("routes", "stops", "calendar")
+    return adherence.line_punctuality(adherence.stop_visits(data.fixes(), timetable), timetable)
 
 
 def off_route_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,47 +6,39 @@ The fewest vertices are a shortest path through the graph of permitted shortcuts
 
 from __future__ import annotations
 
-import sys
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from kerbline.functions.geo import METRES_PER_DEGREE
 
-# This module travels with its UDF, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Bounds the working memory of a task.
-_VERTICES_AT_ONCE = 50_000
-
 _FLOAT_NOISE_M = 1e-6
 
 
-def kept_vertices(lats: Column, lons: Column, tolerance_m: float) -> Column:
-    """Flag which vertices to keep, for a polyline given as two non-empty arrays.
+def flag_kept(batches: Iterator[pa.RecordBatch], tolerance_m: float) -> Iterator[pa.RecordBatch]:
+    """Add ``kept`` to consecutive polylines, as rows of ``lat``, ``lon`` and ``is_first``.
 
     Both ends are kept. Each dropped vertex is within ``tolerance_m`` of the segment that replaces
-    it, measured on a flat plane centred on that vertex.
+    it, measured on a flat plane centred on that vertex. A polyline that is not known to have ended
+    waits for the next batch, so memory holds one batch and one polyline.
     """
 
-    def thin_together(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(lat.value_lengths().to_numpy())])
-        kept = fewest_vertices(
-            lat.flatten().to_numpy(), lon.flatten().to_numpy(), offsets, tolerance_m
-        )
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(kept))
-
-    @F.arrow_udf("array<boolean>")
-    def thin(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        share = np.cumsum(lat.value_lengths().to_numpy()) // _VERTICES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1), len(lat)]
-        return pa.concat_arrays([thin_together(lat[a:b], lon[a:b]) for a, b in pairwise(cuts)])
-
-    return thin(lats, lons)
+    def thinned(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        lat, lon, is_first = (rows[name].to_numpy() for name in ("lat", "lon", "is_first"))
+        kept = fewest_vertices(lat, lon, np.flatnonzero(np.append(is_first, True)), tolerance_m)
+        return rows.append_column("kept", pa.array(kept)).to_batches()
+
+    waiting = []
+    for batch in batches:
+        firsts = np.flatnonzero(batch["is_first"].to_numpy(zero_copy_only=False))
+        if firsts.size:
+            yield from thinned([*waiting, batch[: firsts[-1]]])
+            waiting, batch = [], batch[firsts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield from thinned(waiting)
 
 
 def fewest_vertices(

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 def with_neighbours(rows: DataFrame, array: str, value: str, max_length: int) -> DataFrame:
     """Add the last element up to ``value`` as ``before``, and the first above it as ``after``.
 
-    Either is null if there is none. Every halving is a column of its own, which keeps the search in
-    generated code; Spark's array functions would interpret a lambda for each element.
+    ``earlier`` is the element that precedes ``before``. Each is null if there is none. Every
+    halving is a column of its own, which keeps the search in generated code; Spark's array
+    functions would interpret a lambda for each element.
     """
     passed = F.col("n_passed")
     rows = rows.withColumn("n_passed", F.lit(0))
     for step in (1 << bit for bit in reversed(range(max_length.bit_length()))):
         can_step = F.get(array, passed + (step - 1)) <= F.col(value)
         rows = rows.withColumn("n_passed", passed + F.when(can_step, step).otherwise(0))
-    neighbours = {"before": F.get(array, passed - 1), "after": F.get(array, passed)}
+    steps_back = {"earlier": 2, "before": 1, "after": 0}
+    neighbours = {name: F.get(array, passed - steps) for name, steps in steps_back.items()}
     return rows.withColumns(neighbours).drop("n_passed")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import random
+import re
 from datetime import datetime, timedelta
+from statistics import fmean
 
+import pyarrow as pa
 import pytest
 
 from kerbline import schemas
-from kerbline.operators import forecasts, matching, shapes, trackers
+from kerbline.operators import adherence, forecasts, matching, shapes, trackers
 from kerbline.operators.line_profiles import line_profile_clusters
 from kerbline.operators.movement import clean_fixes
 from kerbline.toolkit import polylines
@@ -22,15 +26,17 @@ def fixes_of(spark, rows):
     return clean_fixes(frame(spark, schemas.POSITIONS, rows))
 
 
-def test_runs_are_matched_by_where_they_are_not_by_when_they_were_first_seen(spark):
-    def run(bus, start_minute, stops):
-        times = {stop: MONDAY + timedelta(minutes=start_minute + 4 * stop) for stop in stops}
-        return [position(bus, time, **place(1_000 * stop, 0)) for stop, time in times.items()]
+def run(bus, start_minute, stops=range(7), **changes):
+    """Drive past stops that are a kilometre and four minutes apart."""
+    times = {stop: MONDAY + timedelta(minutes=start_minute + 4 * stop) for stop in stops}
+    return [position(bus, time, **place(1_000 * n, 0), **changes) for n, time in times.items()]
+
 
-    starts = {"first": 0, "second": 10, "skipped": 20, "unwatched": 300}
-    planned = timetable(
+def plan(spark, starts, names=("L1",)):
+    """Plan trips over those stops that start so many minutes after seven on Monday."""
+    return timetable(
         spark,
-        routes=[("r", "L1")],
+        routes=[("r", name) for name in names],
         stops=[(f"s{n}", *map(str, place(1_000 * n, 0).values())) for n in range(7)],
         trips=[(trip, "r", "WK", 0) for trip in starts],
         stop_times=[
@@ -40,14 +46,13 @@ def test_runs_are_matched_by_where_they_are_not_by_when_they_were_first_seen(spa
         ],
         calendar=[("WK", 1, 1, 1, 1, 1, 0, 0, "20250901", "20250930")],
     )
-    seen = [
-        *run("seen late", 1, range(3, 7)),
-        *run("whole", 13, range(7)),
-        *run("relief", 90, range(7)),
-        *run("blip", 20, [1]),
-    ]
 
-    result = matching.match_runs_to_trips(fixes_of(spark, seen), planned)
+
+def test_runs_are_matched_by_where_they_are_not_by_when_they_were_first_seen(spark):
+    planned = plan(spark, {"first": 0, "second": 10, "skipped": 20, "unwatched": 300})
+    seen = [*run("seen late", 1, range(3, 7)), *run("whole", 13), *run("relief", 90)]
+
+    result = matching.match_runs_to_trips(fixes_of(spark, seen + run("blip", 150, [1])), planned)
 
     assert tuples(result, "status", "prefixo", "trip_id", "deviation_s") == [
         ("cancelled", None, "skipped", None),
@@ -58,6 +63,55 @@ def test_runs_are_matched_by_where_they_are_not_by_when_they_were_first_seen(spa
     ]
 
 
+def test_no_hour_name_or_short_run_makes_a_trip_look_cancelled(spark):
+    starts = {"02:58": -242, "07:00": 0, "09:00": 120, "11:00": 240, "23:58": 1_018}
+    seen = [*run("night", -239), *run("other name", 0, cod_linha="L0"), *run("midnight", 1_021)]
+    seen += [*run("short", 120, [3, 4]), *run("whole", 245), *run("stray", 240, [3])]
+
+    result = matching.match_runs_to_trips(fixes_of(spark, seen), plan(spark, starts, ["L0", "L1"]))
+
+    assert tuples(result, "trip_id", "prefixo", "status", "deviation_s") == [
+        (None, "stray", "fragment", None),
+        ("02:58", "night", "matched", 180),
+        ("07:00", "other name", "matched", 0),
+        ("09:00", "short", "matched", 0),
+        ("11:00", "whole", "matched", 300),
+        ("23:58", "midnight", "matched", 180),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("headway", "expected"), [(10, (0, 0, 0, 35, None)), (15, (0, 0, 35, 0, 540.0))]
+)
+def test_buses_that_run_nine_minutes_late_are_never_punctual(spark, headway, expected):
+    planned = plan(spark, {str(n): headway * n for n in range(5)})
+    seen = [fix for n in range(5) for fix in run(str(n), headway * n + 9)]
+
+    visits = adherence.stop_visits(fixes_of(spark, seen), planned)
+    result = adherence.line_punctuality(visits, planned)
+
+    counts = ("n_early", "n_punctual", "n_late", "n_frequent", "mean_delay_s")
+    assert tuples(result, *counts) == [expected]
+
+
+def test_a_long_winding_shape_keeps_its_spacing_and_bends(spark):
+    def road(metres):
+        leg, along = divmod(metres, 3_000)
+        east = min(along, 2_000)
+        return 2_000 - east if leg % 2 else east, 1_000 * leg + along - east
+
+    rows = [
+        position(str(bus), MONDAY + timedelta(seconds=30 * step), **place(*road(metres)))
+        for bus in range(8)
+        for step, metres in enumerate(range(25 * bus, 150_000, 200))
+    ]
+
+    shape = shapes.infer_line_shapes(fixes_of(spark, rows)).orderBy("point_no").collect()
+
+    assert shape[-1].distance_m == pytest.approx(150_000, rel=0.04)
+    assert len(shape) == pytest.approx(1_500, rel=0.04)
+
+
 def test_a_shape_follows_the_road_despite_noise_diversions_and_jumps(spark):
     def road(metres):
         return min(metres, 3_000), max(metres - 3_000, 0)
@@ -85,25 +139,45 @@ def test_a_shape_follows_the_road_despite_noise_diversions_and_jumps(spark):
     assert points[0][1] < points[-1][1]
 
 
-def test_a_long_run_is_thinned_in_pieces_without_losing_a_fix(spark):
-    evening = MONDAY.replace(hour=23, minute=50)
-    rows = [position("1", evening + timedelta(minutes=n), **place(300 * n, 0)) for n in range(25)]
+def test_a_parked_or_straight_run_of_any_length_keeps_only_its_ends(spark):
+    rows = [position("busy", MONDAY + timedelta(seconds=n)) for n in range(5_000)]
+    rows += [position("three days", MONDAY + timedelta(minutes=2 * n)) for n in range(2_160)]
+    rows += run("over midnight", 1_000, range(25))
 
-    thinned = shapes.simplify_tracks(fixes_of(spark, rows), max_piece_fixes=20)
+    thinned = shapes.simplify_tracks(fixes_of(spark, rows)).toArrow()
 
-    flags = [kept for _, kept in tuples(thinned, "ts_local", "kept")]
-    assert flags == [number in (0, 19, 20, 24) for number in range(25)]
+    counts = thinned.group_by("prefixo").aggregate([("kept", "count"), ("kept", "sum")])
+    assert sorted(tuple(row.values()) for row in counts.to_pylist()) == [
+        ("busy", 5_000, 2),
+        ("over midnight", 25, 2),
+        ("three days", 2_160, 2),
+    ]
 
 
-def test_thinning_does_not_depend_on_how_runs_are_batched(spark, monkeypatch):
-    monkeypatch.setattr(polylines, "_VERTICES_AT_ONCE", 5)
-    sizes = [7, 1, 3, 2, 12, 4]
-    straight = [([0.01 * n for n in range(size)],) for size in sizes]
-    lines = frame(spark, "degrees array<double>", straight).coalesce(1)
+@pytest.mark.parametrize("batch_rows", [1, 4, 100])
+def test_thinning_does_not_depend_on_how_runs_are_batched(batch_rows):
+    places = [(n, size) for size in (7, 1, 3, 2, 12, 4) for n in range(size)]
+    degrees = [0.01 * n for n, _ in places]
+    rows = pa.table({"lat": degrees, "lon": degrees, "is_first": [n == 0 for n, _ in places]})
 
-    flags = lines.select(polylines.kept_vertices(lines.degrees, lines.degrees, 100)).collect()
+    flagged = pa.Table.from_batches(polylines.flag_kept(rows.to_batches(batch_rows), 100))
 
-    assert flags == [([n in (0, size - 1) for n in range(size)],) for size in sizes]
+    assert flagged["kept"].to_pylist() == [n in (0, size - 1) for n, size in places]
+
+
+def test_silence_across_full_hours_is_a_fault_but_a_long_break_is_not(spark):
+    reports_at = {"silent": lambda poll: poll % 30 < 10, "split": lambda poll: poll % 150 < 30}
+    rows = [
+        position(bus, MONDAY + timedelta(minutes=2 * poll))
+        for bus in [*reports_at, *map(str, range(10))]
+        for poll in range(180)
+        if bus not in reports_at or reports_at[bus](poll)
+    ]
+
+    scores = trackers.faulty_tracker_scores(frame(spark, schemas.POSITIONS, rows))
+
+    flagged = tuples(scores.filter("needs_repair"), "prefixo", "main_fault", "silent_share")
+    assert flagged == [("silent", "silent", 100 / 160)]
 
 
 def test_each_kind_of_faulty_tracker_is_found_and_named(spark):
@@ -128,7 +202,13 @@ def test_each_kind_of_faulty_tracker_is_found_and_named(spark):
     assert max(row[2] for row in flagged) <= len(faults)
 
 
-def test_the_fleet_forecast_learns_rush_hours_and_never_sees_the_test_week(spark):
+def last_reported_error(caplog):
+    return float(re.findall(r"mean absolute error .* model (\S+),", caplog.text)[-1])
+
+
+def test_the_fleet_forecast_learns_rush_hours_and_never_sees_the_test_week(spark, caplog):
+    caplog.set_level(logging.INFO, forecasts.log.name)
+
     def predictions(extra_in_test_week):
         rows = [
             position(str(bus), MONDAY + timedelta(days=day, hours=hour), cod_linha=line)
@@ -144,9 +224,11 @@ def test_the_fleet_forecast_learns_rush_hours_and_never_sees_the_test_week(spark
 
     assert [row[3] for row in changed] == pytest.approx([row[3] for row in usual])
     assert all(row[3] == pytest.approx(row[4]) for row in usual if row[0] != "new")
+    assert last_reported_error(caplog) == pytest.approx(fmean(abs(r[3] - r[4]) for r in changed))
 
 
-def test_the_travel_time_forecast_learns_slow_hops_and_never_sees_the_test_week(spark):
+def test_the_travel_time_forecast_learns_slow_hops_and_never_sees_the_test_week(spark, caplog):
+    caplog.set_level(logging.INFO, forecasts.log.name)
     stops = [(f"s{n}", *map(str, place(500 * n, 0).values())) for n in range(3)]
     schema = (
         "prefixo string, arrival_local timestamp_ntz, cod_linha string, sentido int, stop_id string"
@@ -168,6 +250,7 @@ def test_the_travel_time_forecast_learns_slow_hops_and_never_sees_the_test_week(
     assert len(usual) == 14
     assert [row[1] for row in changed] == pytest.approx([row[1] for row in usual])
     assert all(abs(model - truth) < abs(mean - truth) / 3 for _, model, truth, mean in usual)
+    assert last_reported_error(caplog) == pytest.approx(fmean(abs(r[1] - r[2]) for r in changed))
 
 
 def test_lines_with_equal_shares_cluster_together_even_with_few_kinds(spark):

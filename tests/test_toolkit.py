@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbline.toolkit import graphs, grid, joins, sequences
 from kerbline.toolkit.nearest import nearest_site, shortlist, site_axes
-from kerbline.toolkit.pairing import closest_first, pair_nearest
+from kerbline.toolkit.pairing import pair_nearest
 from kerbline.toolkit.polylines import fewest_vertices
 from kerbline.toolkit.quantiles import exact_median
+from kerbline.toolkit.range_totals import totals_in_range
 from kerbline.toolkit.sequences import BLOCK, highest, total
 from kerbline.toolkit.sorted_arrays import with_neighbours
 from tests.support import (
@@ -135,7 +136,8 @@ def test_neighbours_in_sorted_arrays_are_found_at_every_position(spark):
 
     found = with_neighbours(frame(spark, "array array<int>, value int", rows), "array", "value", 8)
 
-    for array, value, before, after in found.collect():
+    for array, value, earlier, before, after in found.collect():
+        assert earlier == (before - 2 if before else None)
         assert before == max((item for item in array or [] if item <= value), default=None)
         assert after == min((item for item in array or [] if item > value), default=None)
 
@@ -166,35 +168,76 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert tuples(roots) == [(n, 0) for n in range(1, 200)] + [(n, 500) for n in in_star]
 
 
-def test_rows_of_the_same_second_get_different_partners(spark):
-    left = [(1, 10, "a"), (1, 10, "b"), (1, 10, "c"), (1, 500, "d"), (2, 11, "e")]
-    right = [(1, 11, "x"), (1, 11, "y"), (1, 40, "z"), (1, 900, "w")]
-
+def pairs_of(spark, left, right, max_gap_s):
     pairs = pair_nearest(
-        frame(spark, "day int, left_s bigint, run string", left),
-        frame(spark, "day int, right_s bigint, trip string", right),
-        ["day"],
-        max_gap_s=30,
+        frame(spark, "key int, left_s bigint, left string", left),
+        frame(spark, "key int, right_s bigint, right string", right),
+        ["key"],
+        max_gap_s,
     )
+    return tuples(pairs, "left", "right")
 
-    partners = {None: "w", "a": "x", "b": "y", "c": "z", "d": None, "e": None}
-    assert tuples(pairs, "run", "trip") == list(partners.items())
 
+def test_pairing_equals_a_greedy_pass_over_all_pairs(spark):
+    chance = random.Random(1)
+    left, right = (
+        [(chance.randrange(30), BLOCK + chance.randint(-30, 30), f"{n:03}") for n in range(400)]
+        for _ in range(2)
+    )
+    # Nested pairs across the border of a block, of which each sweep can form only the innermost.
+    left += [(99, BLOCK - 9 + n, f"nested {n:02}") for n in range(15)]
+    right += [(99, BLOCK + 6 + n, f"nested {n:02}") for n in range(15)]
+    offers = [
+        (abs(a[1] - b[1]), a[1] < b[1], a[2], b[2])
+        for a, b in itertools.product(left, right)
+        if a[0] == b[0] and abs(a[1] - b[1]) <= 27
+    ]
+    expected = {}
+    for *_, one, other in sorted(offers):
+        if one not in expected and other not in expected.values():
+            expected[one] = other
 
-@settings(deadline=None, derandomize=True)
-@given(
-    st.dictionaries(st.tuples(st.integers(0, 60), st.integers(0, 1)), st.integers(1, 3), min_size=1)
-)
-def test_closest_first_equals_greedy_matching_of_all_pairs(counts):
-    events = sorted((*event, count) for event, count in counts.items())
-    left, right = ({s: n for (s, side), n in counts.items() if side == own} for own in (0, 1))
-    expected = []
-    for a, b in sorted(itertools.product(left, right), key=lambda p: (abs(p[0] - p[1]), min(p))):
-        if abs(a - b) <= 10 and (n := min(left[a], right[b])):
-            expected.append((a, b, n))
-            left[a], right[b] = left[a] - n, right[b] - n
+    assert pairs_of(spark, left, right, 27) == sorted(expected.items())
+
+
+def test_a_row_offered_under_two_keys_is_paired_once(spark):
+    left = [(1, 15, "far"), (2, 11, "near")]
+    right = [(1, 10, "both"), (2, 10, "both"), (1, 30, "spare")]
+
+    assert pairs_of(spark, left, right, 30) == [("far", "spare"), ("near", "both")]
+
+
+def test_totals_in_range_equal_measuring_every_pair(spark):
+    spots, probes = scatter(700, 250), list(set(scatter(300, 400, seed=2)))
+    sites = [(*spot, n % 3 or None, n % 170 or None) for n, spot in enumerate(spots)]
+
+    found = totals_in_range(
+        frame(spark, "lat double, lon double", probes),
+        frame(spark, "site_lat double, site_lon double, weight int, route int", sites),
+        "route",
+        500,
+    )
+
+    near = {at: [site for site in sites if haversine_m(at, site[:2]) <= 500] for at in probes}
+    assert tuples(found) == [
+        (*at, sum(site[2] or 0 for site in own), len({site[3] for site in own} - {None}))
+        for at, own in sorted(near.items())
+    ]
+
+
+def test_a_default_session_splits_a_hot_key_that_is_aggregated_next(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 9 = 0, id, 0) AS key")
+
+    joined = rows.join(joins.for_hot_keys(rows.groupBy("key").count()), "key")
+    totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    totals.collect()
 
-    assert [match[::2] for match in closest_first(events, 10)] == expected
+    assert "skew=true" in physical_plan(totals)
 
 
 _STEPS = st.lists(st.tuples(st.integers(-3, 6), st.integers(-2, 2)), min_size=1, max_size=14)
