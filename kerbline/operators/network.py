@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.timetable import Timetable
@@ -22,7 +22,7 @@ def network_components(timetable: Timetable) -> DataFrame:
     calls = materialize(timetable.listed_calls.select("trip_id", "stop_id", "route_id"))
     # Tying all stops of a trip to one of them connects the same stops as tying every pair would.
     anchors = for_hot_keys(calls.groupBy("trip_id").agg(F.min("stop_id").alias("dst")))
-    ties = calls.join(anchors.hint("shuffle_hash"), "trip_id")
+    ties = calls.join(anchors.hint("merge"), "trip_id")
     roots = component_roots(ties.withColumnRenamed("stop_id", "src"))
     labelled = materialize(
         calls.select("stop_id", "route_id")
@@ -110,7 +110,7 @@ def rides_from_terminals(timetable: Timetable) -> DataFrame:
     calls = materialize(_calls_of_unlike_trips(timetable))
 
     def ride_once(reached: DataFrame) -> DataFrame:
-        boarded = calls.join(reached, F.col("stop_id") == F.col("node"), "left")
+        boarded = _calls_of_boarded_trips(calls, reached, F.lit(True))
         aboard = timetable.along_trips(boarded, {"best": lowest(F.col("label"))})
         return aboard.filter(F.col("best").isNotNull()).select(
             F.col("stop_id").alias("node"),
@@ -135,8 +135,8 @@ def earliest_arrival(timetable: Timetable, date: datetime.date, start_s: int) ->
     departure = F.col("departure_s")
 
     def ride_once(reached: DataFrame) -> DataFrame:
-        waiting = calls.join(reached, F.col("stop_id") == F.col("node"), "left")
-        boarding = {"boarded_s": lowest(F.when(F.col("label") <= departure, departure))}
+        waiting = _calls_of_boarded_trips(calls, reached, F.col("label") <= departure)
+        boarding = {"boarded_s": lowest(F.when(F.isnotnull("label"), departure))}
         aboard = timetable.along_trips(waiting, boarding).filter(F.col("boarded_s") <= departure)
         return aboard.select(F.col("stop_id").alias("node"), departure.alias("label"))
 
@@ -149,6 +149,13 @@ def earliest_arrival(timetable: Timetable, date: datetime.date, start_s: int) ->
     )
 
 
+def _calls_of_boarded_trips(calls: DataFrame, reached: DataFrame, in_time: Column) -> DataFrame:
+    """Keep the trips that can be boarded at a reached stop, with its ``label`` at those calls."""
+    can_board = (F.col("stop_id") == F.col("node")) & in_time
+    trips = calls.join(reached, can_board, "left_semi").select("trip_id")
+    return calls.join(trips, "trip_id", "left_semi").join(reached, can_board, "left")
+
+
 def _terminal_bays(stops: DataFrame, calls: DataFrame) -> DataFrame:
     """List, as ``node``, the called stops that belong to a station."""
     bays = stops.filter(F.col("parent_station").isNotNull())
