@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from kerbline import schemas
 from kerbline.errors import KerblineError
-from kerbline.plans import landing, merges, refresh, timetable
+from kerbline.plans import landing, merges, reconcile, refresh, timetable
 from kerbline.queries.catalog import all_queries
 from kerbline.session import build_session
 from kerbline.sources.lake import DEFAULT_NETWORK, Lake
@@ -32,6 +32,7 @@ _JOBS = {
     "triage": landing.quarantine_documents,
     "compact": landing.compact_bronze,
     "restore": landing.restore_bronze,
+    "reconcile": reconcile.reconcile_lake,
     "sign-history": merges.build_sign_history,
     "routes": timetable.load_routes,
     "stops": timetable.load_stops,
@@ -52,6 +53,9 @@ _STREAMS = {
     "terminal-traffic": lambda lake, pace: live.stream_terminal_traffic(
         lake, timetable.read_timetable(lake).stops, pace
     ),
+    "next-arrivals": lambda lake, pace: live.stream_next_arrivals(
+        lake, timetable.read_timetable(lake), pace
+    ),
     "unserved-alerts": lambda lake, pace: live.stream_unserved_alerts(
         lake, timetable.read_timetable(lake), pace
     ),

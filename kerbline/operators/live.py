@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import clock
 from kerbline.functions.rows import first_row
+from kerbline.operators.documents import document_positions, snapshot_catalog
 from kerbline.operators.movement import valid_reports
 from kerbline.operators.summary import timed_reports
 from kerbline.schemas import LINE_DIRECTION
@@ -25,14 +26,14 @@ AT_TERMINAL_M = 150
 
 def vehicle_state(positions: DataFrame) -> DataFrame:
     """Give each bus's latest valid report and its number of valid reports. Works on streams too."""
-    state = ("ts_local", *LINE_DIRECTION, "lat", "lon")
-    latest = first_row("age", *state)
-    return (
-        valid_reports(positions)
-        .withColumn("age", -clock.epoch_seconds(F.col("ts_local")))
-        .groupBy("prefixo")
-        .agg(*[latest[name].alias(name) for name in state], F.count("*").alias("n_reports"))
-    )
+    return _latest_reports(valid_reports(positions))
+
+
+def vehicle_state_with_clock(documents: DataFrame) -> DataFrame:
+    """Add to the state of the buses a row without a bus, dated when the last snapshot was taken."""
+    ticks = snapshot_catalog(documents).select(F.col("collected_at").alias("ts_local"))
+    reports = valid_reports(document_positions(documents))
+    return _latest_reports(reports.unionByName(ticks, allowMissingColumns=True))
 
 
 def distinct_reports(positions: DataFrame) -> DataFrame:
@@ -132,3 +133,13 @@ def vehicle_sessions(hourly_sessions: DataFrame) -> DataFrame:
             "prefixo", "session.start_local", "end_local", "n_reports", "session.silence_before_s"
         )
     )
+
+
+def _latest_reports(reports: DataFrame) -> DataFrame:
+    state = ("ts_local", *LINE_DIRECTION, "lat", "lon")
+    latest = first_row("age", *state)
+    return (
+        reports.withColumn("age", -clock.epoch_seconds(F.col("ts_local")))
+        .groupBy("prefixo")
+        .agg(*[latest[name].alias(name) for name in state], F.count("*").alias("n_reports"))
+    )

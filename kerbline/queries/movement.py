@@ -8,6 +8,7 @@ from kerbline.operators import (
     adherence,
     bunching,
     comparison,
+    delivery,
     diversions,
     forecasts,
     matching,
@@ -15,6 +16,7 @@ from kerbline.operators import (
     shapes,
     sketches,
 )
+from kerbline.plans.timetable import publish_operated_timetable
 from kerbline.queries.dataset import Dataset
 
 
@@ -117,6 +119,23 @@ def match_runs_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_runs_to_trips(data.fixes(), data.timetable("routes", "stops", "calendar"))
 
 
+def operated_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bus, actual time and delay at every call of every trip that was driven."""
+    data = Dataset(spark, data_dir)
+    lake = data.empty_lake()
+    publish_operated_timetable(lake, data.fixes(), data.timetable("routes", "stops", "calendar"))
+    return lake.operated_timetable.read()
+
+
+def operator_service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the trips and kilometres that each operator owed and delivered per day."""
+    data = Dataset(spark, data_dir)
+    timetable = data.timetable("routes", "stops", "calendar")
+    matches = matching.match_runs_to_trips(data.fixes(), timetable)
+    agencies = data.table("gtfs_routes", "route_id string, agency_id string")
+    return delivery.operator_service_delivery(matches, timetable, agencies)
+
+
 def travel_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last week's travel times between stops from the weeks before."""
     visits = stop_visits(spark, data_dir)

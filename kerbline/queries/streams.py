@@ -84,6 +84,14 @@ def stream_unserved_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_alerts(lake)
 
 
+def stream_next_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a board of when the next bus of each line is expected at each stop."""
+    lake, pace = _backlog(spark, data_dir)
+    timetable = Dataset(spark, data_dir).timetable("routes", "stops")
+    live.stream_next_arrivals(lake, timetable, pace).awaitTermination()
+    return read_live(LiveTables(lake).arrivals)
+
+
 def _backlog(spark: SparkSession, data_dir: str) -> tuple[Lake, Pace]:
     """Make a lake in whose bronze folder all documents wait to be streamed."""
     data = Dataset(spark, data_dir)

@@ -80,6 +80,12 @@ FLEET_SKETCHES = (
     "dt string, cod_linha string, vehicles binary, reports binary, qtd_registros bigint, date date"
 )
 
+OPERATED_TIMETABLE = (
+    "service_date date, trip_id string, call_no bigint, stop_id string, route_id string, "
+    "prefixo string, scheduled_local timestamp_ntz, actual_local timestamp_ntz, source string, "
+    "delay_s bigint"
+)
+
 LATEST_SOURCE = "file_path string, dt string, hh string, modified_at timestamp_ntz"
 
 GAZETTEER = "place_id bigint, lat double, lon double, response string"

@@ -136,6 +136,7 @@ class Bronze:
         consult. A document is ``refused`` if its path could lead out of the folder or another file
         has it.
         """
+        documents = _with_hour(conform(documents, schemas.PACKED_DOCUMENTS))
         if self.exists():
             documents = join_null_safe(documents, self._packed(), _IDENTITY, "left_anti")
         else:

@@ -75,6 +75,7 @@ class Lake:
         self.fleet_sketches = Table(
             spark, f"{silver}_refinado/frota_diaria", schemas.FLEET_SKETCHES, ("dt",)
         )
+        self.hour_findings = Table(spark, f"{silver}_refinado/conciliacao")
         self.sign_history = Table(spark, f"{silver}_refinado/historico_letreiros")
 
         self.routes = Table(spark, f"{silver}_gtfs/rotas_gtfs")
@@ -98,6 +99,9 @@ class Lake:
             schemas.PERIOD_PROFILE,
             order_by=("cod_linha", "sentido", "tipo_dia", "periodo_dia"),
         )
+        self.operated_timetable = Table(
+            spark, f"{gold}/Horario_Realizado", schemas.OPERATED_TIMETABLE, ("service_date",)
+        )
         self.latest = LatestSnapshot(spark, f"{gold}/Ultimo_JSON")
 
     def checkpoint(self, stream: str) -> str:

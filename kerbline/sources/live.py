@@ -28,6 +28,10 @@ _TERMINALS = (
     "stop_id string, window_start timestamp_ntz, n_vehicles bigint, n_lines bigint, "
     "n_reports bigint"
 )
+_ARRIVALS = (
+    "stop_id string, cod_linha string, sentido bigint, expected_local timestamp_ntz, "
+    "prefixo string, n_buses bigint"
+)
 _PRESENCE_TALLY = "dt string, hh string, cod_linha string, sentido bigint, prefixo string"
 _ALERTS = "dt string, hh string, cod_linha string, sentido bigint, qtd_viagens_planejadas bigint"
 
@@ -44,6 +48,7 @@ class LiveTables:
             return result(f"parciais/{name}", f"{schema}, batch bigint", (*folders, "batch"))
 
         self.vehicles = result("veiculos", _VEHICLES, ("shard",))
+        self.arrivals = result("proximas_chegadas", _ARRIVALS, ())
         self.fixes = result("posicoes_distintas", _FIXES)
         self.slide_tally = tally("frota_janela", _SLIDE_TALLY)
         self.windows = result("frota_janela", _WINDOWS)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.operators import comparison, live
+from kerbline.functions.clock import epoch_seconds
+from kerbline.operators import arrivals, comparison, live
 from kerbline.operators.dimensions import terminal_points
 from kerbline.operators.timetable import Timetable
 from kerbline.schemas import HOUR, LINE_DIRECTION
-from kerbline.scratch import cached, materialize
+from kerbline.scratch import cached, materialize, materialize_measuring
 from kerbline.sources.lake import Lake
 from kerbline.sources.live import REPORT_HOUR, LiveTables, read_live
 from kerbline.sources.tables import Table, Touched
@@ -43,6 +44,23 @@ def stream_vehicle_state(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     return for_each_batch(state, apply, lake, "vehicle_state", pace, mode="complete")
 
 
+def stream_next_arrivals(lake: Lake, timetable: Timetable, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep a board of when the next bus of each line is expected at each stop.
+
+    Every expectation depends on the time of the latest snapshot, so each batch redraws the board
+    from the state of the fleet.
+    """
+    board, calls = LiveTables(lake).arrivals, materialize(arrivals.main_pattern_calls(timetable))
+    now_s = F.max(F.when(F.isnull("prefixo"), epoch_seconds(F.col("ts_local"))))
+
+    def apply(state: DataFrame, _batch: int) -> None:
+        state, clock = materialize_measuring(state, now_s=now_s)
+        board.replace(arrivals.next_arrivals(state.dropna(subset="prefixo"), calls, clock["now_s"]))
+
+    state = live.vehicle_state_with_clock(lake.bronze.read_stream(pace.max_files_per_batch))
+    return for_each_batch(state, apply, lake, "next_arrivals", pace, mode="complete")
+
+
 def stream_new_fixes(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Append each distinct report once. The output itself is the memory of what has been seen."""
     table = LiveTables(lake).fixes

@@ -187,6 +187,38 @@ def check_run_matches(result: pa.Table, database: DuckDBPyConnection) -> None:
         assert row["status"] != "matched" or abs(row["deviation_s"]) <= 1_800
 
 
+def check_operated_timetable(result: pa.Table, database: DuckDBPyConnection) -> None:
+    database.register("driven", result)
+    planned = database.sql(f"""
+        SELECT
+            service_date, trip_id, call_no, stop_id, route_id, prefixo,
+            service_date + to_seconds(departure_s) AS scheduled_local
+        FROM (SELECT service_date, trip_id, min(prefixo) AS prefixo FROM driven GROUP BY ALL)
+        JOIN ({statement("timetable_calls")}) USING (trip_id)
+    """).to_arrow_table()
+    assert_same_rows(result.select(planned.column_names), planned)
+    assert not database.sql(f"""
+        FROM driven d ANTI JOIN ({statement("stop_visits")}) v
+            ON d.prefixo = v.prefixo AND d.stop_id = v.stop_id
+            AND actual_local IN (arrival_local, departure_local)
+        WHERE source = 'observed'
+        UNION ALL
+        FROM driven
+        WHERE (source = 'unknown') <> (actual_local IS NULL)
+            OR delay_s IS DISTINCT FROM date_diff('second', scheduled_local, actual_local)
+    """).fetchall()
+
+
+def check_service_delivery(result: pa.Table, database: DuckDBPyConnection) -> None:
+    rows = result.to_pylist()
+    agencies = database.sql("SELECT agency_id FROM gtfs_routes").fetchall()
+    assert len({(row["agency_id"], row["service_date"]) for row in rows}) == len(rows)
+    for row in rows:
+        assert row["agency_id"] is None or (row["agency_id"],) in agencies
+        assert row["n_vehicles"] <= row["n_operated"] <= row["n_due"] > 0
+        assert (row["delivered_share"] or 0) * row["due_km"] == pytest.approx(row["operated_km"])
+
+
 def check_line_shapes(result: pa.Table, database: DuckDBPyConnection) -> None:
     shapes = database.from_arrow(result).aggregate(
         "cod_linha, sentido, list(point_no ORDER BY point_no), list(distance_m ORDER BY point_no)"
@@ -218,6 +250,8 @@ PROPERTIES = {
     "travel_time_forecast": check_travel_time_forecast,
     "line_profile_clusters": check_line_clusters,
     "match_runs_to_trips": check_run_matches,
+    "operated_timetable": check_operated_timetable,
+    "operator_service_delivery": check_service_delivery,
     "infer_line_shapes": check_line_shapes,
     "faulty_tracker_scores": check_tracker_scores,
 }

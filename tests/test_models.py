@@ -13,9 +13,10 @@ import pyarrow as pa
 import pytest
 
 from kerbline import schemas
-from kerbline.operators import adherence, forecasts, matching, shapes, trackers
+from kerbline.operators import adherence, delivery, forecasts, matching, shapes, trackers
 from kerbline.operators.line_profiles import line_profile_clusters
 from kerbline.operators.movement import clean_fixes
+from kerbline.plans.timetable import publish_operated_timetable
 from kerbline.toolkit import polylines
 from tests.support import frame, place, position, segment_distance_m, timetable, tuples, utc_text
 
@@ -80,6 +81,35 @@ def test_no_hour_name_or_short_run_makes_a_trip_look_cancelled(spark):
     ]
 
 
+def test_the_operated_timetable_observes_interpolates_and_admits_ignorance(spark, lake):
+    # The bus waits a minute at its last stop, where the arrival counts.
+    seen = [*run("1", 1, [1]), *run("1", 2, [3, 5, 6]), *run("1", 3, [6])]
+
+    publish_operated_timetable(lake, fixes_of(spark, seen), plan(spark, {"t": 0}))
+
+    assert tuples(lake.operated_timetable.read(), "call_no", "source", "delay_s") == [
+        (1, "unknown", None),
+        (2, "observed", 60),
+        (3, "interpolated", 90),
+        (4, "observed", 120),
+        (5, "interpolated", 120),
+        (6, "observed", 120),
+        (7, "observed", 120),
+    ]
+
+
+def test_only_trips_in_collected_hours_are_due(spark):
+    planned = plan(spark, {"driven": 0, "skipped": 10, "half collected": 45, "outage": 120})
+    fixes = fixes_of(spark, [*run("1", 0), *run("2", 45, range(4))])
+    agencies = frame(spark, "route_id string, agency_id string", [("r", "B"), ("r", "A")])
+
+    matches = matching.match_runs_to_trips(fixes, planned)
+    [row] = delivery.operator_service_delivery(matches, planned, agencies).collect()
+
+    assert row[:5] == ("A", MONDAY.date(), 2, 1, 1)
+    assert row[5:] == pytest.approx((12, 6, 0.5))
+
+
 @pytest.mark.parametrize(
     ("headway", "expected"), [(10, (0, 0, 0, 35, None)), (15, (0, 0, 35, 0, 540.0))]
 )

@@ -19,7 +19,7 @@ from kerbline.errors import (
 from kerbline.operators import history
 from kerbline.operators.collection import landed_polls
 from kerbline.operators.summary import hourly_summary
-from kerbline.plans import landing, merges, refresh
+from kerbline.plans import landing, merges, reconcile, refresh
 from kerbline.sources import loose_files
 from tests.support import data_files, frame, position, snapshot, snapshot_path, tuples
 
@@ -324,6 +324,22 @@ def test_a_resumed_restore_keeps_polls_of_one_second_and_their_origin(spark, lak
     assert tuples(rebuilt.latest.read(), "file_path") == [(snapshot_path(SEVEN),)]
 
 
+def test_reconciling_repairs_changed_and_missing_hours_once(spark, lake):
+    nine = EIGHT + timedelta(hours=1)
+    stored = [position("1", SEVEN, lat=0.5), position("archived", nine)]
+    lake.positions.replace(frame(spark, schemas.POSITIONS, stored))
+    drop_file(lake, snapshot_path(SEVEN), snapshot(position("1", SEVEN)))
+    drop_file(lake, f"dt=1/hh=1/{snapshot_path(EIGHT)}", snapshot(position("1", EIGHT)))
+
+    assert reconcile.reconcile_lake(lake) == {"missing": 1, "stale": 1}
+    repaired = data_files(lake.positions.path)
+    assert reconcile.reconcile_lake(lake) == {"missing": 0, "stale": 0}
+
+    assert data_files(lake.positions.path) == repaired
+    findings = tuples(reconcile.read_findings(lake), "hh", "status", "n_published")
+    assert findings == [("07", "ok", 1), ("08", "ok", 1), ("09", "no_source", 1)]
+
+
 def test_days_can_be_closed_in_any_order_and_again(spark, lake):
     first, second = SEVEN - timedelta(days=2), SEVEN - timedelta(days=1)
     for time, reports in ((second, 1), (first, 1), (first, 3)):

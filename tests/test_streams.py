@@ -71,6 +71,12 @@ STREAMS = {
         ),
         live.read_alerts,
     ),
+    "stream_next_arrivals": (
+        lambda lake, data: live.stream_next_arrivals(
+            lake, data.timetable("routes", "stops"), DRAIN
+        ),
+        lambda lake: read_live(LiveTables(lake).arrivals),
+    ),
 }
 
 HOURLY_LIVE_STREAMS = {
@@ -91,7 +97,7 @@ def document(minute: int, *buses: tuple[str, str], feed: str = "f1") -> tuple[st
 # The late files join two sessions across midnight, repeat a report, withdraw the only alert of a
 # day and are older than the latest snapshot. The broken document is made up.
 ON_TIME = [document(-7, ("1", "L1")), document(7, ("1", "L1")), document(70, ("1", "L1"))]
-UNTOUCHED = [document(minute, ("1", "L1")) for minute in (-300, 330)]
+UNTOUCHED = [document(minute, ("1", "L1"), ("3", "L2")) for minute in (-300, 330)]
 LATE = [
     document(-1, ("1", "L1"), ("2", "L2")),
     document(7, ("1", "L1"), feed="copy"),
@@ -105,10 +111,14 @@ def dataset(spark, tmp_path_factory) -> Dataset:
     tables = {
         "snapshot_files": ON_TIME + UNTOUCHED + LATE,
         "feed_polls": POLLS,
-        "gtfs_stops": [("terminal", "-20", "-45", 1)],
+        "gtfs_stops": [("terminal", "-20", "-45", 1), ("s", "-20", "-45"), ("t", "-20", "-44")],
         "gtfs_routes": [("r2", "L2")],
         "gtfs_trips": [("evening", "r2", "WK", 0), ("night", "r2", "WK", 0)],
-        "gtfs_stop_times": [("evening", "23:30:00", "s", 1), ("night", "25:00:00", "s", 1)],
+        "gtfs_stop_times": [
+            ("evening", "23:30:00", "s", 1),
+            ("evening", "23:50:00", "t", 2),
+            ("night", "25:00:00", "s", 1),
+        ],
         "gtfs_calendar": [("WK", 1, 1, 1, 1, 1, 0, 0)],
     }
     return Dataset(spark, write_dataset(tmp_path_factory.mktemp("arrivals"), tables))
