@@ -6,7 +6,9 @@ between its machines.
 
 from __future__ import annotations
 
+import atexit
 import itertools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="kerbline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
