@@ -60,7 +60,8 @@ def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def from_binary(column: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """View byte strings, none of them null, as flat numbers and the length of each row."""
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, np.diff(offsets) // values.itemsize
