@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _CODE_POINT_BITS = 21
+# A very long text is counted in blocks of so many characters.
+_BLOCK = 1 << 20
 
 
 def count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,21 +36,24 @@ def count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     Words are runs of letters and marks, lower-cased, with a space on either side. An n-gram is its
     code points packed into one integer, whose order is that of the n-grams as strings.
     """
-    padded = [f" {text} " for text in texts.to_numpy(zero_copy_only=False)]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    seen = np.flatnonzero(np.bincount(points))
-    alphabet, numbers = np.unique([0, *map(_folded, seen.tolist())], return_inverse=True)
-    renumbering = np.zeros(seen[-1] + 1, np.int64)
-    renumbering[seen] = numbers[1:]
-
+    padded = "".join(f" {text} " for text in texts.to_numpy(zero_copy_only=False)) + "  "
+    points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    owner_at = np.repeat(owners.astype(np.int32), pc.utf8_length(texts).to_numpy() + 2)
+    symbol_of = np.zeros(points.max() + 1, np.int64)
+    symbol_of[points] = 1
+    seen = np.flatnonzero(symbol_of)
     # Symbol 0 fills the places that a short n-gram leaves open, and symbol 1 is the space.
-    symbols, radix = renumbering[points], len(alphabet)
-    letter = symbols > 1
-    ones = (np.repeat(owners, list(map(len, padded))) * radix + symbols) * radix**2
-    twos = ones[:-1] + symbols[1:] * radix
-    threes = twos[:-1] + symbols[2:]
-    found = [ones[letter], twos[letter[:-1] | letter[1:]], threes[letter[1:-1]]]
-    keys, counts = count_values(np.concatenate(found))
+    alphabet, symbols = np.unique([0, *map(_folded, seen.tolist())], return_inverse=True)
+    symbol_of[seen], radix = symbols[1:], len(alphabet)
+
+    blocks = [
+        _count_block(symbol_of[points[n : n + _BLOCK + 2]], owner_at[n : n + _BLOCK], radix)
+        for n in range(0, len(owner_at), _BLOCK)
+    ]
+    keys, counts = np.hstack(blocks)
+    if len(blocks) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
     grams = np.zeros(len(keys), np.int64)
     for place in range(3):
         keys, symbol = np.divmod(keys, radix)
@@ -130,6 +135,18 @@ def fit_profiles(documents: DataFrame, size: int = 1_000) -> LanguageProfiles:
     return LanguageProfiles({lang: np.array(grams) for lang, grams in ranked}, size)
 
 
+def _count_block(
+    symbols: np.ndarray, owners: np.ndarray, radix: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start at all but the last two symbols, keyed by owner."""
+    letter = symbols > 1
+    ones = (owners.astype(np.int64) * radix + symbols[:-2]) * radix**2
+    twos = ones + symbols[1:-1] * radix
+    threes = twos + symbols[2:]
+    found = [ones[letter[:-2]], twos[letter[:-2] | letter[1:-1]], threes[letter[1:-1]]]
+    return count_values(np.concatenate(found))
+
+
 def _folded(point: int) -> int:
     """Lower-case a letter or mark, and turn anything else into a space."""
     character = chr(point)
