@@ -13,8 +13,7 @@ from kerbline.llm.arrays import offsets_of, ranges
 class Training:
     """The ``rank`` of the factors and the settings of proximal AdaGrad.
 
-    ``sparsity`` is the L1 penalty of a weight and ``decay`` the L2 penalty of a factor, both
-    against the summed log loss of all examples.
+    The decays are L2 penalties against the summed log loss of all examples.
     """
 
     rank: int = 4
@@ -22,8 +21,8 @@ class Training:
     batch: int = 256
     rate: float = 1.0
     factor_rate: float = 0.05
-    sparsity: float = 1.0
-    decay: float = 5.0
+    decay: float = 0.3
+    factor_decay: float = 5.0
     seed: int = 0
 
 
@@ -66,11 +65,10 @@ class FactorizationMachine:
             on_bias, on_weights, on_factors = (r / np.sqrt(s) for r, s in zip(rates, squares))
 
             model.bias -= on_bias * gradients[0]
-            moved = model.weights - on_weights * gradients[1]
-            pull = on_weights * training.sparsity / count
-            model.weights = moved - np.clip(moved, -pull, pull)
+            model.weights -= on_weights * gradients[1]
+            model.weights /= 1 + on_weights * training.decay / count
             model.factors -= on_factors * gradients[2]
-            model.factors /= 1 + on_factors * training.decay / count
+            model.factors /= 1 + on_factors * training.factor_decay / count
         return model
 
     def probability(self, rows: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
