@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -17,6 +19,8 @@ from kerbline.llm.texts import Words
 
 _CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 40
+# The Latin, Greek and Cyrillic letters come before this code point.
+_END_OF_ALPHABETS = 0x530
 _PROBE = " One two\tthree,\n\n4 56  it's é\r\n"
 
 
@@ -36,7 +40,7 @@ class Subwords:
     def from_file(cls, path: str | Path) -> Subwords:
         """Read a tokenizer file. Executors need no copy of it."""
         definition = Path(path).read_text("utf-8")
-        tokenizer = _worker_state(definition)[0]
+        tokenizer = _encoder(definition).tokenizer
         whole, *words = (
             tokenizer.encode(text, add_special_tokens=False).ids
             for text in (_PROBE, *_PROBE.split())
@@ -46,48 +50,88 @@ class Subwords:
     @property
     def dtype(self) -> np.dtype:
         """The narrowest type that holds every id and one more."""
-        return np.dtype(np.uint16 if self.size < 1 << 16 else np.uint32)
+        return _id_type(self.size)
 
     def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts in a row, without special tokens, and how many each has.
 
         A caller that has split the texts into ``words`` already can pass them on.
         """
+        encoder = _encoder(self.definition)
         if not self.by_word:
-            return from_binary(pa.array(self._tokenize(texts.to_pylist()), pa.binary()), self.dtype)
+            return from_binary(encoder.texts(texts), self.dtype)
         words = words or Words.of(texts)
-        ids, sizes = from_binary(self._look_up(words.vocabulary), self.dtype)
+        ids, sizes = from_binary(encoder.words(words.vocabulary), self.dtype)
         in_order = ranges(offsets_of(sizes)[words.ids], sizes[words.ids])
         return ids[in_order], words.total(sizes).astype(np.int64)
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        cache = _worker_state(self.definition)[1]
-        spelled = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(cache.get, spelled))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        new_words = spelled[new].tolist()
-        for number, word, ids in zip(new, new_words, self._tokenize(new_words)):
-            encoded[number] = ids
-            if len(word) <= _LONGEST_CACHED_WORD:
-                cache[word] = ids
-        # Common words arrive early, so a full cache forgets its newest.
-        while len(cache) > _CACHED_WORDS:
+
+class _Encoder(dict):
+    """A tokenizer, and the ids of the words that it remembers, as bytes.
+
+    Most of a tokenizer's time goes into normalizing and splitting. For a word of plain letters that
+    comes down to respelling each letter, so such words go straight to the subword model. Which
+    letters are plain, and which closing marks stand alone, is found out by asking the tokenizer.
+    """
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._model = self.tokenizer.model
+        self._code = _id_type(self.tokenizer.get_vocab_size()).char
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+            alone = self._pieces(letter)
+            if len(alone) == 1 and self._pieces(f"a{letter}a") == [f"a{alone[0]}a"]:
+                self._spelling[ord(letter)] = alone[0]
+        letters = "".join(map(chr, self._spelling))
+        marks = "".join(m for m in string.punctuation if self._pieces(f"a{m}") == ["a", m])
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        usable = letters and marks and not any(token.content[0] in letters for token in added)
+        self._plain = re.compile(f"([{letters}]+)([{re.escape(marks)}]*)" if usable else "(?!)")
+
+    def texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._in_full, texts.to_pylist())), pa.binary())
+
+    def words(self, words: pa.Array) -> pa.Array:
+        encoded = list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+        # Common words arrive early, so a full memory forgets its newest.
+        while len(self) > _CACHED_WORDS:
             for _ in range(_CACHED_WORDS // 8):
-                cache.popitem()
+                self.popitem()
         return pa.array(encoded, pa.binary())
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        tokenizer, code = _worker_state(self.definition)[0], self.dtype.char
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
+    def __missing__(self, word: str) -> bytes:
+        plain = self._plain.fullmatch(word)
+        if plain is None:
+            ids = self._in_full(word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = array(self._code, [token.id for token in tokens]).tobytes()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+    def _in_full(self, text: str) -> bytes:
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self._code, encoding.ids).tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)
-def _worker_state(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """Keep one tokenizer and its remembered words for the life of the process."""
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def _encoder(definition: str) -> _Encoder:
+    """Keep one encoder for the life of the process."""
+    return _Encoder(definition)
+
+
+def _id_type(size: int) -> np.dtype:
+    return np.dtype(np.uint16 if size < 1 << 16 else np.uint32)

@@ -17,6 +17,8 @@ from tests.llm.samples import prose, table
 
 SCHEMA = "doc_id long, source string, text string"
 QUEUES = st.lists(st.tuples(st.integers(0, 9_000), st.integers(1, 2)), max_size=3)
+TRICKY_TEXT = st.text("aB's1.,<|é\u0301İßΣ \n\x1c\x85\xa0")
+PLAIN_WORD = st.from_regex(r"[A-Za-zÀ-ԯ]{1,12}[.,'!)]{0,2}", fullmatch=True)
 
 
 def ids_of(data):
@@ -85,8 +87,8 @@ def test_a_queue_without_a_share_goes_last():
     assert schedule.locate(np.array([0]), np.array([0]))[0] == [20]
 
 
-@given(st.lists(st.text() | st.text("aB's1.é\u0301Σ \n\x1c\x85\xa0"), min_size=1, max_size=4))
-@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text() | TRICKY_TEXT | PLAIN_WORD, min_size=1, max_size=4))
+@settings(deadline=None, max_examples=400)
 def test_remembered_words_give_the_tokenizers_own_ids(subwords, tokenizer, samples):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in samples]
     ids, lengths = subwords.encode(pa.array(samples))
