@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from kerbline.llm.arrays import offsets_of, ranges
@@ -137,9 +136,9 @@ class AttentionModel:
         by_embedded = seen.attention.mT @ by_mixed.reshape(per_window) + by_score.mT @ seen.queries
         by_embedded[:, -self.shape.stride :] += by_own.reshape(per_window)
 
-        every_row, by_node = slice(None), pd.factorize(nodes)
+        every_row, by_node = slice(None), _numbered(nodes)
         return {
-            "embeddings": _sum_by(*pd.factorize(inputs.ravel()), by_embedded),
+            "embeddings": _sum_by(*_numbered(inputs.ravel()), by_embedded),
             "positions": (every_row, by_score.sum(axis=0)),
             "query": (every_row, seen.own.T @ by_query),
             "from_own": (every_row, seen.own.T @ by_layer),
@@ -181,10 +180,19 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
+def _numbered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each of a table's rows its place among the distinct ones, and those distinct ones."""
+    used = np.zeros(rows.max() + 1, bool)
+    used[rows] = True
+    distinct, places = np.flatnonzero(used), np.empty(len(used), np.intp)
+    places[distinct] = np.arange(len(distinct))
+    return places.take(rows), distinct
+
+
 def _sum_by(
     numbers: np.ndarray, rows: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Add up the vectors that belong to the same one of a table's ``rows``."""
     columns = values.reshape(len(numbers), -1).T
     sums = [np.bincount(numbers, column) for column in columns]
-    return rows, np.stack(sums, axis=1, dtype=values.dtype)
+    return rows, np.array(sums, values.dtype).T

@@ -27,8 +27,12 @@ from kerbline.llm.texts import Words, map_texts, slices
 from kerbline.llm.unigram import TALLY, UnigramModel
 from kerbline.scratch import StepStore
 
+_PREPARED = f"ids binary, n_ids long, {TALLY}"
 _HELD_OUT = -1
 _FIXED_POINT = 1 << 24
+# Much of the work is per distinct word or token of a slice, so these are larger than usual.
+_TEXT_BYTES = 6 << 20
+_ID_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -70,7 +74,7 @@ class LanguageModel:
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network = AttentionModel(self.shape, self.tree, self.vector)
             for texts in batches:
-                parts = (from_binary(texts[part], self.dtype) for part in slices(texts))
+                parts = (from_binary(texts[part], self.dtype) for part in slices(texts, _ID_BYTES))
                 logs = np.concatenate([network.log_probability(*part) for part in parts])
                 yield pa.array(logs / math.log(10))
 
@@ -141,7 +145,7 @@ def score_corpus(
         "held_out",
         order.alias("order"),
         stage.alias("stage"),
-        map_texts(F.col("text"), prepare, f"ids binary, n_ids long, {TALLY}").alias("prepared"),
+        map_texts(F.col("text"), prepare, _PREPARED, _TEXT_BYTES).alias("prepared"),
     ).select("*", "prepared.*", F.monotonically_increasing_id().alias("row"))
     stored = StepStore(documents.sparkSession, "subwords").save(prepared.drop("prepared"), "stage")
 

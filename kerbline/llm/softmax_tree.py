@@ -9,10 +9,11 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from kerbline.llm.arrays import runs
+from kerbline.llm.arrays import offsets_of, run_starts, runs
 
 _SMOOTHING = 0.05
 
@@ -57,14 +58,21 @@ class SoftmaxTree:
         paths, depths = self._paths
         order = np.argsort(tokens, kind="stable")
         tokens, states = tokens[order], states.take(order, axis=0)
-        result = np.empty(len(tokens))
-        for run in runs(tokens):
-            nodes, no = np.divmod(paths[tokens[run.start], : depths[tokens[run.start]]], 2)
-            signs = (2 * no - 1).astype(weights.dtype)[:, None]
-            against = (signs * weights[nodes]) @ states[run].T + signs * biases[nodes]
-            odds = np.exp(np.minimum(against, 20, out=against), out=against)
-            result[order[run]] = np.add(odds, 1, out=odds).prod(axis=0, dtype=np.float64)
-        return -np.log(result)
+        starts = run_starts(tokens)
+        depths, paths = depths[tokens[starts]], paths[tokens[starts]]
+        nodes, no = np.divmod(paths[paths >= 0], 2)
+        signs = (2 * no - 1).astype(weights.dtype)[:, None]
+        weights, biases = signs * weights[nodes], signs * biases[nodes]
+
+        inverse = np.empty(len(tokens))
+        for run, (low, high) in zip(runs(tokens), pairwise(offsets_of(depths).tolist())):
+            odds = weights[low:high] @ states[run].T
+            odds += biases[low:high]
+            np.exp(np.minimum(odds, 20, out=odds), out=odds)
+            np.multiply.reduce(np.add(odds, 1, dtype=np.float64), out=inverse[run])
+        logs = np.empty(len(tokens))
+        logs[order] = -np.log(inverse)
+        return logs
 
     def sample_choices(
         self, tokens: np.ndarray, random: np.random.Generator
@@ -76,7 +84,7 @@ class SoftmaxTree:
         paths, depths = self._paths
         depths = depths.take(tokens)
         levels = (random.random(len(tokens)) * depths).astype(np.intp)
-        return paths[tokens, levels], depths
+        return paths.take(tokens * paths.shape[1] + levels), depths
 
     @cached_property
     def _paths(self) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from kerbline.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
-# Every row weighs this much more than its text, so that a slice has at most 2,048 rows.
+# Every row weighs this much more than its text, so a default slice has at most 2,048 rows.
 _ROW_BYTES = 512
 
 
@@ -46,12 +46,14 @@ def sized_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]
     return runs(np.cumsum(sizes.astype(np.int64) + _ROW_BYTES) // limit)
 
 
-def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Column:
     """Apply a vectorised function, slice by slice, to the readable form of a text column."""
     ship_library(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, limit)])
 
     return F.arrow_udf(apply, returns)(readable(text))
 
