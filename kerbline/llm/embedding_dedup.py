@@ -9,7 +9,7 @@ their exact cosine, so no link is ever false.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from kerbline.llm.arrays import scramble, to_lists
 from kerbline.llm.linking import BLOCK_NODES, digest_of, fold_copies, link_classes, of_nodes
 from kerbline.llm.texts import sized_slices
 
+_CHANCE_MATES = 0.25
 _MIN_AXES = 64
 _PASSES = 3
 _TRIAL_PAIRS = 2_000
@@ -71,8 +72,7 @@ class Cosine:
 class CrossPolytope:
     """Tables keyed by ``hashes`` rotations each, with ``probes`` buckets tried in every table.
 
-    There are as many tables as it takes to find ``recall`` of the pairs at the threshold. A table
-    has at least 128 ** ``hashes`` buckets; raise ``hashes`` when more vectors than that compete.
+    There are as many tables as it takes to find ``recall`` of the pairs at the threshold.
     """
 
     hashes: int = 3
@@ -111,6 +111,16 @@ class CrossPolytope:
             raise ValueError(f"{self.hashes} hashes are too many for a threshold of {threshold}")
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found / (_TRIAL_PAIRS + 1)))
 
+    def sized_for(self, n_vectors: int, threshold: float, axes: int) -> tuple[CrossPolytope, int]:
+        """Add hashes until few of so many vectors meet another by chance, and count the tables.
+
+        Recall stays the same at every size, and the work on false candidates stays linear.
+        """
+        tables = self.tables_for(threshold, axes)
+        if n_vectors * 2 * self.probes * tables <= _CHANCE_MATES * (2 * axes) ** self.hashes:
+            return self, tables
+        return replace(self, hashes=self.hashes + 1).sized_for(n_vectors, threshold, axes)
+
     def _nearest_vertices(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """List each row's nearest signed axes, and their squared shortfall against the nearest."""
         axes = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, : self.probes]
@@ -148,9 +158,9 @@ def embedding_components(
         F.struct(scope.alias("scope"), vector.alias("vector")).alias("content"),
     )
     items = fold_copies(contents.withColumn("size", 8 * F.size("content.vector")))
-    longest = (items.agg(F.max("size")).first()[0] or 0) // 8
-    axes = max(1 << (longest - 1).bit_length(), _MIN_AXES)
-    tables = hashing.tables_for(threshold, axes)
+    n_vectors, size = items.agg(F.count("digest"), F.max("size")).first()
+    axes = max(1 << ((size or 0) // 8 - 1).bit_length(), _MIN_AXES)
+    hashing, tables = hashing.sized_for(n_vectors, threshold, axes)
 
     def probed_keys(vectors: pa.Array) -> pa.Array:
         keys = []

@@ -53,14 +53,17 @@ def test_empty_table(spark):
     assert embedding_components(table(spark, [], SCHEMA), within="label").collect() == []
 
 
-def test_recall_at_the_threshold():
-    random, hashing = np.random.default_rng(2), CrossPolytope()
+@pytest.mark.parametrize(("n_vectors", "hashes"), [(1_000, 3), (10**7, 5)])
+def test_recall_at_the_threshold_is_the_same_at_every_size(n_vectors, hashes):
+    random = np.random.default_rng(2)
+    hashing, tables = CrossPolytope().sized_for(n_vectors, 0.93, 64)
     one = turned(random.normal(size=(4_000, 64)), 1.0, random)
     other, found = turned(one, 0.93, random), np.zeros(len(one), bool)
-    for number in range(hashing.tables_for(0.93, 64)):
+    for number in range(tables):
         first, second = hashing.buckets(one, number), hashing.buckets(other, number)
         found |= ((first == second[:, :1]) | (second == first[:, :1])).any(axis=1)
         assert len(set(first[:, 0])) > 0.99 * len(one)
+    assert hashing.hashes == hashes
     assert found.mean() >= 0.997
 
 
