@@ -113,7 +113,7 @@ class AttentionModel:
 
     def gradients(
         self, inputs: np.ndarray, branches: np.ndarray, weights: np.ndarray
-    ) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Differentiate the weighted log loss of taking one branch after each predicting position.
 
         Gives the rows of each table that are concerned, and their gradient.
@@ -136,10 +136,10 @@ class AttentionModel:
         by_embedded = seen.attention.mT @ by_mixed.reshape(per_window) + by_score.mT @ seen.queries
         by_embedded[:, -self.shape.stride :] += by_own.reshape(per_window)
 
-        every_row, by_node = slice(None), _numbered(nodes)
+        every_row, by_node = np.arange(self.shape.width), _numbered(nodes)
         return {
             "embeddings": _sum_by(*_numbered(inputs.ravel()), by_embedded),
-            "positions": (every_row, by_score.sum(axis=0)),
+            "positions": (np.arange(self.shape.stride), by_score.sum(axis=0)),
             "query": (every_row, seen.own.T @ by_query),
             "from_own": (every_row, seen.own.T @ by_layer),
             "from_mixed": (every_row, seen.mixed.T @ by_layer),
@@ -169,10 +169,11 @@ class AttentionModel:
             states=own + layer,
         )
 
-    def _step(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        squares = self._squares[name][rows] + _row_sums(np.square(gradient)) / gradient.shape[1]
-        self._squares[name][rows] = squares
-        self.tables[name][rows] -= gradient * (_RATES[name] / np.sqrt(squares + 1))[:, None]
+    def _step(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
+        table, squares = self.tables[name], self._squares[name]
+        squares[rows] = summed = squares.take(rows) + _row_sums(gradient**2) / gradient.shape[1]
+        rates = _RATES[name] / np.sqrt(summed + 1)
+        table[rows] = table.take(rows, axis=0) - gradient * rates[:, None]
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -193,6 +194,10 @@ def _sum_by(
     numbers: np.ndarray, rows: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Add up the vectors that belong to the same one of a table's ``rows``."""
-    columns = values.reshape(len(numbers), -1).T
-    sums = [np.bincount(numbers, column) for column in columns]
-    return rows, np.array(sums, values.dtype).T
+    vectors = values.reshape(len(numbers), -1)
+    sums = np.zeros((len(rows), vectors.shape[1]), values.dtype)
+    # As complex numbers, two components are scattered for the price of one.
+    unit = values.dtype if vectors.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
+    for total, component in zip(sums.view(unit).T, vectors.view(unit).T):
+        np.add.at(total, numbers, component)
+    return rows, sums

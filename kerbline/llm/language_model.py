@@ -30,8 +30,8 @@ from kerbline.scratch import StepStore
 _PREPARED = f"ids binary, n_ids long, {TALLY}"
 _HELD_OUT = -1
 _FIXED_POINT = 1 << 24
-# Much of the work is per distinct word or token of a slice, so these are larger than usual.
-_TEXT_BYTES = 6 << 20
+# Much of the work is per distinct word or token of a slice, so slices are larger than usual.
+_TEXT_BYTES = 4 << 20
 _ID_BYTES = 2 << 20
 
 

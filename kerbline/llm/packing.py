@@ -28,6 +28,7 @@ _PIECES = (
 _ID = np.dtype("<u4")
 _LANE_TOKENS = 1 << 17
 _MAX_LANE_BITS = 20
+_ENCODING_BYTES = 4 << 20
 _PLACING_BYTES = 8 << 20
 
 
@@ -65,7 +66,7 @@ def pack_documents(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.xxhash64("doc_id", "source", "text").alias("order"),
-        map_texts(F.col("text"), encode, "binary").alias("ids"),
+        map_texts(F.col("text"), encode, "binary", _ENCODING_BYTES).alias("ids"),
     ).withColumn("tokens", F.expr(f"length(ids) div {subwords.dtype.itemsize}"))
     encoded = StepStore(documents.sparkSession, "tokens").save(encoded)
 

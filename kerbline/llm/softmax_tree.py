@@ -64,15 +64,18 @@ class SoftmaxTree:
         signs = (2 * no - 1).astype(weights.dtype)[:, None]
         weights, biases = signs * weights[nodes], signs * biases[nodes]
 
-        inverse = np.empty(len(tokens))
-        for run, (low, high) in zip(runs(tokens), pairwise(offsets_of(depths).tolist())):
-            odds = weights[low:high] @ states[run].T
-            odds += biases[low:high]
-            np.exp(np.minimum(odds, 20, out=odds), out=odds)
-            np.multiply.reduce(np.add(odds, 1, dtype=np.float64), out=inverse[run])
-        logs = np.empty(len(tokens))
-        logs[order] = -np.log(inverse)
-        return logs
+        losses = np.empty(len(tokens), states.dtype)
+        with np.errstate(over="ignore"):
+            for run, (low, high) in zip(runs(tokens), pairwise(offsets_of(depths).tolist())):
+                against = weights[low:high] @ states[run].T
+                against += biases[low:high]
+                inverse = np.multiply.reduce(np.exp(against) + 1)
+                # One logarithm per token is enough, unless the product has overflowed.
+                is_finite = inverse.max() < np.inf
+                losses[run] = np.log(inverse) if is_finite else np.logaddexp(0, against).sum(axis=0)
+        logs = np.empty_like(losses)
+        logs[order] = -losses
+        return logs.astype(np.float64)
 
     def sample_choices(
         self, tokens: np.ndarray, random: np.random.Generator
@@ -83,7 +86,7 @@ class SoftmaxTree:
         """
         paths, depths = self._paths
         depths = depths.take(tokens)
-        levels = (random.random(len(tokens)) * depths).astype(np.intp)
+        levels = (random.random(tokens.shape) * depths).astype(np.intp)
         return paths.take(tokens * paths.shape[1] + levels), depths
 
     @cached_property

@@ -5,20 +5,22 @@ from __future__ import annotations
 import os
 import re
 import string
-from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbline.llm.arrays import from_binary, offsets_of, ranges
+from kerbline.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from kerbline.llm.texts import Words
+from kerbline.llm.word_keys import WordCache
 
-_CACHED_WORDS = 650_000
-_LONGEST_CACHED_WORD = 40
+_CACHED_WORDS = 1_500_000
+_CACHED_IDS_PER_WORD = 8
 # The Latin, Greek and Cyrillic letters come before this code point.
 _END_OF_ALPHABETS = 0x530
 _PROBE = " One two\tthree,\n\n4 56  it's é\r\n"
@@ -66,7 +68,7 @@ class Subwords:
         return ids[in_order], words.total(sizes).astype(np.int64)
 
 
-class _Encoder(dict):
+class _Encoder:
     """A tokenizer, and the ids of the words that it remembers, as bytes.
 
     Most of a tokenizer's time goes into normalizing and splitting. For a word of plain letters that
@@ -81,7 +83,8 @@ class _Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
-        self._code = _id_type(self.tokenizer.get_vocab_size()).char
+        self._dtype = _id_type(self.tokenizer.get_vocab_size())
+        self._cache = WordCache(_CACHED_WORDS, _CACHED_IDS_PER_WORD, self._dtype)
         self._spelling = {}
         for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
             alone = self._pieces(letter)
@@ -91,35 +94,51 @@ class _Encoder(dict):
         marks = "".join(m for m in string.punctuation if self._pieces(f"a{m}") == ["a", m])
         added = self.tokenizer.get_added_tokens_decoder().values()
         usable = letters and marks and not any(token.content[0] in letters for token in added)
-        self._plain = re.compile(f"([{letters}]+)([{re.escape(marks)}]*)" if usable else "(?!)")
+        self._marks = marks
+        self._plain = f"^[{letters}]+[{re.escape(marks)}]*$" if usable else "^$"
 
     def texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(self._in_full, texts.to_pylist())), pa.binary())
+        """Run the whole tokenizer."""
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return self._as_bytes(encoding.ids for encoding in encodings)
 
     def words(self, words: pa.Array) -> pa.Array:
-        encoded = list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
-        # Common words arrive early, so a full memory forgets its newest.
-        while len(self) > _CACHED_WORDS:
-            for _ in range(_CACHED_WORDS // 8):
-                self.popitem()
-        return pa.array(encoded, pa.binary())
-
-    def __missing__(self, word: str) -> bytes:
-        plain = self._plain.fullmatch(word)
-        if plain is None:
-            ids = self._in_full(word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            tokens = self._model.tokenize(word.translate(self._spelling))
-            ids = array(self._code, [token.id for token in tokens]).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-    def _in_full(self, text: str) -> bytes:
-        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array(self._code, encoding.ids).tobytes()
+        """Give the same for distinct words, from memory where possible."""
+        ids, missing = self._cache.get(words)
+        if not missing.any():
+            return ids
+        new = words.filter(missing)
+        plain = pc.match_substring_regex(new, self._plain)
+        bare = pc.equal(pc.ascii_rtrim(new, self._marks), new)
+        found = pa.nulls(len(new), pa.binary())
+        for chosen, encode in (
+            (pc.invert(plain), self.texts),
+            (pc.and_(plain, bare), self._bare_words),
+            (pc.and_not(plain, bare), self._marked_words),
+        ):
+            encoded = encode(some := new.filter(chosen))
+            self._cache.put(some, encoded)
+            found = pc.replace_with_mask(found, chosen, encoded)
+        return pc.replace_with_mask(ids, missing, found)
+
+    def _bare_words(self, words: pa.Array) -> pa.Array:
+        respelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling)
+        tokenized = map(self._model.tokenize, respelled.split(" ")[: len(words)])
+        return self._as_bytes([token.id for token in tokens] for tokens in tokenized)
+
+    def _marked_words(self, words: pa.Array) -> pa.Array:
+        letters = pc.ascii_rtrim(words, self._marks)
+        marks = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        halves = (half.dictionary_encode() for half in (letters, marks))
+        encoded = (self.words(half.dictionary).take(half.indices) for half in halves)
+        return pc.binary_join_element_wise(*encoded, b"")
+
+    def _as_bytes(self, rows: Iterable[list[int]]) -> pa.Array:
+        ids, lengths = [], []
+        for row in rows:
+            ids += row
+            lengths.append(len(row))
+        return to_binary(np.array(ids, self._dtype), np.array(lengths, np.int64))
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

@@ -15,28 +15,29 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import to_lists
-from kerbline.llm.texts import Words, hash_strings, readable, slices
+from kerbline.llm.texts import Words, readable, slices
+from kerbline.llm.word_keys import KEY_BYTES, same_keys, word_keys
 from kerbline.scratch import StepStore
 from kerbline.shipping import ship_library
 
 TALLY = "n_words long, n_rare long, common_log_counts double, rare_words array<string>"
 
 _SMOOTHING = 0.5
-_LONGEST_COMMON_WORD = 32
 
 
 @dataclass(frozen=True)
 class CommonWords:
-    """Frequent ``words`` and the log10 of their smoothed counts, ordered by their ``hashes``."""
+    """The ``keys`` of frequent short words, and the log10 of their smoothed counts."""
 
-    hashes: np.ndarray
-    words: pa.Array
+    hashes: pd.Index
+    keys: np.ndarray
     log_counts: np.ndarray
 
     @classmethod
@@ -44,14 +45,15 @@ class CommonWords:
         """Fetch a bounded table of counts. The empty word is always in it."""
         table = counts.toArrow()
         words = pa.concat_arrays([pa.array([""]), *table["word"].cast(pa.string()).chunks])
-        hashes = hash_strings(words)
-        order, counts = np.argsort(hashes), np.r_[0, table["count"].to_numpy()]
-        return cls(hashes[order], words.take(order), np.log10(counts[order] + _SMOOTHING))
+        (keys, hashes), counts = word_keys(words), np.r_[0, table["count"].to_numpy()]
+        hashes, chosen = np.unique(hashes, return_index=True)
+        return cls(pd.Index(hashes), keys[chosen], np.log10(counts[chosen] + _SMOOTHING))
 
     def tally(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
         """Give the columns of ``TALLY``: common words are summed up, and the others listed."""
-        places = np.searchsorted(self.hashes, hash_strings(words.vocabulary)) % len(self.hashes)
-        common = pc.equal(self.words.take(places), words.vocabulary).to_numpy(zero_copy_only=False)
+        keys, hashes = word_keys(words.vocabulary)
+        places = self.hashes.get_indexer(hashes)
+        common = same_keys(self.keys.take(places, axis=0), keys)
         rare = np.flatnonzero(~common[words.ids])
         rare_per_text = np.bincount(words.rows[rare], minlength=len(words.counts))
         return {
@@ -64,10 +66,10 @@ class CommonWords:
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The counts of ``common`` and ``rare`` words, and the totals of the training texts."""
+    """The ``counts`` of all words, the ``common`` ones, and the totals of the training texts."""
 
     common: CommonWords
-    rare: DataFrame
+    counts: DataFrame
     texts: int
     tokens: int
     distinct: int
@@ -79,6 +81,8 @@ class UnigramModel:
         counts = StepStore(documents.sparkSession, "words").save(
             documents.select(readable("text").alias("text"))
             .mapInArrow(_count_words, "word string, count long")
+            # The counts are combined per batch already, so Spark need not do that again.
+            .repartition("word")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
         )
@@ -89,16 +93,16 @@ class UnigramModel:
             distinct, tokens = distinct + words, tokens + uses
             if distinct > max_common:
                 too_rare = max(too_rare, bits)
-        is_common = (magnitude > too_rare) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
+        is_common = (magnitude > too_rare) & (F.octet_length("word") < KEY_BYTES)
         common = CommonWords.collect(counts.filter(is_common))
-        return cls(common, counts.filter(~is_common), texts, tokens + texts, distinct + (texts > 0))
+        return cls(common, counts, texts, tokens + texts, distinct + (texts > 0))
 
     def score(self, tallies: DataFrame) -> DataFrame:
         """Finish the tally of each unique ``row`` into token counts and a log10 ``base_score``."""
         unseen = math.log10(_SMOOTHING)
         found = (
             tallies.select("row", F.explode("rare_words").alias("word"))
-            .join(self.rare.hint("merge"), "word")
+            .join(self.counts.hint("merge"), "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("found"),

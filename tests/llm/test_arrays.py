@@ -8,6 +8,7 @@ import pytest
 
 from kerbline.llm.arrays import from_binary, to_binary
 from kerbline.llm.texts import slices
+from kerbline.llm.word_keys import WordCache
 
 
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
@@ -21,3 +22,16 @@ def test_every_slice_of_a_batch_gives_its_own_rows(kind):
     assert len(parts) > 5
     assert np.array_equal(np.concatenate([part[0] for part in parts]), values)
     assert np.array_equal(np.concatenate([part[1] for part in parts]), lengths)
+
+
+@pytest.mark.parametrize("slots", [1, 1_000])
+def test_the_word_cache_forgets_but_never_confuses(slots):
+    words = pa.array(["a", "a\0", "é" * 11, "x" * 23, "x" * 24, "x" * 25, "many numbers"])
+    numbers = to_binary(np.arange(11, dtype=np.uint16), np.array([1, 2, 0, 2, 1, 2, 3]))
+    cache = WordCache(slots, 2, np.uint16)
+
+    cache.put(words, numbers)
+    found, missing = cache.get(words)
+
+    assert found.filter(~missing) == numbers.filter(~missing)
+    assert (~missing).sum() == min(slots, 4)

@@ -61,6 +61,12 @@ def test_batched_windows_score_each_token_once_from_its_past(network):
     assert found == pytest.approx(expected)
 
 
+def test_an_extremely_unlikely_token_keeps_a_finite_score():
+    tree = SoftmaxTree.from_counts(np.array([1, 1]))
+    states, weights = np.float32([[500], [500]]), np.float32([[1]])
+    assert tree.log_probability(states, np.arange(2), weights, 0 * weights).tolist() == [0, -500]
+
+
 def test_gradients_equal_finite_differences(network):
     chance = np.random.default_rng(1)
     inputs, branches = chance.integers(7, size=(3, 6)), chance.integers(12, size=12)
@@ -107,7 +113,7 @@ def test_common_words_change_no_score(spark):
 
     found = sorted(model.score(spark.createDataFrame(tally)).collect())
 
-    assert 1 < len(model.common.words) <= 11
+    assert 1 < len(model.common.keys) <= 11
     assert np.allclose([row[1:] for row in found], brute_force.unigram_scores(corpus[:6], corpus))
 
 
