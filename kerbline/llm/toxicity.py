@@ -2,7 +2,8 @@
 
 Besides a weight, every term has a vector of factors. Their inner products score what only two terms
 together give away, such as an insult next to the mention of a group. Terms count by presence, so
-one abusive sentence is not diluted by a long page around it.
+one abusive sentence is not diluted by a long page around it. A term counts again where it has
+several forms, which tells a rant from a stray word that only looks like an insult.
 """
 
 from __future__ import annotations
@@ -34,14 +35,17 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """List the distinct pairs of text and term number in order, and the hash of each number.
 
     Terms are lower-cased words and their first few letters, which inflected forms have in common.
+    Each has a second hash, for the texts in which several different words have it.
     """
     words = Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _SEPARATORS, " ")))
     stems = [pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in STEM_LETTERS]
     spelled = hash_strings(pa.concat_arrays([words.vocabulary, *stems]))
     numbers, hashes = pd.factorize((spelled >> np.uint64(64 - HASH_BITS)).astype(np.int64))
-    stride, numbers = max(len(hashes), 1), numbers.reshape(1 + len(stems), -1)
-    pairs, _ = count_values((words.rows * stride + numbers[:, words.ids]).ravel())
-    return pairs // stride, pairs % stride, hashes
+    rows, numbers, forms = _count_forms(words, numbers.reshape(1 + len(stems), -1))
+    grades = [forms >= 1, forms >= 2]
+    pairs, grade = np.nonzero(np.stack(grades, axis=1))
+    graded = hashes[:, None] * len(grades) + np.arange(len(grades))
+    return rows[pairs], numbers[pairs] * len(grades) + grade, graded.ravel()
 
 
 @dataclass(frozen=True)
@@ -98,6 +102,18 @@ def fit_toxicity(
     return ToxicityModel(terms, machine)
 
 
+def _count_forms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """List the pairs of text and term in order, and how many different words have it there.
+
+    The first row of ``terms`` numbers the vocabulary itself, and each other row one of its stems.
+    """
+    stride, is_own_term = max(terms.size, 1), terms != terms[0]
+    is_own_term[0] = True
+    rows, ids = np.divmod(count_values(words.rows * stride + words.ids)[0], stride)
+    pairs, forms = count_values((rows * stride + terms[:, ids])[is_own_term[:, ids]])
+    return *np.divmod(pairs, stride), forms
+
+
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """List the distinct pairs of text and place in ``terms``."""
     rows, numbers, hashes = hashed_terms(texts)
@@ -114,7 +130,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
                 rows, numbers, hashes = hashed_terms(batch["text"][part])
                 toxic = batch["label"][part].to_numpy()[rows] == 1
                 counts = [np.bincount(n, minlength=len(hashes)) for n in (numbers, numbers[toxic])]
-                yield pa.record_batch([hashes, *counts], ["term", "texts", "toxic"])
+                found = pa.record_batch([hashes, *counts], ["term", "texts", "toxic"])
+                yield found.filter(counts[0] > 0)
 
     ship_library(examples.sparkSession)
     totals = examples.selectExpr("count(*)", "count_if(label = 1)").first()

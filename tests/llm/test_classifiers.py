@@ -11,7 +11,7 @@ from kerbline.llm.examples import labelled_sample
 from kerbline.llm.factorization import FactorizationMachine, Training
 from kerbline.llm.quality import QualityModel, fit_quality
 from kerbline.llm.toxicity import fit_toxicity
-from tests.llm.samples import prose, table, texts
+from tests.llm.samples import prose, table, texts, words
 
 LABELS = "doc_id long, label int"
 
@@ -95,6 +95,19 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     assert toxic > 0.5 > max(harmless)
 
 
+def test_several_forms_of_an_insult_are_told_from_a_lookalike(spark):
+    # Made up for the test: a rant has three words of one stem, and a harmless text may have one.
+    def with_stem(seed, forms):
+        return " ".join([prose(seed, 400), *(f"gronkl{ending}" for ending in words(seed, forms))])
+
+    examples = [(with_stem(n, (3, 1, 0)[n % 3]), int(n % 3 == 0)) for n in range(150)]
+
+    model = fitted(spark, fit_toxicity, examples)
+    rant, *harmless = scores_of(spark, model, [with_stem(999, forms) for forms in (3, 1, 0)])
+
+    assert rant > 0.9 and max(harmless) < 0.1
+
+
 def test_factorization_machine_sums_all_pairs_and_knows_its_gradient():
     random = np.random.default_rng(0)
     machine = FactorizationMachine(0.1, random.normal(size=4), random.normal(size=(2, 4)))
