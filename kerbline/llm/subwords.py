@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import string
@@ -15,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbline.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from kerbline.llm.arrays import from_binary, offsets_of, to_binary
+from kerbline.llm.pair_merges import PairMerges
 from kerbline.llm.texts import Words
 from kerbline.llm.word_keys import WordCache
 
@@ -23,6 +25,8 @@ _CACHED_WORDS = 1_500_000
 _CACHED_IDS_PER_WORD = 8
 # The Latin, Greek and Cyrillic letters come before this code point.
 _END_OF_ALPHABETS = 0x530
+# Merging in batches is quadratic in a word's length, so longer words go through the tokenizer.
+_MAX_PLAIN_BYTES = 32
 _PROBE = " One two\tthree,\n\n4 56  it's é\r\n"
 
 
@@ -63,17 +67,15 @@ class Subwords:
         if not self.by_word:
             return from_binary(encoder.texts(texts), self.dtype)
         words = words or Words.of(texts)
-        ids, sizes = from_binary(encoder.words(words.vocabulary), self.dtype)
-        in_order = ranges(offsets_of(sizes)[words.ids], sizes[words.ids])
-        return ids[in_order], words.total(sizes).astype(np.int64)
+        return _spell_out(encoder.words(words.vocabulary), words.ids, words.counts, self.dtype)
 
 
 class _Encoder:
     """A tokenizer, and the ids of the words that it remembers, as bytes.
 
-    Most of a tokenizer's time goes into normalizing and splitting. For a word of plain letters that
-    comes down to respelling each letter, so such words go straight to the subword model. Which
-    letters are plain, and which closing marks stand alone, is found out by asking the tokenizer.
+    For a word of plain letters, normalizing and splitting come down to respelling each letter, so
+    such words go straight to the vocabulary's merge rules, many at a time. Which letters are plain,
+    and which closing marks stand alone, is found out by asking the tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
@@ -82,19 +84,16 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._model = self.tokenizer.model
+        self._merges = PairMerges.of(json.loads(definition)["model"])
         self._dtype = _id_type(self.tokenizer.get_vocab_size())
         self._cache = WordCache(_CACHED_WORDS, _CACHED_IDS_PER_WORD, self._dtype)
-        self._spelling = {}
-        for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
-            alone = self._pieces(letter)
-            if len(alone) == 1 and self._pieces(f"a{letter}a") == [f"a{alone[0]}a"]:
-                self._spelling[ord(letter)] = alone[0]
-        letters = "".join(map(chr, self._spelling))
+        spellings = [self._symbols_of(chr(point)) for point in range(_END_OF_ALPHABETS)]
+        self._spellings = self._as_bytes(spellings)
+        letters = "".join(chr(point) for point, symbols in enumerate(spellings) if symbols)
         marks = "".join(m for m in string.punctuation if self._pieces(f"a{m}") == ["a", m])
         added = self.tokenizer.get_added_tokens_decoder().values()
         usable = letters and marks and not any(token.content[0] in letters for token in added)
-        self._marks = marks
+        self._letters, self._marks = letters, marks
         self._plain = f"^[{letters}]+[{re.escape(marks)}]*$" if usable else "^$"
 
     def texts(self, texts: pa.Array) -> pa.Array:
@@ -108,7 +107,8 @@ class _Encoder:
         if not missing.any():
             return ids
         new = words.filter(missing)
-        plain = pc.match_substring_regex(new, self._plain)
+        is_short = pc.less_equal(pc.binary_length(new), _MAX_PLAIN_BYTES)
+        plain = pc.and_(pc.match_substring_regex(new, self._plain), is_short)
         bare = pc.equal(pc.ascii_rtrim(new, self._marks), new)
         found = pa.nulls(len(new), pa.binary())
         for chosen, encode in (
@@ -116,19 +116,20 @@ class _Encoder:
             (pc.and_(plain, bare), self._bare_words),
             (pc.and_not(plain, bare), self._marked_words),
         ):
-            encoded = encode(some := new.filter(chosen))
-            self._cache.put(some, encoded)
-            found = pc.replace_with_mask(found, chosen, encoded)
+            if len(some := new.filter(chosen)):
+                self._cache.put(some, encoded := encode(some))
+                found = pc.replace_with_mask(found, chosen, encoded)
         return pc.replace_with_mask(ids, missing, found)
 
     def _bare_words(self, words: pa.Array) -> pa.Array:
-        respelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling)
-        tokenized = map(self._model.tokenize, respelled.split(" ")[: len(words)])
-        return self._as_bytes([token.id for token in tokens] for tokens in tokenized)
+        letters = from_binary(words, np.uint8)[0].tobytes().decode()
+        points = np.frombuffer(letters.encode("utf-32-le"), "<u4")
+        spelled = _spell_out(self._spellings, points, pc.utf8_length(words).to_numpy(), self._dtype)
+        return self._merges.encode(*spelled, self._dtype)
 
     def _marked_words(self, words: pa.Array) -> pa.Array:
         letters = pc.ascii_rtrim(words, self._marks)
-        marks = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        marks = pc.utf8_ltrim(words, self._letters)
         halves = (half.dictionary_encode() for half in (letters, marks))
         encoded = (self.words(half.dictionary).take(half.indices) for half in halves)
         return pc.binary_join_element_wise(*encoded, b"")
@@ -140,6 +141,16 @@ class _Encoder:
             lengths.append(len(row))
         return to_binary(np.array(ids, self._dtype), np.array(lengths, np.int64))
 
+    def _symbols_of(self, letter: str) -> list[int]:
+        """Spell a plain letter in the symbols of the merge rules. Anything else has none."""
+        if self._merges is None or not letter.isalpha():
+            return []
+        alone = self._pieces(letter)
+        if len(alone) != 1 or self._pieces(f"a{letter}a") != [f"a{alone[0]}a"]:
+            return []
+        symbols = [self._merges.symbols.get(character) for character in alone[0]]
+        return [] if None in symbols else symbols
+
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer is not None else text
@@ -152,5 +163,13 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _spell_out(
+    spellings: pa.Array, items: np.ndarray, counts: np.ndarray, dtype: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the ``items`` of rows, ``counts`` in each, by their ids, and count those per row."""
+    ids, per_item = from_binary(spellings.take(items), dtype)
+    return ids, np.diff(offsets_of(per_item)[offsets_of(counts)])
+
+
 def _id_type(size: int) -> np.dtype:
     return np.dtype(np.uint16 if size < 1 << 16 else np.uint32)
