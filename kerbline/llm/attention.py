@@ -90,13 +90,15 @@ class AttentionModel:
     def log_probability(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Give the natural log probability of each whole text, its end included."""
         windows, real = self.windows(ids, lengths)
-        batches = np.array_split(windows, -(-len(windows) // _BATCH_WINDOWS))
-        states = np.concatenate([self._forward(batch[:, :-1]).states for batch in batches])
-        targets = windows[:, -self.shape.stride :].ravel()
+        targets, stride = windows[:, -self.shape.stride :].ravel(), self.shape.stride
+        states = np.empty((len(targets), self.shape.width), self.vector.dtype)
+        for start in range(0, len(windows), _BATCH_WINDOWS):
+            end = start + _BATCH_WINDOWS
+            states[start * stride : end * stride] = self._forward(windows[start:end, :-1]).states
         each = self.tree.log_probability(
             states, targets, self.tables["choices"], self.tables["biases"]
         )
-        return np.add.reduceat(each[real.ravel()], offsets_of(lengths + 1)[:-1])
+        return np.add.reduceat(each[real.ravel()], offsets_of(lengths + 1)[:-1], dtype=np.float64)
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray, min_steps: int, seed: int) -> None:
         """Descend over all windows of the texts, and again until ``min_steps`` steps are done."""
@@ -119,7 +121,7 @@ class AttentionModel:
         Gives the rows of each table that are concerned, and their gradient.
         """
         tables, seen = self.tables, self._forward(inputs)
-        nodes, per_window = branches >> 1, seen.queries.shape
+        nodes, per_window = (branches >> 1).astype(np.intp), seen.queries.shape
         choices = tables["choices"].take(nodes, axis=0)
         logits = _row_sums(seen.states * choices) + tables["biases"].take(nodes)
         is_yes = (1 - (branches & 1)).astype(logits.dtype)
@@ -132,8 +134,12 @@ class AttentionModel:
         by_score -= _row_sums(by_mixed * seen.mixed).reshape(len(inputs), -1, 1)
         by_score *= seen.attention
         by_query = (by_score @ seen.embedded).reshape(by_state.shape)
-        by_own = by_state + by_layer @ tables["from_own"].T + by_query @ tables["query"].T
-        by_embedded = seen.attention.mT @ by_mixed.reshape(per_window) + by_score.mT @ seen.queries
+        by_own = by_layer @ tables["from_own"].T
+        by_own += by_state
+        by_own += by_query @ tables["query"].T
+        # Embeddings serve as values and as keys. One product for both halves the calls to BLAS.
+        shares = np.hstack([seen.attention, by_score])
+        by_embedded = shares.mT @ np.hstack([by_mixed.reshape(per_window), seen.queries])
         by_embedded[:, -self.shape.stride :] += by_own.reshape(per_window)
 
         every_row, by_node = np.arange(self.shape.width), _numbered(nodes)
@@ -158,7 +164,9 @@ class AttentionModel:
         attention *= np.exp(tables["positions"]) * self._causal
         attention /= _row_sums(attention).reshape(-1, stride, 1)
         mixed = (attention @ embedded).reshape(-1, width)
-        layer = np.maximum(own @ tables["from_own"] + mixed @ tables["from_mixed"], 0)
+        layer = own @ tables["from_own"]
+        layer += mixed @ tables["from_mixed"]
+        layer.clip(0, np.inf, out=layer)
         return SimpleNamespace(
             embedded=embedded,
             own=own,
@@ -183,10 +191,11 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _numbered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each of a table's rows its place among the distinct ones, and those distinct ones."""
-    used = np.zeros(rows.max() + 1, bool)
-    used[rows] = True
-    distinct, places = np.flatnonzero(used), np.empty(len(used), np.intp)
-    places[distinct] = np.arange(len(distinct))
+    places, uses = np.empty(rows.max() + 1, np.intp), np.arange(len(rows))
+    # Exactly one use of each row finds its own number here afterwards.
+    places[rows] = uses
+    distinct = rows.compress(places.take(rows) == uses)
+    places[distinct] = uses[: len(distinct)]
     return places.take(rows), distinct
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 
@@ -57,25 +57,31 @@ class SoftmaxTree:
         """
         paths, depths = self._paths
         order = np.argsort(tokens, kind="stable")
-        tokens, states = tokens[order], states.take(order, axis=0)
+        tokens = tokens.take(order)
         starts = run_starts(tokens)
         depths, paths = depths[tokens[starts]], paths[tokens[starts]]
         nodes, no = np.divmod(paths[paths >= 0], 2)
         signs = (2 * no - 1).astype(weights.dtype)[:, None]
         weights, biases = signs * weights[nodes], signs * biases[nodes]
+        on_path = [slice(*ends) for ends in pairwise(offsets_of(depths).tolist())]
+        groups = list(zip(runs(tokens), on_path))
 
+        def log_odds_against(run: slice, path: slice) -> np.ndarray:
+            return weights[path].dot(states.take(order[run], axis=0).T) + biases[path]
+
+        # One logarithm per token is enough, unless the product under it has overflowed.
         losses = np.empty(len(tokens), states.dtype)
         with np.errstate(over="ignore"):
-            for run, (low, high) in zip(runs(tokens), pairwise(offsets_of(depths).tolist())):
-                against = weights[low:high] @ states[run].T
-                against += biases[low:high]
-                inverse = np.multiply.reduce(np.exp(against) + 1)
-                # One logarithm per token is enough, unless the product has overflowed.
-                is_finite = inverse.max() < np.inf
-                losses[run] = np.log(inverse) if is_finite else np.logaddexp(0, against).sum(axis=0)
+            for run, path in groups:
+                odds = np.exp(log_odds_against(run, path))
+                odds += 1
+                np.multiply.reduce(odds, out=losses[run])
+        np.log(losses, out=losses)
+        for run, path in compress(groups, np.logical_or.reduceat(np.isinf(losses), starts)):
+            losses[run] = np.logaddexp(0, log_odds_against(run, path)).sum(axis=0)
         logs = np.empty_like(losses)
         logs[order] = -losses
-        return logs.astype(np.float64)
+        return logs
 
     def sample_choices(
         self, tokens: np.ndarray, random: np.random.Generator
