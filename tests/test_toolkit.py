@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerbline.scratch import StepStore
 from kerbline.toolkit import graphs, grid, joins, sequences
 from kerbline.toolkit.nearest import nearest_site, shortlist, site_axes
 from kerbline.toolkit.pairing import pair_nearest
@@ -200,6 +201,28 @@ def test_pairing_equals_a_greedy_pass_over_all_pairs(spark):
     assert pairs_of(spark, left, right, 27) == sorted(expected.items())
 
 
+def test_deeply_nested_pairs_take_no_more_passes_than_a_single_pair(spark, monkeypatch):
+    saved, save = [], StepStore.save
+    monkeypatch.setattr(StepStore, "save", lambda *args: saved.append(1) or save(*args))
+
+    def passes(depth):
+        saved.clear()
+        left = [(1, 5_000 - n, f"{n:02}") for n in range(depth)]
+        right = [(1, 5_001 + n, f"{n:02}") for n in range(depth)]
+        assert pairs_of(spark, left, right, 100) == [(row[2], row[2]) for row in left]
+        return len(saved)
+
+    assert passes(20) == passes(1)
+
+
+def test_a_pair_across_a_border_decides_a_chain_of_pairs_far_from_it(spark):
+    seconds = list(itertools.accumulate(range(2, 21), initial=BLOCK - 1))
+    chains = {1: seconds, 2: [2 * BLOCK - 1 - second for second in seconds]}
+    rows = [(key, at, f"{key} {n // 2}") for key in chains for n, at in enumerate(chains[key])]
+
+    assert pairs_of(spark, rows[::2], rows[1::2], 20) == [(row[2], row[2]) for row in rows[::2]]
+
+
 def test_a_row_offered_under_two_keys_is_paired_once(spark):
     left = [(1, 15, "far"), (2, 11, "near")]
     right = [(1, 10, "both"), (2, 10, "both"), (1, 30, "spare")]
