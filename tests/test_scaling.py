@@ -79,3 +79,10 @@ def test_matching_reads_positions_and_stop_times_once(spark, network, stored_pla
 
     assert scans("ts_posicao", *stored_plans) == scans("departure_time", *stored_plans) == 1
     assert tuples(matches, "status", "deviation_s") == [("matched", 60)] * N_BUSES
+
+
+def test_the_operated_timetable_searches_for_stops_once(spark, network, stored_plans):
+    driven = QUERIES["operated_timetable"](spark, network)
+
+    assert scans("stop_lat", *stored_plans) == scans("departure_time", *stored_plans) == 1
+    assert tuples(driven, "source", "delay_s") == [("observed", 60)] * N_BUSES * N_STOPS
