@@ -86,3 +86,10 @@ def test_the_operated_timetable_searches_for_stops_once(spark, network, stored_p
 
     assert scans("stop_lat", *stored_plans) == scans("departure_time", *stored_plans) == 1
     assert tuples(driven, "source", "delay_s") == [("observed", 60)] * N_BUSES * N_STOPS
+
+
+def test_service_delivery_cleans_the_stop_times_once(spark, network, stored_plans):
+    delivered = QUERIES["operator_service_delivery"](spark, network)
+
+    assert scans("departure_time", physical_plan(delivered), *stored_plans) == 1
+    assert tuples(delivered, "n_operated", "operated_km") == [(N_BUSES, pytest.approx(27.5))]
