@@ -11,10 +11,11 @@ from kerbline.functions import clock, geo
 from kerbline.functions.geo import point
 from kerbline.operators import movement
 from kerbline.schemas import LINE_DIRECTION
-from kerbline.scratch import materialize
+from kerbline.scratch import StepStore, materialize
 from kerbline.shipping import ship_library
 from kerbline.toolkit import grid
 from kerbline.toolkit.joins import for_hot_keys, lookup_table
+from kerbline.toolkit.layout import Layout
 from kerbline.toolkit.polylines import flag_kept
 
 _AXES = ("lat", "lon")
@@ -49,18 +50,22 @@ def infer_line_shapes(
     runs that lie within ``corridor_m`` onto the guess, and replaces it by their median position in
     every ``spacing_m`` along it. Medians let diversions and tracker noise fall away.
     """
-    tracks = materialize(fixes.select(*movement.TRACK).dropna(subset=list(LINE_DIRECTION)))
+    store = StepStore(fixes.sparkSession, "shapes")
+    tracks = store.save(fixes.select(*movement.TRACK).dropna(subset=list(LINE_DIRECTION)))
+    layout = movement.bus_layout(tracks)
     snapped = {name: F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in _AXES}
     # Snapping to about 20 m bounds a line's rows by the area it covers, not by its history.
-    spots = materialize(tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count())
-    shape = _numbered(_guide_runs(_on_usual_ground(tracks), spacing_m))
+    spots = tracks.withColumns(snapped).groupBy(*LINE_DIRECTION, *snapped).count()
+    # With spots and shapes partitioned alike, the refinements need no shuffle of their own.
+    spots = layout.deal(spots, *LINE_DIRECTION)
+    shape = _numbered(layout.deal(_guide_runs(tracks, spacing_m, layout), *LINE_DIRECTION))
     for _ in range(refinements):
         shape = _numbered(_refine(shape, spots, spacing_m, corridor_m))
     return shape.select(*LINE_DIRECTION, "point_no", "lat", "lon", "distance_m", "n_fixes")
 
 
-def _on_usual_ground(tracks: DataFrame) -> DataFrame:
-    """Leave out fixes in map cells that their line seldom passes: diversions and jumps."""
+def _unusual_ground(tracks: DataFrame) -> DataFrame:
+    """List the map cells that a line passes, but seldom: diversions and jumps."""
     cell = geo.map_cell(point())
     placed = tracks.withColumns(cell)
     hour = F.floor(clock.epoch_seconds(F.col("ts_local")) / clock.HOUR_S)
@@ -69,17 +74,23 @@ def _on_usual_ground(tracks: DataFrame) -> DataFrame:
     typical = cells.groupBy(*LINE_DIRECTION).agg(
         F.percentile("use", 0.5, F.col("use")).alias("typical_use")
     )
-    usual = lookup_table(
-        cells.join(typical, list(LINE_DIRECTION)).filter(
-            F.col("use") >= _MIN_RELATIVE_USE * F.col("typical_use")
-        )
+    return lookup_table(
+        cells.join(typical.hint("merge"), list(LINE_DIRECTION))
+        .filter(F.col("use") < _MIN_RELATIVE_USE * F.col("typical_use"))
+        .select(*LINE_DIRECTION, *cell)
     )
-    return placed.join(usual, [*LINE_DIRECTION, *cell], "left_semi").drop(*cell)
 
 
-def _guide_runs(tracks: DataFrame, spacing_m: float) -> DataFrame:
+def _guide_runs(tracks: DataFrame, spacing_m: float, layout: Layout) -> DataFrame:
     """Pick a run per line and direction that is likely complete, with a fix per ``spacing_m``."""
-    runs = materialize(movement.vehicle_runs(tracks).filter(F.col("distance_m") > 0))
+    unusual = _unusual_ground(tracks)
+
+    def on_usual_ground(fixes: DataFrame) -> DataFrame:
+        placed = fixes.withColumns(geo.map_cell(point()))
+        return placed.join(unusual, unusual.columns, "left_anti").select(*tracks.columns)
+
+    runs = movement.vehicle_runs(layout.gather(on_usual_ground(tracks)))
+    runs = materialize(runs.filter(F.col("distance_m") > 0))
     typical = runs.groupBy(*LINE_DIRECTION).agg(
         F.percentile_approx("distance_m", _TYPICAL_LENGTH_QUANTILE).alias("typical_m")
     )
@@ -93,6 +104,7 @@ def _guide_runs(tracks: DataFrame, spacing_m: float) -> DataFrame:
     followed = (
         tracks.join(guides, ["prefixo", *LINE_DIRECTION])
         .filter(F.col("ts_local").between(F.col("start_local"), F.col("end_local")))
+        .transform(on_usual_ground)
         .withColumn("order", F.col("ts_local"))
     )
     first = F.min(F.struct("ts_local", "lat", "lon"))
@@ -123,14 +135,22 @@ def _refine(shape: DataFrame, spots: DataFrame, spacing_m: float, corridor_m: fl
     reach_m = 1.5 * corridor_m
     cell_m = grid.search_cell_m(reach_m)
     nearby = grid.spread_sites(_posts_along(segments, corridor_m), reach_m, cell_m)
-    by_cell = lookup_table(nearby.select(*segments.columns, "cell").distinct())
+    ends = [f"{end}_{axis}" for end in ("from", "to") for axis in _AXES]
+    segment = F.struct("distance_m", "step_m", "length_m", *ends)
+    by_cell = (
+        nearby.groupBy(*LINE_DIRECTION, "cell")
+        .agg(F.sort_array(F.collect_set(segment)).alias("segments"))
+        .groupBy(*LINE_DIRECTION)
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "segments"))).alias("by_cell"))
+    )
     fraction, away_m = geo.project_on_segment(point(), point("from_"), point("to_"))
     along, away, length = F.col("along_m"), F.col("away_m"), F.col("length_m")
     extended = along + F.when(along <= 0, -away).when(along >= length, away).otherwise(0)
     order = F.rint(extended / spacing_m)
     return (
         spots.withColumn("cell", grid.cell_of(point(), cell_m))
-        .join(by_cell, [*LINE_DIRECTION, "cell"])
+        .join(by_cell.hint("merge"), list(LINE_DIRECTION))
+        .select(*spots.columns, F.inline(F.try_element_at("by_cell", F.col("cell"))))
         .withColumn("along_m", F.col("distance_m") - (1 - fraction) * F.col("step_m"))
         .withColumn("away_m", away_m)
         .groupBy(*spots.columns)

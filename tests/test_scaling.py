@@ -93,3 +93,11 @@ def test_service_delivery_cleans_the_stop_times_once(spark, network, stored_plan
 
     assert scans("departure_time", physical_plan(delivered), *stored_plans) == 1
     assert tuples(delivered, "n_operated", "operated_km") == [(N_BUSES, pytest.approx(27.5))]
+
+
+def test_refining_a_shape_adds_no_shuffle_and_stores_nothing(spark, network, stored_plans):
+    shape = QUERIES["infer_line_shapes"](spark, network)
+
+    moved = shuffles(physical_plan(shape), *stored_plans)
+    assert not [keys for keys in moved if re.search(r"\b(cell|order|count)\b", keys)]
+    assert tuples(shape, "point_no", "n_fixes") == [(n + 1, N_BUSES) for n in range(N_STOPS)]
