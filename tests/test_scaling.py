@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from kerbline import schemas
+from kerbline.plans.reconcile import audit_hours
 from kerbline.queries.catalog import all_queries
 from kerbline.toolkit import layout
 from tests.awkward import write_dataset
-from tests.support import physical_plan, place, position, tuples
+from tests.support import frame, physical_plan, place, position, snapshot, snapshot_path, tuples
 
 QUERIES = all_queries()
 MORNING = datetime(2025, 9, 8, 8)
@@ -101,3 +103,15 @@ def test_refining_a_shape_adds_no_shuffle_and_stores_nothing(spark, network, sto
     moved = shuffles(physical_plan(shape), *stored_plans)
     assert not [keys for keys in moved if re.search(r"\b(cell|order|count)\b", keys)]
     assert tuples(shape, "point_no", "n_fixes") == [(n + 1, N_BUSES) for n in range(N_STOPS)]
+
+
+def test_an_audit_compares_only_the_rows_of_hours_that_have_files(spark):
+    old, new = position("1", MORNING), position("1", MORNING + timedelta(hours=1))
+    path = snapshot_path(MORNING + timedelta(hours=1))
+    document = (path, MORNING, snapshot(new), new["dt"], new["hh"])
+    raw = frame(spark, f"{schemas.DOCUMENTS}, dt string, hh string", [document])
+
+    findings = audit_hours(raw, frame(spark, schemas.POSITIONS, [old, old, new]))
+
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(findings))
+    assert tuples(findings.drop("dt")) == [("08", 0, 0, 2, "no_source"), ("09", 1, 1, 1, "ok")]
