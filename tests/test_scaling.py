@@ -115,3 +115,13 @@ def test_an_audit_compares_only_the_rows_of_hours_that_have_files(spark):
 
     assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(findings))
     assert tuples(findings.drop("dt")) == [("08", 0, 0, 2, "no_source"), ("09", 1, 1, 1, "ok")]
+
+
+def test_deviations_clean_the_stop_times_once_and_list_them_in_bounded_tasks(
+    spark, network, stored_plans
+):
+    deviations = QUERIES["schedule_deviation"](spark, network)
+
+    assert scans("departure_time", *stored_plans) == 1
+    assert "cod_linha, sentido, stop_id, service_id, 11" in shuffles(*stored_plans)
+    assert tuples(deviations, "delay_s") == [(60,)] * N_BUSES * N_STOPS
