@@ -125,3 +125,10 @@ def test_deviations_clean_the_stop_times_once_and_list_them_in_bounded_tasks(
     assert scans("departure_time", *stored_plans) == 1
     assert "cod_linha, sentido, stop_id, service_id, 11" in shuffles(*stored_plans)
     assert tuples(deviations, "delay_s") == [(60,)] * N_BUSES * N_STOPS
+
+
+def test_every_shuffle_behind_the_headways_is_sized_by_rows(spark, network):
+    headways = QUERIES["observed_headways"](spark, network)
+
+    assert {keys.split()[-1] for keys in shuffles(physical_plan(headways))} == {"11"}
+    assert tuples(headways, "n_headways", "max_headway_s") == [(10, 1_200)] * N_STOPS
