@@ -11,9 +11,10 @@ from kerbline.functions.measures import ratio
 from kerbline.operators import movement
 from kerbline.operators.summary import with_local_time
 from kerbline.schemas import HOUR
-from kerbline.scratch import materialize, materialize_measuring
+from kerbline.scratch import StepStore, materialize_measuring
 from kerbline.toolkit.joins import for_hot_keys
-from kerbline.toolkit.sequences import total, with_previous, with_running
+from kerbline.toolkit.layout import Layout
+from kerbline.toolkit.sequences import stretches, total, with_previous, with_running
 
 # Each fault that is measured as a share, with the column that counts its chances to occur.
 _SHARE_FAULTS = {"frozen": "n_polls", "silent": "n_due", "jump": "n_moves", "garbled": "n_reports"}
@@ -38,18 +39,21 @@ def tracker_symptoms(positions: DataFrame, off_duty_s: int = 2 * clock.HOUR_S) -
     """
     polled = clock.epoch_seconds(clock.poll_time(F.col("dt"), F.col("hh"), F.col("hr")))
     is_garbled = F.isnull("ts_local") | ~is_located(point())
-    polls = materialize(
-        with_local_time(positions.filter(F.col("prefixo").isNotNull()))
+    layout = movement.bus_layout(positions)
+    reports = with_local_time(positions.filter(F.col("prefixo").isNotNull()))
+    polls = StepStore(positions.sparkSession, "polls").save(
+        layout.gather(reports.withColumn("garbled", is_garbled))
         .groupBy("prefixo", *HOUR, "hr")
         .agg(
             F.count("*").alias("n_reports"),
-            F.count_if(is_garbled).alias("n_garbled"),
+            F.count_if("garbled").alias("n_garbled"),
             clock.epoch_seconds(F.max("ts_local")).alias("reported"),
             F.min("cod_linha").alias("cod_linha"),
         )
         .withColumn("polled", polled)
     )
-    hours = polls.groupBy("prefixo", *HOUR).agg(
+    by_bus = layout.gather(polls)
+    hours = by_bus.groupBy("prefixo", *HOUR).agg(
         F.sum("n_reports").alias("n_reports"),
         F.sum("n_garbled").alias("n_garbled"),
         F.count("*").alias("n_polls"),
@@ -63,7 +67,7 @@ def tracker_symptoms(positions: DataFrame, off_duty_s: int = 2 * clock.HOUR_S) -
         F.percentile_approx("offset_s", 0.5).alias("clock_offset_s"),
     )
     jumping = (
-        movement.vehicle_moves(movement.clean_fixes(positions))
+        movement.vehicle_moves(movement.clean_fixes(positions, layout))
         .groupBy("prefixo")
         .agg(
             F.count("*").alias("n_moves"),
@@ -73,7 +77,7 @@ def tracker_symptoms(positions: DataFrame, off_duty_s: int = 2 * clock.HOUR_S) -
     missed = F.coalesce("n_missed", F.lit(0))
     return (
         reporting.join(jumping, "prefixo", "left")
-        .join(_missed_polls(polls, off_duty_s), "prefixo", "left")
+        .join(_missed_polls(polls, off_duty_s, layout), "prefixo", "left")
         .withColumn("n_due", F.col("n_polls") + missed)
         .withColumn("silent_share", missed / F.col("n_due"))
     )
@@ -132,17 +136,35 @@ def faulty_tracker_scores(positions: DataFrame, repair_score: float = 6.0) -> Da
     )
 
 
-def _missed_polls(polls: DataFrame, off_duty_s: int) -> DataFrame:
-    """Number the polls in which each line was heard, and count the numbers that a bus skips."""
+def _missed_polls(polls: DataFrame, off_duty_s: int, layout: Layout) -> DataFrame:
+    """Count the polls in which a line was heard, but not a bus that was on duty on it.
+
+    Polls fall on whole minutes, so those of one line and hour are the bits of one number.
+    """
+
+    def hour(time: str) -> Column:
+        return F.floor(F.col(time) / clock.HOUR_S)
+
+    def bit(time: str) -> Column:
+        minute = (F.pmod(time, F.lit(clock.HOUR_S)) / clock.MINUTE_S).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
+
     heard = polls.select("prefixo", "cod_linha", "polled").dropna()
-    line_polls = heard.select("cod_linha", "polled").distinct()
-    numbered = with_running(line_polls, ["cod_linha"], "polled", {"number": total(F.lit(1))})
-    reports = heard.join(for_hot_keys(numbered.fillna({"number": 0})), ["cod_linha", "polled"])
+    line_hours = heard.groupBy("cod_linha", hour("polled").alias("hour")).agg(
+        F.bit_or(bit("polled")).alias("minutes")
+    )
+    linked = with_previous(layout.gather(heard), ["prefixo"], "polled", off_duty_s, ["cod_linha"])
+    same_line, folds = F.expr("cod_linha = prev_cod_linha"), {"n_answered": total(F.lit(1))}
+    duties = stretches(linked, ["prefixo"], "polled", off_duty_s, same_line, folds, ["cod_linha"])
+    is_first, is_last = (F.col("hour") == hour(time) for time in ("start", "end"))
+    from_start = F.when(is_first, -bit("start")).otherwise(-1)
+    up_to_end = F.when(is_last, 2 * bit("end") - 1).otherwise(-1)
+    n_due = F.bit_count(F.col("minutes").bitwiseAND(from_start).bitwiseAND(up_to_end))
     return (
-        with_previous(reports, ["prefixo"], "polled", off_duty_s, ["cod_linha", "number"])
-        .filter("cod_linha = prev_cod_linha")
+        duties.withColumn("hour", F.explode(F.sequence(hour("start"), hour("end"))))
+        .join(for_hot_keys(line_hours).hint("merge"), ["cod_linha", "hour"])
         .groupBy("prefixo")
-        .agg(F.sum(F.col("number") - F.col("prev_number") - 1).alias("n_missed"))
+        .agg((F.sum(n_due) - F.sum(F.when(is_first, F.col("n_answered")))).alias("n_missed"))
     )
 
 

@@ -132,3 +132,14 @@ def test_every_shuffle_behind_the_headways_is_sized_by_rows(spark, network):
 
     assert {keys.split()[-1] for keys in shuffles(physical_plan(headways))} == {"11"}
     assert tuples(headways, "n_headways", "max_headway_s") == [(10, 1_200)] * N_STOPS
+
+
+def test_missed_polls_are_counted_without_joining_every_poll(spark, tmp_path, stored_plans):
+    minutes = {"steady": range(950, 1_090, 2), "patchy": [959, 960, 1_080], "resting": [950, 1_088]}
+    rows = [position(bus, MORNING + timedelta(minutes=n)) for bus in minutes for n in minutes[bus]]
+
+    scores = QUERIES["faulty_tracker_scores"](spark, write_dataset(tmp_path, {"positions": rows}))
+
+    assert not [keys for keys in shuffles(*stored_plans) if "polled" in keys]
+    silent = dict(tuples(scores, "prefixo", "silent_share"))
+    assert silent == {"steady": 1 / 71, "patchy": 59 / 62, "resting": 0}
