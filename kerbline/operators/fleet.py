@@ -11,6 +11,7 @@ from kerbline.functions.rows import evaluated_once
 from kerbline.operators.summary import timed_reports
 from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize
+from kerbline.toolkit.layout import measure_layout
 
 ROLLUP_LEVELS = {
     "network": (),
@@ -61,7 +62,10 @@ def peak_fleet(positions: DataFrame) -> DataFrame:
     """Find the most buses that each line had out at a single poll of each day."""
     line_day = ("dt", "cod_linha")
     seen = positions.dropna(subset=["cod_linha", "prefixo", "hr"])
-    polls = seen.groupBy(*line_day, "hh", "hr").agg(F.count_distinct("prefixo").alias("vehicles"))
+    poll = (*line_day, "hh", "hr")
+    layout = measure_layout(seen, *poll)
+    polls = layout.gather(seen).groupBy(*poll).agg(F.count_distinct("prefixo").alias("vehicles"))
+    polls = layout.deal(polls, *line_day)
     peaks = polls.groupBy(*line_day).agg(
         F.count("*").alias("n_polls"),
         F.max("vehicles").alias("peak_vehicles"),
@@ -69,7 +73,7 @@ def peak_fleet(positions: DataFrame) -> DataFrame:
         F.avg("vehicles").alias("mean_vehicles"),
     )
     whole_day = seen.groupBy(*line_day).agg(F.count_distinct("prefixo").alias("day_vehicles"))
-    return peaks.join(whole_day, list(line_day))
+    return peaks.join(whole_day.hint("merge"), list(line_day))
 
 
 def busiest_lines(positions: DataFrame, top: int = 20) -> DataFrame:

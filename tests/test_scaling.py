@@ -143,3 +143,10 @@ def test_missed_polls_are_counted_without_joining_every_poll(spark, tmp_path, st
     assert not [keys for keys in shuffles(*stored_plans) if "polled" in keys]
     silent = dict(tuples(scores, "prefixo", "silent_share"))
     assert silent == {"steady": 1 / 71, "patchy": 59 / 62, "resting": 0}
+
+
+def test_the_buses_of_each_poll_are_counted_in_bounded_tasks(spark, network):
+    peaks = QUERIES["peak_fleet"](spark, network)
+
+    assert "dt, cod_linha, hh, hr, 11" in shuffles(physical_plan(peaks))
+    assert tuples(peaks, "n_polls", "peak_vehicles", "day_vehicles") == [(66, 1, N_BUSES)]
