@@ -150,3 +150,20 @@ def test_the_buses_of_each_poll_are_counted_in_bounded_tasks(spark, network):
 
     assert "dt, cod_linha, hh, hr, 11" in shuffles(physical_plan(peaks))
     assert tuples(peaks, "n_polls", "peak_vehicles", "day_vehicles") == [(66, 1, N_BUSES)]
+
+
+def test_calls_are_cleaned_and_numbered_in_one_shuffle_sized_by_rows(spark, network):
+    calls = QUERIES["timetable_calls"](spark, network)
+
+    moved = shuffles(physical_plan(calls))
+    assert "trip_id, 11" in moved
+    assert not [keys for keys in moved if "stop_sequence" in keys]
+    assert calls.count() == N_BUSES * N_STOPS
+
+
+def test_a_hot_key_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    rows = spark.range(100).selectExpr("id", "greatest(id, 50) AS hot")
+
+    assert layout.measure_layout(rows, "id") == (10, ("id",))
+    assert layout.measure_layout(rows, "hot").gather(rows) is rows
