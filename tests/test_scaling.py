@@ -167,3 +167,11 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, monkeypatch):
 
     assert layout.measure_layout(rows, "id") == (10, ("id",))
     assert layout.measure_layout(rows, "hot").gather(rows) is rows
+
+
+def test_punctuality_judges_departures_where_they_were_joined(spark, network, stored_plans):
+    punctuality = QUERIES["line_punctuality"](spark, network)
+
+    assert scans("departure_time", *stored_plans) == 1
+    assert not [keys for keys in shuffles(physical_plan(punctuality)) if "departure_local" in keys]
+    assert tuples(punctuality, "n_punctual", "mean_delay_s") == [(N_BUSES * N_STOPS, 60)]
