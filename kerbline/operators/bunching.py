@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import Point, point
 from kerbline.schemas import HOUR, LINE_DIRECTION
-from kerbline.scratch import materialize
+from kerbline.scratch import StepStore, materialize
 from kerbline.toolkit import grid
 from kerbline.toolkit.frames import large_groups
-from kerbline.toolkit.joins import for_hot_keys, join_where
+from kerbline.toolkit.joins import for_hot_keys, join_where, lookup_table
+from kerbline.toolkit.layout import Layout, tasks_for
 
 # A line's fixes at one poll are compared within a single row if they are no more than this.
 SMALL_POLL = 128
@@ -23,16 +24,19 @@ _POLL = [*HOUR, "hr", *LINE_DIRECTION]
 
 def bus_bunching(fixes: DataFrame, max_m: float = 200) -> DataFrame:
     """Count per line, direction and hour the fixes with another bus in ``max_m`` at that poll."""
-    polled = materialize(fixes.dropna(subset=_POLL).select(*_POLL, "prefixo", "lat", "lon"))
+    store = StepStore(fixes.sparkSession, "polled")
+    polled = store.save(fixes.dropna(subset=_POLL).select(*_POLL, "prefixo", "lat", "lon"))
+    layout = Layout(tasks_for(polled, polled.count()))
     # Polls are sized by hash, which is cheap. A collision only sends a small one the long way.
     hashed = polled.withColumn("poll", F.xxhash64(*_POLL))
     large = large_groups(hashed, ["poll"], SMALL_POLL)
     if large is None:
-        flagged = _flag_in_lists(hashed, max_m)
+        flagged = _flag_in_lists(hashed, max_m, layout)
     else:
-        flagged = _flag_in_lists(hashed.join(large, "poll", "left_anti"), max_m).unionByName(
-            _flag_on_grid(hashed.join(large, "poll", "left_semi").drop("poll"), max_m)
-        )
+        large = lookup_table(large)
+        in_lists = _flag_in_lists(hashed.join(large, "poll", "left_anti"), max_m, layout)
+        on_grid = _flag_on_grid(hashed.join(large, "poll", "left_semi").drop("poll"), max_m)
+        flagged = in_lists.unionByName(on_grid)
     return flagged.groupBy(*HOUR, *LINE_DIRECTION).agg(
         F.count("*").alias("n_fixes"),
         F.count_if("bunched").alias("n_bunched"),
@@ -41,13 +45,15 @@ def bus_bunching(fixes: DataFrame, max_m: float = 200) -> DataFrame:
     )
 
 
-def _flag_in_lists(fixes: DataFrame, max_m: float) -> DataFrame:
+def _flag_in_lists(fixes: DataFrame, max_m: float, layout: Layout) -> DataFrame:
     def is_near(other: Column) -> Column:
         at = Point(other["lat"], other["lon"])
         return (other["prefixo"] != F.col("prefixo")) & grid.in_range(point(), at, max_m)
 
     buses = F.collect_list(F.struct("prefixo", "lat", "lon"))
-    listed = fixes.withColumn("buses", buses.over(Window.partitionBy("poll", *_POLL)))
+    # An hour holds few small polls, so its flags and its totals can share one shuffle.
+    by_hour = layout.deal(fixes, *HOUR, *LINE_DIRECTION)
+    listed = by_hour.withColumn("buses", buses.over(Window.partitionBy(F.xxhash64(*_POLL), *_POLL)))
     return listed.select(*_POLL, "prefixo", F.exists("buses", is_near).alias("bunched"))
 
 
@@ -60,7 +66,7 @@ def _flag_on_grid(fixes: DataFrame, max_m: float) -> DataFrame:
     huddle, cell_m = [*_POLL, "huddle"], _CELL_FACTOR * grid.search_cell_m(max_m)
     placed = fixes.withColumn("huddle", grid.huddle_of(point(), max_m))
     huddles = placed.groupBy(*huddle).agg((F.min("prefixo") < F.max("prefixo")).alias("bunched"))
-    placed = materialize(placed.join(for_hot_keys(huddles), huddle))
+    placed = materialize(placed.join(for_hot_keys(huddles).hint("merge"), huddle))
 
     spot = [*_POLL, "prefixo", "lat", "lon"]
     alone = placed.filter("NOT bunched").select(*spot).distinct()

@@ -175,3 +175,10 @@ def test_punctuality_judges_departures_where_they_were_joined(spark, network, st
     assert scans("departure_time", *stored_plans) == 1
     assert not [keys for keys in shuffles(physical_plan(punctuality)) if "departure_local" in keys]
     assert tuples(punctuality, "n_punctual", "mean_delay_s") == [(N_BUSES * N_STOPS, 60)]
+
+
+def test_bunching_flags_and_totals_small_polls_in_one_shuffle(spark, network):
+    bunching = QUERIES["bus_bunching"](spark, network)
+
+    assert shuffles(physical_plan(bunching)) == ["dt, hh, cod_linha, sentido, 11"]
+    assert tuples(bunching, "n_fixes", "n_bunched") == [(12, 0), (18, 0), (18, 0), (18, 0)]
