@@ -84,8 +84,7 @@ def planned_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect when each bus was at each stop of its line."""
-    data = Dataset(spark, data_dir)
-    return adherence.stop_visits(data.fixes(), data.timetable("routes", "stops"))
+    return _visits(Dataset(spark, data_dir))
 
 
 def observed_headways(spark: SparkSession, data_dir: str) -> DataFrame:

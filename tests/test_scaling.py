@@ -10,7 +10,7 @@ import pytest
 from kerbline import schemas
 from kerbline.plans.reconcile import audit_hours
 from kerbline.queries.catalog import all_queries
-from kerbline.toolkit import layout
+from kerbline.toolkit import joins, layout, nearest
 from tests.awkward import write_dataset
 from tests.support import frame, physical_plan, place, position, snapshot, snapshot_path, tuples
 
@@ -182,3 +182,15 @@ def test_bunching_flags_and_totals_small_polls_in_one_shuffle(spark, network):
 
     assert shuffles(physical_plan(bunching)) == ["dt, hh, cod_linha, sentido, 11"]
     assert tuples(bunching, "n_fixes", "n_bunched") == [(12, 0), (18, 0), (18, 0), (18, 0)]
+
+
+def test_visits_are_found_in_bounded_tasks_when_stops_are_too_many_to_broadcast(
+    spark, network, monkeypatch
+):
+    for module in (joins, nearest):
+        monkeypatch.setattr(module, "MAX_BROADCAST_BYTES", 0)
+
+    visits = QUERIES["stop_visits"](spark, network)
+
+    assert set(shuffles(physical_plan(visits))) == {"prefixo, 11", "cell, cod_linha, sentido, 11"}
+    assert tuples(visits, "stop_id") == sorted([(str(n),) for n in range(N_STOPS)] * N_BUSES)
