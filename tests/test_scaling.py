@@ -194,3 +194,11 @@ def test_visits_are_found_in_bounded_tasks_when_stops_are_too_many_to_broadcast(
 
     assert set(shuffles(physical_plan(visits))) == {"prefixo, 11", "cell, cod_linha, sentido, 11"}
     assert tuples(visits, "stop_id") == sorted([(str(n),) for n in range(N_STOPS)] * N_BUSES)
+
+
+def test_hops_are_found_in_the_same_bounded_tasks_as_their_visits(spark, network, stored_plans):
+    forecast = QUERIES["travel_time_forecast"](spark, network)
+
+    (hops,) = (plan for plan in stored_plans if scans("ts_posicao", plan))
+    assert {keys for keys in shuffles(hops) if "prefixo" in keys} == {"prefixo, 11"}
+    assert tuples(forecast, "actual_s") == [(120,)] * N_BUSES * (N_STOPS - 1)
