@@ -52,8 +52,7 @@ class Timetable:
     @cached_property
     def distinct_trips(self) -> DataFrame:
         """One row per ``trip_id``: of repeats, that with the smallest route, service, direction."""
-        first = self.trips.groupBy("trip_id").agg(first_row(*TRIP_DETAILS).alias("first"))
-        return first.select("trip_id", *fields_of("first", *TRIP_DETAILS))
+        return _without_repeats(self.trips)
 
     @cached_property
     def usable_stop_times(self) -> DataFrame:
@@ -78,9 +77,17 @@ class Timetable:
             .agg(first_row("listed_s", "stop_id").alias("first"))
             .select("trip_id", "stop_sequence", *fields_of("first", "listed_s", "stop_id"))
             # Both sides grow with the timetable, so neither may have to fit in memory.
-            .join(for_hot_keys(self.distinct_trips).hint("merge"), "trip_id")
+            .join(self._trips_for_calls().hint("merge"), "trip_id")
         )
 
+    def _trips_for_calls(self) -> DataFrame:
+        """Resolve repeated trips in tasks of bounded size: if they fit, in those of their calls."""
+        trips = self.trips.dropna(subset=["trip_id"])
+        own = measure_layout(trips, "trip_id")
+        if own.keys and self.layout.keys and own.tasks <= self.layout.tasks:
+            return _without_repeats(self.layout.gather(trips))
+        return for_hot_keys(_without_repeats(own.gather(trips)))
+
     @property
     def calls_by_trip(self) -> DataFrame:
         """The ``listed_calls``, partitioned for work along each trip."""
@@ -188,3 +195,8 @@ def runs_on(date: Column) -> Column:
     """Test whether a row of ``Timetable.service_periods`` covers a date."""
     in_period = date.between(F.col("first_date"), F.col("last_date"))
     return in_period & F.get("weekdays", F.weekday(date))
+
+
+def _without_repeats(trips: DataFrame) -> DataFrame:
+    first = trips.groupBy("trip_id").agg(first_row(*TRIP_DETAILS).alias("first"))
+    return first.select("trip_id", *fields_of("first", *TRIP_DETAILS))

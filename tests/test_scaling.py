@@ -161,6 +161,33 @@ def test_calls_are_cleaned_and_numbered_in_one_shuffle_sized_by_rows(spark, netw
     assert calls.count() == N_BUSES * N_STOPS
 
 
+def test_trips_are_resolved_in_the_bounded_tasks_of_their_calls(spark, network):
+    calls = QUERIES["timetable_calls"](spark, network)
+
+    assert shuffles(physical_plan(calls)) == ["trip_id, 11"] * 2
+    assert tuples(calls, "route_id", "service_id") == [("R", "S")] * N_BUSES * N_STOPS
+
+
+@pytest.mark.parametrize(("n_trips", "n_repeats", "is_gathered"), [(65, 2, True), (1, 130, False)])
+def test_trips_that_outnumber_their_calls_get_their_own_tasks_unless_one_is_hot(
+    spark, tmp_path, monkeypatch, n_trips, n_repeats, is_gathered
+):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    tables = {
+        "gtfs_trips": [
+            {"trip_id": str(trip), "route_id": f"R{repeat}"}
+            for trip in range(n_trips)
+            for repeat in range(n_repeats)
+        ],
+        "gtfs_stop_times": [{"trip_id": "0", "stop_id": "a", "stop_sequence": 1}],
+    }
+
+    calls = QUERIES["timetable_calls"](spark, write_dataset(tmp_path, tables))
+
+    assert ("trip_id, 13" in shuffles(physical_plan(calls))) == is_gathered
+    assert tuples(calls, "trip_id", "route_id") == [("0", "R0")]
+
+
 def test_a_hot_key_is_not_gathered_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
     rows = spark.range(100).selectExpr("id", "greatest(id, 50) AS hot")
