@@ -21,7 +21,7 @@ from kerbline.operators.fleet import hourly_fleet, on_real_dates
 from kerbline.operators.movement import same_as_previous
 from kerbline.schemas import HOUR, LINE_DIRECTION
 from kerbline.scratch import materialize_measuring
-from kerbline.toolkit.joins import for_hot_keys
+from kerbline.toolkit.joins import look_up, lookup_table
 from kerbline.toolkit.sequences import with_previous
 
 log = logging.getLogger(__name__)
@@ -110,9 +110,9 @@ def stop_hops(visits: DataFrame, stops: DataFrame) -> DataFrame:
             F.col("arrival_local").cast("date").alias("date"),
         )
     )
-    points = for_hot_keys(stop_points(stops))
+    points = stop_points(stops)
     start, end = (points.toDF(*[end + name for name in points.columns]) for end in ("from_", "to_"))
-    located = hops.join(start, "from_stop_id", "left").join(end, "to_stop_id", "left")
+    located = look_up(look_up(hops, start, "from_stop_id"), end, "to_stop_id")
     return located.select(
         *hops.columns, haversine_m(point("from_"), point("to_")).alias("distance_m")
     )
@@ -134,7 +134,7 @@ def predict_travel_time(history: DataFrame, hops: DataFrame) -> DataFrame:
     overall = history.agg(F.avg("actual_s")).first()[0] or 0.0
     # There are 72 slots, and the size of the globe bounds the number of bands.
     band_means = F.broadcast(history.groupBy("band").agg(F.avg("actual_s").alias("band_mean")))
-    slowness = F.broadcast(
+    slowness = lookup_table(
         history.join(band_means, "band")
         .groupBy(*slot)
         .agg(ratio(F.sum("actual_s"), F.sum("band_mean")).alias("slowness"))
@@ -145,10 +145,10 @@ def predict_travel_time(history: DataFrame, hops: DataFrame) -> DataFrame:
     own = levelled.groupBy(*pair).agg(median.alias("own"), F.count("*").alias("n_own"))
     usual = _blend(F.coalesce("band_median", F.lit(overall)))
     return (
-        hops.withColumns(features)
+        look_up(hops, own, *pair)
+        .withColumns(features)
         .join(slowness, slot, "left")
         .join(bands, "band", "left")
-        .join(for_hot_keys(own), pair, "left")
         .select(
             *hops.columns,
             F.lit(overall).alias("baseline_s"),

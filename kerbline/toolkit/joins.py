@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.scratch import materialize_measuring
+from kerbline.toolkit import layout
+from kerbline.toolkit.frames import large_groups
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -26,6 +28,31 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return hinted_by_size(rows, measured["size"])
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, *keys: str) -> DataFrame:
+    """Left join a table of one row per key, in tasks that do not grow with either side.
+
+    The table is broadcast if it measures small enough. Otherwise both sides are materialized and
+    shuffled into as many tasks as their rows need. Only the rows of a key that would overfill a
+    task stay where they are, and get their few entries by broadcast.
+    """
+    on, n_rows = list(keys), F.count("*")
+    per_key, entries = materialize_measuring(per_key, size=size_in_bytes(per_key), n_rows=n_rows)
+    if entries["size"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_key), on, "left")
+
+    rows, measured = materialize_measuring(rows, n_rows=n_rows)
+    by_key = layout.Layout(layout.tasks_for(rows, max(measured["n_rows"], entries["n_rows"])), keys)
+    shuffled = by_key.gather(per_key).hint("merge")
+    hot = large_groups(rows, keys, layout.ROWS_PER_TASK)
+    if hot is None:
+        return by_key.gather(rows).join(shuffled, on, "left")
+
+    hot = F.broadcast(hot)
+    hot_rows, hot_entries = (join_null_safe(side, hot, on, "left_semi") for side in (rows, per_key))
+    others = by_key.gather(join_null_safe(rows, hot, on, "left_anti")).join(shuffled, on, "left")
+    return others.unionByName(hot_rows.join(F.broadcast(hot_entries), on, "left"))
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """Aggregate a table to its length as JSON text, which is about its size in memory."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))

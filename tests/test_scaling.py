@@ -229,3 +229,32 @@ def test_hops_are_found_in_the_same_bounded_tasks_as_their_visits(spark, network
     (hops,) = (plan for plan in stored_plans if scans("ts_posicao", plan))
     assert {keys for keys in shuffles(hops) if "prefixo" in keys} == {"prefixo, 11"}
     assert tuples(forecast, "actual_s") == [(120,)] * N_BUSES * (N_STOPS - 1)
+
+
+def test_hops_meet_stops_and_model_in_bounded_tasks_when_neither_can_be_broadcast(
+    spark, network, stored_plans, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", N_BUSES)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    forecast = QUERIES["travel_time_forecast"](session, network)
+
+    joined = {"from_stop_id, 5", "to_stop_id, 5", "from_stop_id, to_stop_id, 5"}
+    assert joined <= set(shuffles(*stored_plans))
+    assert tuples(forecast, "actual_s") == [(120,)] * N_BUSES * (N_STOPS - 1)
+
+
+def test_a_look_up_equals_a_left_join_and_leaves_hot_keys_spread_out(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 20)
+    key = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key"
+    rows = spark.range(300, numPartitions=15).selectExpr("id", key)
+    per_key = spark.range(200).selectExpr("nullif(id, 0) AS key", "-id AS value")
+
+    found = joins.look_up(rows, per_key, "key")
+
+    assert found.sort("id").collect() == rows.join(per_key, "key", "left").sort("id").collect()
+    per_task = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(tuples(per_task, "count")) <= (20,)
